@@ -64,7 +64,7 @@ def customer_metrics(orders: DataFrame, as_of: dt.date, extra_aggs: dict[str, Co
         aggs.append(expr.alias(name))
     grouped = orders.groupBy("email").agg(*aggs)
     monetary = F.col("monetary_exact").cast("double")
-    extra = list((extra_aggs or {}).keys())
+    extra = [F.col("`" + k.replace("`", "``") + "`") for k in (extra_aggs or {})]
     return grouped.select(
         "email",
         "name",

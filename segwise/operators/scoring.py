@@ -137,6 +137,7 @@ def segment_code(parts: Sequence[str] = ("r_score", "f_score", "m_score", "t_sco
 
 def score_customers(metrics: DataFrame, edges: FittedEdges, keep: Sequence[str] = ()) -> DataFrame:
     """Add the five scores and the segment code; a projection, no shuffle."""
+    keep = [F.col("`" + k.replace("`", "``") + "`") for k in keep]
     scored = metrics.select(
         *SCORE_COLUMNS[:8],
         *keep,

@@ -11,17 +11,41 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, ORDER_COLUMNS, SCORE_COLUMNS, SheetRules
+from segwise.functions.cleaning import clean_source_label, is_placeholder_name, parse_order_time
+from segwise.operators import analysis as analysis_ops
+from segwise.operators import catalog as catalog_ops
+from segwise.operators import edits as edit_ops
+from segwise.operators import export as export_ops
 from segwise.operators import metrics as metrics_ops
+from segwise.operators import models as model_ops
 from segwise.operators import orders as order_ops
-from segwise.operators.quantiles import QUARTILES, exact_quantiles
-from segwise.operators.scoring import edges_frame
+from segwise.operators import reports as report_ops
+from segwise.operators.models import add_months
+from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles
+from segwise.operators.scoring import (
+    F_EDGES,
+    FittedEdges,
+    adaptive_edges,
+    edges_frame,
+    occupied_recency_bins,
+    recency_edges,
+    score_customers,
+)
 from segwise.plans.common import fitted_segmentation, orders_for_scoring, valid_orders
 from segwise.session import checkpointed, run_folder, save_result, write_table
-from segwise.sources.tables import RAW_COLUMNS, raw_sheet_rows, read_table, union_sources as union_frames
+from segwise.sources.tables import (
+    LOAD_COLUMNS,
+    RAW_COLUMNS,
+    online_rows,
+    raw_sheet_rows,
+    read_table,
+    select_load_columns,
+)
+from segwise.sources.tables import union_sources as union_frames
 
 
 # ---------------------------------------------------------------- loading
@@ -96,3 +120,455 @@ def quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
     qs = exact_quantiles(metrics, cols, QUARTILES)
     rows = [(c, p, qs[c].values[i]) for c in cols for i, p in enumerate(QUARTILES)]
     return spark.createDataFrame(rows, "measure string, p double, value double")
+
+
+# ---------------------------------------------------------------- catalog
+
+
+
+def clean_source_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean source label of every catalog sheet."""
+    return catalog_ops.clean_source_labels(read_table(spark, tables_dir, "works"))
+
+
+def validate_sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Needed headers missing and headers repeated, per catalog sheet."""
+    return catalog_ops.validate_sheet_headers(read_table(spark, tables_dir, "works"))
+
+
+def source_label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog labels that would collide as export columns."""
+    return catalog_ops.source_label_collisions(read_table(spark, tables_dir, "works"))
+
+
+def load_report(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Per catalog sheet: raw rows read, valid orders kept, empty sheets flagged."""
+    def counts(name: str, layout: str) -> DataFrame:
+        rows = select_load_columns(read_table(spark, tables_dir, name), name)
+        return rows.groupBy("sheet").agg(
+            F.count(F.lit(1)).alias("raw_rows"),
+            F.count_if(order_ops.valid_order(rules)).alias("valid_orders"),
+        ).withColumn("layout", F.lit(layout))
+
+    raw_counts = counts("signup_rows", "online").unionByName(counts("walkin_rows", "onsite"))
+    return catalog_ops.load_report(read_table(spark, tables_dir, "works"), raw_counts)
+
+
+def sheet_sync_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog sheet: rows and edits received and the last sync time."""
+    def per_sheet(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name).select("sheet", "synced_at")
+
+    rows = per_sheet("signup_rows").unionByName(per_sheet("walkin_rows")).groupBy("sheet").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("synced_at").alias("last_row_sync")
+    )
+    edits = per_sheet("row_edits").groupBy("sheet").agg(
+        F.count(F.lit(1)).alias("edits"), F.max("synced_at").alias("last_edit_sync")
+    )
+    return catalog_ops.sheet_sync_status(read_table(spark, tables_dir, "works"), rows, edits)
+
+
+def work_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and revenue per kind of work."""
+    return catalog_ops.work_kind_summary(read_table(spark, tables_dir, "works"), orders_for_scoring(spark, tables_dir))
+
+
+def onsite_to_online_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers first met on site who later ordered online."""
+    dated = orders_for_scoring(spark, tables_dir).where(F.col("order_time").isNotNull())
+    return catalog_ops.onsite_to_online_conversion(read_table(spark, tables_dir, "works"), dated)
+
+
+def late_row_report(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Per source: how late rows are synced after their order time."""
+    raw = raw_sheet_rows(spark, tables_dir, extra=("synced_at",))
+    timed = raw.select(
+        clean_source_label("sheet").alias("source"),
+        parse_order_time("order_time").alias("order_time"),
+        F.col("synced_at").cast("timestamp_ntz").alias("synced_at"),
+    ).where(F.col("order_time").isNotNull())
+    return analysis_ops.late_row_report(timed, rules.late_after_seconds)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and sources before and after dropping unusable amounts."""
+    return report_ops.dataset_overview(valid_orders(spark, tables_dir))
+
+
+def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders per source, largest first."""
+    return report_ops.source_counts(valid_orders(spark, tables_dir))
+
+
+def list_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources that get an export column, in code-point order."""
+    return report_ops.list_sources(orders_for_scoring(spark, tables_dir))
+
+
+def participation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customer and source pairs."""
+    return report_ops.participation_pairs(orders_for_scoring(spark, tables_dir))
+
+
+def participation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per customer and source, long form."""
+    return report_ops.participation_counts(orders_for_scoring(spark, tables_dir))
+
+
+def source_labels(scored: DataFrame) -> list[str]:
+    """Sources with scored orders, code-point order; bounded by the catalog."""
+    return [r.source for r in scored.select("source").distinct().orderBy("source").collect()]
+
+
+def participation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per customer (rows) and source (columns), 0 when absent."""
+    scored = orders_for_scoring(spark, tables_dir)
+    return report_ops.participation_matrix(scored, source_labels(scored))
+
+
+def latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest non-null name, phone, payment method and source per customer."""
+    return metrics_ops.latest_profile(orders_for_scoring(spark, tables_dir))
+
+
+def preferred_display_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display name per customer, real names before placeholders."""
+    return metrics_ops.preferred_display_name(orders_for_scoring(spark, tables_dir))
+
+
+def placeholder_name_customers(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Customers whose latest name is a placeholder although a real name exists."""
+    names = orders_for_scoring(spark, tables_dir).groupBy("email").agg(
+        metrics_ops.latest_non_null("name").alias("name"),
+        metrics_ops.preferred_name_expr(rules).alias("display_name"),
+    )
+    return names.where(
+        is_placeholder_name("name", rules.placeholder_token) & ~is_placeholder_name("display_name", rules.placeholder_token)
+        & F.col("display_name").isNotNull()
+    ).select("email", "name", "display_name")
+
+
+def quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One-row data-quality summary of a scoring run."""
+    scores, _ = segmentation(spark, tables_dir, as_of)
+    return report_ops.quality_report(valid_orders(spark, tables_dir), scores)
+
+
+def deidentified_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Measures, scores and codes without email, name or phone."""
+    scores, _ = segmentation(spark, tables_dir, as_of)
+    return report_ops.deidentified_scores(scores)
+
+
+def score_preview(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Segment codes of the first five customers in email order."""
+    scores, _ = segmentation(spark, tables_dir, as_of)
+    return report_ops.score_preview(scores)
+
+
+def score_distribution(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers per score of each measure."""
+    scores, edges = segmentation(spark, tables_dir, as_of)
+    return report_ops.score_distribution(scores, edges)
+
+
+def score_legend(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Text description of every fitted bin."""
+    _, edges = segmentation(spark, tables_dir, as_of)
+    return export_ops.score_legend(spark, edges)
+
+
+def segment_sizes(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers, spend and share per segment code."""
+    scores, _ = segmentation(spark, tables_dir, as_of)
+    return report_ops.segment_sizes(scores)
+
+
+def top_customers_by_monetary(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The hundred highest spenders with their scores."""
+    scores, _ = segmentation(spark, tables_dir, as_of)
+    return report_ops.top_customers_by_monetary(scores)
+
+
+def win_back_candidates(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Top spenders in the oldest recency bin."""
+    scores, edges = segmentation(spark, tables_dir, as_of)
+    return report_ops.win_back_candidates(scores, edges)
+
+
+def source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: orders, customers, revenue, average order value, time span."""
+    return report_ops.source_summary(orders_for_scoring(spark, tables_dir))
+
+
+def monthly_source_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers and revenue per source and month."""
+    return report_ops.monthly_source_revenue(orders_for_scoring(spark, tables_dir))
+
+
+def heavy_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer keys holding more than 1% of all valid orders."""
+    return report_ops.heavy_customer_keys(valid_orders(spark, tables_dir))
+
+
+def duplicate_order_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probable double entries among valid orders."""
+    return report_ops.duplicate_order_groups(valid_orders(spark, tables_dir))
+
+
+def email_case_variants(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Customer keys typed in several spellings that lower-casing merges."""
+    raw = raw_sheet_rows(spark, tables_dir)
+    return report_ops.email_case_variants(raw.where(order_ops.valid_order(rules)).select("email"))
+
+
+def approx_distinct_customers_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per source (HyperLogLog++)."""
+    return report_ops.approx_distinct_customers_by_source(valid_orders(spark, tables_dir))
+
+
+def top_customers_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten biggest spenders of each work."""
+    return report_ops.top_customers_per_source(orders_for_scoring(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate scoring
+
+
+def approx_quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000) -> DataFrame:
+    """Sketch quartiles of the customer measures; exact extremes."""
+    metrics = customer_metrics(spark, tables_dir, as_of)
+    cols = ["recency", "monetary", "times", "average"]
+    rows = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        rows.append(F.struct(
+            F.lit(c).alias("measure"),
+            F.min(x).alias("lo"), F.max(x).alias("hi"),
+            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("mid"),
+        ))
+    stats = metrics.agg(F.array(*rows).alias("s")).select(F.explode("s").alias("s")).select("s.*")
+    probs = F.array(*[F.lit(p) for p in QUARTILES])
+    values = F.array(F.col("lo"), F.col("mid")[0], F.col("mid")[1], F.col("mid")[2], F.col("hi"))
+    return stats.select("measure", F.arrays_zip(probs.alias("p"), values.alias("value")).alias("z")).select(
+        "measure", F.explode("z").alias("z")
+    ).select("measure", F.col("z.p").cast("double").alias("p"), F.col("z.value").cast("double").alias("value"))
+
+
+def approx_segment_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000) -> DataFrame:
+    """Segmentation with sketch percentiles in place of exact ones (one aggregation fits all edges)."""
+    metrics = checkpointed(customer_metrics(spark, tables_dir, as_of))
+    cols = ["recency", "monetary", "times", "average"]
+    aggs = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"{c}_n"), F.min(x).alias(f"{c}_lo"), F.max(x).alias(f"{c}_hi"),
+                 F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"{c}_q")]
+    row = metrics.agg(*aggs).collect()[0]
+    qs = {}
+    for c in cols:
+        n = row[f"{c}_n"]
+        vals = tuple(row[f"{c}_q"] or ()) if n else tuple(None for _ in QUARTILES)
+        vals = (row[f"{c}_lo"], *vals[1:-1], row[f"{c}_hi"]) if n else vals
+        qs[c] = ColumnQuantiles(n, row[f"{c}_lo"], row[f"{c}_hi"], QUARTILES, vals)
+    r_edges = recency_edges(qs["recency"])
+    edges = FittedEdges(
+        {"R": tuple(r_edges), "F": F_EDGES, "M": tuple(adaptive_edges(qs["monetary"])),
+         "T": tuple(adaptive_edges(qs["times"])), "A": tuple(adaptive_edges(qs["average"]))},
+        1 if qs["recency"].n == 0 else occupied_recency_bins(metrics, r_edges),
+    )
+    return score_customers(metrics, edges)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders_for_scoring(spark, tables_dir).where(F.col("order_time").isNotNull())
+
+
+def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers shared by every pair of works."""
+    return analysis_ops.source_overlap(report_ops.participation_pairs(orders_for_scoring(spark, tables_dir)))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention by month of first dated order."""
+    return analysis_ops.cohort_retention(_dated(spark, tables_dir))
+
+
+def repeat_rate_by_first_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat rate by the source of each customer's first order."""
+    return analysis_ops.repeat_rate_by_first_source(_dated(spark, tables_dir))
+
+
+def order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive orders of each customer."""
+    return analysis_ops.order_gaps(_dated(spark, tables_dir))
+
+
+def shared_phone_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer keys linked through shared phone numbers."""
+    return analysis_ops.shared_phone_groups(valid_orders(spark, tables_dir))
+
+
+def repurchase_model(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Probability of ordering again within twelve months after the cutoff."""
+    return model_ops.repurchase_model(_dated(spark, tables_dir), cutoff)
+
+
+def kmeans_customer_clusters(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers clustered on their five measures."""
+    scores, _ = segmentation(spark, tables_dir, as_of)
+    return model_ops.kmeans_clusters(scores)
+
+
+def next_source_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three works per customer, learned from co-participation."""
+    pairs = checkpointed(report_ops.participation_pairs(orders_for_scoring(spark, tables_dir)))
+    overlap = analysis_ops.source_overlap(pairs)
+    catalog = catalog_ops.works_by_source(read_table(spark, tables_dir, "works"))
+    return model_ops.next_source_recommendation(pairs, overlap, catalog)
+
+
+# ---------------------------------------------------------------- sheet edits
+
+
+def sheet_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every image of every online sheet row: the first sync and later edits."""
+    return online_rows(spark, tables_dir, "signup_rows").unionByName(online_rows(spark, tables_dir, "row_edits"))
+
+
+def merged_online_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return edit_ops.merge_sheet_edits(online_rows(spark, tables_dir, "signup_rows"), online_rows(spark, tables_dir, "row_edits"))
+
+
+def merge_sheet_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest image of each online sheet row, stored as the current-rows table."""
+    return save_result(merged_online_rows(spark, tables_dir), "current_rows")
+
+
+def raw_after_edits(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    current = merged_online_rows(spark, tables_dir) if current is None else current
+    onsite = select_load_columns(read_table(spark, tables_dir, "walkin_rows"), "walkin_rows")
+    return select_load_columns(current, "current rows").unionByName(onsite)
+
+
+def segment_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customer scores after applying sheet edits; replaces the stored scores."""
+    orders = order_ops.scored_orders(order_ops.prepare_orders(raw_after_edits(spark, tables_dir)))
+    scores, _ = fitted_segmentation(orders, as_of)
+    return save_result(scores, "segment_after_edits", SCORE_COLUMNS)
+
+
+def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet rows whose payment status changed between first and latest sync."""
+    return edit_ops.status_changes(sheet_images(spark, tables_dir))
+
+
+def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per online source: paid rows later refunded or cancelled."""
+    return edit_ops.refund_summary(sheet_images(spark, tables_dir))
+
+
+def segment_changes_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose segment code changes once edits are applied."""
+    before, _ = segmentation(spark, tables_dir, as_of)
+    orders = order_ops.scored_orders(order_ops.prepare_orders(raw_after_edits(spark, tables_dir)))
+    after, _ = fitted_segmentation(orders, as_of)
+    b = before.select("email", F.col("segment_code").alias("code_before"))
+    a = after.select("email", F.col("segment_code").alias("code_after"))
+    return b.join(a, "email", "full_outer").where(
+        ~F.col("code_before").eqNullSafe(F.col("code_after"))
+    ).select("email", "code_before", "code_after")
+
+
+def segment_transitions(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, before_as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Codes a year ago against codes now, counted per pair."""
+    scored = orders_for_scoring(spark, tables_dir)
+    after, _ = fitted_segmentation(scored, as_of)
+    earlier = scored.where(F.col("order_time").isNotNull() & (F.col("order_time") < F.lit(before_as_of)))
+    before, _ = fitted_segmentation(earlier, before_as_of)
+    joined = after.select("email", F.col("segment_code").alias("code_after")).join(
+        before.select("email", F.col("segment_code").alias("code_before")), "email", "left"
+    )
+    return joined.groupBy("code_before", "code_after").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, refreshes: int = 12) -> DataFrame:
+    """Each customer's segment code over monthly refreshes, as validity intervals.
+
+    A refresh on date D sees what had been synced before D: the newest image
+    of each online row synced before D and the on-site rows synced before D.
+    Consecutive refreshes with the same code merge into one interval;
+    ``valid_to`` is the first refresh with another code (null while current).
+    """
+    images = sheet_images(spark, tables_dir)
+    onsite = select_load_columns(read_table(spark, tables_dir, "walkin_rows"), "walkin_rows", ("synced_at",))
+    dates = [add_months(as_of, -i) for i in range(refreshes - 1, -1, -1)]
+    frames = []
+    for d in dates:
+        current = edit_ops.newest_images(images.where(F.col("synced_at") < F.lit(d)))
+        raw = select_load_columns(current, "current rows").unionByName(
+            onsite.where(F.col("synced_at") < F.lit(d)).select(*LOAD_COLUMNS, "phone")
+        )
+        orders = order_ops.scored_orders(order_ops.prepare_orders(raw))
+        scores, _ = fitted_segmentation(orders, d)
+        frames.append(checkpointed(scores.select("email", "segment_code", F.lit(d).alias("refreshed_on"))))
+    history = frames[0]
+    for f in frames[1:]:
+        history = history.unionByName(f)
+    return segment_intervals(history, dates)
+
+
+def segment_intervals(history: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Collapse (email, refreshed_on, segment_code) into validity intervals.
+
+    A customer absent from a refresh closes its interval. Windows run per
+    customer over at most one row per refresh.
+    """
+    spark = history.sparkSession
+    idx = spark.createDataFrame([(d, i) for i, d in enumerate(dates)], "refreshed_on date, i int")
+    h = history.join(F.broadcast(idx), "refreshed_on")
+    w = Window.partitionBy("email").orderBy("i")
+    marked = h.withColumn(
+        "starts", (F.lag("segment_code").over(w).isNull()) | (F.lag("segment_code").over(w) != F.col("segment_code"))
+        | (F.lag("i").over(w) != F.col("i") - 1)
+    ).withColumn("run", F.sum(F.col("starts").cast("int")).over(w))
+    runs = marked.groupBy("email", "run", "segment_code").agg(F.min("i").alias("first_i"), F.max("i").alias("last_i"))
+    ends = spark.createDataFrame([(i, d) for i, d in enumerate(dates)] + [(len(dates), None)], "i int, d date")
+    start_d = ends.select(F.col("i").alias("first_i"), F.col("d").alias("valid_from"))
+    end_d = ends.select((F.col("i") - 1).alias("last_i"), F.col("d").alias("valid_to"))
+    return runs.join(F.broadcast(start_d), "first_i").join(F.broadcast(end_d), "last_i").select(
+        "email", "segment_code", "valid_from", "valid_to"
+    )
+
+
+# ---------------------------------------------------------------- export
+
+
+def export_frame(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Dashboard export: scores, per-source order counts and the legend.
+
+    The per-source counts are computed in the same aggregation as the
+    customer measures, so the export reads and shuffles the orders once.
+    """
+    scored = orders_for_scoring(spark, tables_dir)
+    sources = source_labels(scored)
+    export_ops.check_source_columns(sources)
+    counts = {s: F.count_if(F.col("source") == F.lit(s)) for s in sources}
+    scores, edges = fitted_segmentation(scored, as_of, extra_aggs=counts)
+    return export_ops.dashboard_export(scores, sources, edges)
+
+
+def dashboard_export(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Wide dashboard table, one row per customer."""
+    return export_frame(spark, tables_dir, as_of)
+
+
+def render_export_text(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The dashboard export as spreadsheet text cells."""
+    return export_ops.render_text(export_frame(spark, tables_dir, as_of))
