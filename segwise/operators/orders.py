@@ -56,12 +56,13 @@ def rejection_reason(rules: SheetRules = DEFAULT_RULES) -> Column:
     )
 
 
-def prepare_orders(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+def prepare_orders(raw: DataFrame, rules: SheetRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw sheet rows -> valid paid orders, one row per surviving raw row.
 
     ``raw`` needs sheet, row_num, email, name, phone, order_time, amount,
     pay_status and pay_method as text. Repeated rows stay. Unparsed order
-    times become null and the row is kept.
+    times become null and the row is kept. ``keep`` carries more raw
+    columns through unchanged.
     """
     return raw.where(valid_order(rules)).select(
         clean_source_label("sheet").alias("source"),
@@ -73,6 +74,7 @@ def prepare_orders(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFra
         parse_amount("amount", rules.amount_type).alias("amount"),
         F.col("pay_status"),
         F.col("pay_method"),
+        *[F.col(c) for c in keep],
     )
 
 

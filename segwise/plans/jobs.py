@@ -37,6 +37,7 @@ from segwise.operators.scoring import (
 )
 from segwise.plans.common import fitted_segmentation, orders_for_scoring, valid_orders
 from segwise.session import checkpointed, run_folder, save_result, write_table
+from segwise.sources import sinks
 from segwise.sources.tables import (
     LOAD_COLUMNS,
     RAW_COLUMNS,
@@ -572,3 +573,15 @@ def dashboard_export(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFA
 def render_export_text(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The dashboard export as spreadsheet text cells."""
     return export_ops.render_text(export_frame(spark, tables_dir, as_of))
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str, target: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Load, score, build the export and overwrite the existing ``target`` with it."""
+    return sinks.publish_overwrite(export_frame(spark, tables_dir, as_of), target)
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str, base: str | None = None,
+                     title: str = "customer_segments", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the export as a new all-text output named from ``title`` and the time."""
+    base = base or run_folder(spark, "snapshots")
+    return sinks.publish_snapshot(export_ops.render_text(export_frame(spark, tables_dir, as_of)), base, title)

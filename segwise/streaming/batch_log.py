@@ -1,0 +1,42 @@
+"""Idempotent per-micro-batch output tables.
+
+Every micro-batch writes its rows into the partition ``batch_id=N`` of a
+Parquet table with dynamic partition overwrite: replaying batch N after a
+failure replaces exactly that partition, so each batch is stored once.
+Readers take, per key, the row of the latest batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BATCH = "batch_id"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's rows as partition ``batch_id`` (replacing a replayed one)."""
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
+
+
+def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the values written by the latest batch."""
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
