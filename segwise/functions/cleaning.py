@@ -11,7 +11,11 @@ from segwise.config import DEFAULT_RULES
 LABEL_STRIP_CHARS = "<>\"'"
 
 # Unicode white space, as Python's str.strip() understands it.
-_WS = "[\\t\\n\\x0B\\f\\r \\x1C-\\x1F\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Amount text: optional minus, digits, optional point with one or two digits.
 AMOUNT_PATTERN = "^-?[0-9]+([.][0-9]{1,2})?$"
@@ -19,8 +23,8 @@ AMOUNT_PATTERN = "^-?[0-9]+([.][0-9]{1,2})?$"
 # Accepted order-time layouts; anything else parses to null.
 #   yyyy-MM-dd HH:mm:ss          (two-digit fields)
 #   yyyy/M/d H:mm:ss             (one- or two-digit month, day and hour)
-ISO_TIME_PATTERN = "^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
-SLASH_TIME_PATTERN = "^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+ISO_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SLASH_TIME_PATTERN = "^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Text with leading and trailing Unicode white space removed."""
-    return F.regexp_replace(_col(text), f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def clean_source_label(label: Column | str) -> Column:
@@ -54,21 +58,16 @@ def parse_amount(text: Column | str, amount_type: str = DEFAULT_RULES.amount_typ
 def parse_order_time(text: Column | str) -> Column:
     """Order-time text -> TIMESTAMP_NTZ, null when the layout or the date is invalid.
 
-    The fields are taken apart with a strict pattern and rebuilt with
-    ``try_make_timestamp_ntz``, so the result does not depend on the session
-    time zone and a day that does not exist (Feb 30) gives null.
+    A strict pattern admits only the two accepted layouts; the text (with
+    slashes turned into dashes) is then cast to TIMESTAMP_NTZ, which does not
+    depend on the session time zone and gives null for a day or time that
+    does not exist (Feb 30, hour 24, second 60).
     """
     t = _col(text)
-
-    def build(pattern: str) -> Column:
-        part = [F.regexp_extract(t, pattern, i).cast("int") for i in range(1, 7)]
-        hour_ok = part[3] <= 23
-        return F.when(
-            t.rlike(pattern) & hour_ok,
-            F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
-        )
-
-    return F.coalesce(build(ISO_TIME_PATTERN), build(SLASH_TIME_PATTERN))
+    return (
+        F.when(t.rlike(ISO_TIME_PATTERN), t.try_cast("timestamp_ntz"))
+        .when(t.rlike(SLASH_TIME_PATTERN), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
+    )
 
 
 def normalize_email(email: Column | str) -> Column:

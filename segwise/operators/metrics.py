@@ -54,7 +54,9 @@ def customer_metrics(orders: DataFrame, as_of: dt.date, extra_aggs: dict[str, Co
     """
     aggs = [
         F.count(F.lit(1)).alias("times"),
-        F.count_distinct("source").alias("frequency"),
+        # The set of a customer's sources is bounded by the catalog of works;
+        # gathering it keeps the whole aggregation to one shuffle.
+        F.size(F.collect_set("source")).alias("frequency"),
         F.sum("amount").alias("monetary_exact"),
         F.max("order_time").alias("latest_order_time"),
         latest_non_null("name").alias("name"),

@@ -2,12 +2,18 @@
 
 ``percentile`` keeps a value -> count map of the whole column in one task,
 which breaks down for measures with about one distinct value per customer.
-Here a mergeable sketch (``percentile_approx``) only *locates* each needed
-order statistic: for every rank it gives a value bracket that must contain
-it. One more pass counts, per bracket, the values below it and the distinct
-values inside it; a running count over the (small) bracket contents then
-pins the exact value at the rank. If a bracket misses its rank it is widened
-and the rank resolved again, so the answer is always exact.
+Here the order statistics a percentile needs are found exactly in two
+aggregations:
+
+1. counts, extremes and a mergeable sketch (``percentile_approx``);
+2. for each measure, the values inside a few narrow intervals that the
+   sketch says must hold the needed ranks, plus how many values lie below
+   each interval. A running count over the (small) interval contents pins
+   the exact value at every rank.
+
+Small columns use one interval spanning the whole column, so no sketch
+error can matter. If an interval misses a rank it is widened and the rank
+resolved again, so the answer is always exact.
 
 Interpolation follows the linear rule ``a + (b - a) * t`` (``b - (b - a) *
 (1 - t)`` for ``t >= 0.5``), which returns ``a`` exactly when ``a == b``;
@@ -27,19 +33,25 @@ QUARTILES: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # Relative rank error of the locating sketch.
 DEFAULT_ACCURACY = 10_000
-# Up to this many values a bracket spans the whole column; exact counting is cheap.
-SMALL_COLUMN = 50_000
+# Up to this many values a column is resolved in one interval spanning it.
+SMALL_COLUMN = 200_000
 
 
 @dataclass(frozen=True)
 class ColumnQuantiles:
-    """Exact percentiles of one column: n non-null values, min, max and values at ``probs``."""
+    """Exact percentiles of one column's non-null values.
+
+    ``values[i]`` is the interpolated percentile at ``probs[i]``;
+    ``lower[i]`` is the order statistic at rank floor((n - 1) * probs[i]),
+    the greatest value not above ``values[i]``.
+    """
 
     n: int
     minimum: float | None
     maximum: float | None
     probs: tuple[float, ...]
     values: tuple[float | None, ...]
+    lower: tuple[float | None, ...] = ()
 
 
 def lerp(a: float, b: float, t: float) -> float:
@@ -50,46 +62,57 @@ def lerp(a: float, b: float, t: float) -> float:
     return a + d * t
 
 
-def _ranks(n: int, probs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
-    out = {}
+def _ranks(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
+    out = []
     for p in probs:
         h = (n - 1) * p
         lo = math.floor(h)
-        out[p] = (lo, min(lo + 1, n - 1), h - lo)
+        out.append((lo, min(lo + 1, n - 1), h - lo))
     return out
 
 
-def _resolve(df: DataFrame, brackets: list[tuple[str, int, float, float]]) -> dict[tuple[str, int], float]:
-    """Exact value at each (column, rank) whose value lies in [lo, hi].
+def _merge(intervals: list[tuple[float, float, int]]) -> list[tuple[float, float, list[int]]]:
+    """Merge overlapping (lo, hi, rank) intervals of one column."""
+    merged: list[tuple[float, float, list[int]]] = []
+    for lo, hi, r in sorted(intervals):
+        if merged and lo <= merged[-1][1]:
+            plo, phi, rs = merged[-1]
+            merged[-1] = (plo, max(phi, hi), rs + [r])
+        else:
+            merged.append((lo, hi, [r]))
+    return merged
 
-    Every row emits, per bracket, either a "below" marker or its value when
-    inside the bracket; both are pre-aggregated map-side. A running count
-    ordered by value within each (small) bracket gives global ranks.
+
+def _resolve(df: DataFrame, plan: dict[str, list[tuple[float, float, list[int]]]]) -> dict[tuple[str, int], float]:
+    """Exact value at each wanted rank, given intervals that should hold them.
+
+    Each row emits, per column, its value when inside an interval and a
+    "below" marker for each interval above it; markers and repeated values
+    are combined map-side. A running count ordered by value within each
+    interval gives global ranks, matched against the wanted ranks.
     """
-    if not brackets:
-        return {}
-    items = []
-    for c, r, lo, hi in brackets:
+    items, wanted = [], []
+    for c, intervals in plan.items():
         x = F.col(c).cast("double")
-        below = x < F.lit(lo)
-        inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
-        items.append(
-            F.when(
-                below | inside,
-                F.struct(
-                    F.lit(c).alias("m"), F.lit(r).alias("r"),
-                    below.alias("below"), F.when(inside, x).alias("x"),
-                ),
-            )
-        )
+        for j, (lo, hi, ranks) in enumerate(intervals):
+            below = x < F.lit(lo)
+            inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
+            items.append(F.when(below | inside, F.struct(
+                F.lit(c).alias("m"), F.lit(j).alias("j"), below.alias("below"), F.when(inside, x).alias("x")
+            )))
+            wanted += [(c, j, r) for r in ranks]
+    if not items:
+        return {}
+    spark = df.sparkSession
     exploded = df.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s")).select("s.*")
-    counted = exploded.groupBy("m", "r", "below", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("m", "r").orderBy(F.col("below").desc(), F.col("x").asc())
+    counted = exploded.groupBy("m", "j", "below", "x").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("m", "j").orderBy(F.col("below").desc(), F.col("x").asc())
     ranked = counted.withColumn(
         "before", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    hits = ranked.where(
-        (~F.col("below")) & (F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("cnt"))
+    ).where(~F.col("below"))
+    ranks = spark.createDataFrame(wanted, "m string, j int, r long")
+    hits = ranked.join(F.broadcast(ranks), ["m", "j"]).where(
+        (F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("cnt"))
     ).select("m", "r", "x")
     return {(row.m, row.r): row.x for row in hits.collect()}
 
@@ -103,8 +126,7 @@ def exact_quantiles(
 ) -> dict[str, ColumnQuantiles]:
     """Exact linearly interpolated percentiles of each column's non-null values.
 
-    Runs one aggregation for counts, extremes and the locating sketch, and
-    one for the brackets; only a few numbers per column reach the driver.
+    Only a few numbers per column reach the driver.
     """
     probs = tuple(float(p) for p in probs)
     eps = 3.0 / accuracy
@@ -120,48 +142,45 @@ def exact_quantiles(
         ]
     stats = df.agg(*stats_aggs).collect()[0]
 
-    needed: dict[str, dict[float, tuple[int, int, float]]] = {}
-    brackets: list[tuple[str, int, float, float]] = []
-    for c in columns:
-        n = stats[f"{c}__n"]
-        if n == 0:
-            continue
-        vmin, vmax = stats[f"{c}__min"], stats[f"{c}__max"]
+    def info(c: str):
+        return stats[f"{c}__n"], stats[f"{c}__min"], stats[f"{c}__max"]
+
+    needed = {c: _ranks(info(c)[0], probs) for c in columns if info(c)[0] > 0}
+    wanted: dict[str, list[tuple[float, float, int]]] = {}
+    for c, rank_list in needed.items():
+        n, vmin, vmax = info(c)
         approx = dict(zip(sketch_qs, stats[f"{c}__approx"] or []))
-        needed[c] = _ranks(n, probs)
-        for p, (lo_r, hi_r, _) in needed[c].items():
+        for p, (lo_r, hi_r, _) in zip(probs, rank_list):
             for r in {lo_r, hi_r}:
                 if r in (0, n - 1) or vmin == vmax:
                     continue
                 if n <= small_column:
-                    brackets.append((c, r, vmin, vmax))
+                    wanted.setdefault(c, []).append((vmin, vmax, r))
                 else:
                     lo = approx.get(min(1.0, max(0.0, p - eps)), vmin)
                     hi = approx.get(min(1.0, max(0.0, p + eps)), vmax)
-                    brackets.append((c, r, min(lo, hi), max(lo, hi)))
-    brackets = sorted(set(brackets))
-    found = _resolve(df, brackets)
-    # Widen any bracket that missed its rank until it spans the whole column.
-    missing = [(c, r) for c, r, _, _ in brackets if (c, r) not in found]
-    while missing:
-        retry = []
-        for c, r in missing:
-            lo, hi = next((lo, hi) for cc, rr, lo, hi in brackets if (cc, rr) == (c, r))
-            vmin, vmax = stats[f"{c}__min"], stats[f"{c}__max"]
-            if lo <= vmin and hi >= vmax:
-                raise RuntimeError(f"rank {r} of {c} not found over its whole range")
-            span = (hi - lo) * 8 or 1.0
-            retry.append((c, r, max(vmin, lo - span), min(vmax, hi + span)))
-        brackets = retry
-        found.update(_resolve(df, retry))
-        missing = [(c, r) for c, r, _, _ in retry if (c, r) not in found]
+                    wanted.setdefault(c, []).append((min(lo, hi), max(lo, hi), r))
+    found: dict[tuple[str, int], float] = {}
+    while wanted:
+        found.update(_resolve(df, {c: _merge(iv) for c, iv in wanted.items()}))
+        retry: dict[str, list[tuple[float, float, int]]] = {}
+        for c, iv in wanted.items():
+            _, vmin, vmax = info(c)
+            for lo, hi, r in iv:
+                if (c, r) in found:
+                    continue
+                if lo <= vmin and hi >= vmax:
+                    raise RuntimeError(f"rank {r} of {c} not found over its whole range")
+                span = (hi - lo) * 8 or 1.0
+                retry.setdefault(c, []).append((max(vmin, lo - span), min(vmax, hi + span), r))
+        wanted = retry
 
     out: dict[str, ColumnQuantiles] = {}
     for c in columns:
-        n = stats[f"{c}__n"]
-        vmin, vmax = stats[f"{c}__min"], stats[f"{c}__max"]
+        n, vmin, vmax = info(c)
         if n == 0:
-            out[c] = ColumnQuantiles(0, None, None, probs, tuple(None for _ in probs))
+            none = tuple(None for _ in probs)
+            out[c] = ColumnQuantiles(0, None, None, probs, none, none)
             continue
 
         def at(r: int) -> float:
@@ -171,6 +190,7 @@ def exact_quantiles(
                 return vmax
             return found[(c, r)]
 
-        values = tuple(lerp(at(lo_r), at(hi_r), t) for (lo_r, hi_r, t) in needed[c].values())
-        out[c] = ColumnQuantiles(n, vmin, vmax, probs, values)
+        values = tuple(lerp(at(lo_r), at(hi_r), t) for (lo_r, hi_r, t) in needed[c])
+        lower = tuple(at(lo_r) for (lo_r, _, _) in needed[c])
+        out[c] = ColumnQuantiles(n, vmin, vmax, probs, values, lower)
     return out

@@ -88,8 +88,23 @@ def fit_quantiles(metrics: DataFrame, rules: SheetRules = DEFAULT_RULES) -> dict
     return exact_quantiles(metrics, ["recency", "monetary", "times", "average"], probs)
 
 
+def occupied_bins(q: ColumnQuantiles, edges: Sequence[float]) -> int:
+    """Number of bins over distinct-percentile ``edges`` holding at least one value.
+
+    The first bin always holds the minimum. Bin (e[i-1], e[i]] holds a value
+    exactly when the greatest value not above e[i] - the lower order
+    statistic behind the percentile that produced e[i] - exceeds e[i-1].
+    """
+    if len(edges) < 2:
+        return 0
+    greatest_below = {}
+    for v, low in zip(q.values, q.lower):
+        greatest_below[float(v)] = low
+    return 1 + sum(1 for i in range(2, len(edges)) if greatest_below[edges[i]] > edges[i - 1])
+
+
 def occupied_recency_bins(metrics: DataFrame, r_edges: Sequence[float]) -> int:
-    """Number of R bins holding at least one customer."""
+    """Number of R bins holding at least one customer, counted over ``metrics``."""
     if len(r_edges) < 2:
         return 0
     row = metrics.agg(F.count_distinct(bucketize(F.col("recency"), r_edges)).alias("k")).collect()[0]
@@ -108,7 +123,7 @@ def fit_edges(metrics: DataFrame, rules: SheetRules = DEFAULT_RULES) -> FittedEd
         "A": tuple(adaptive_edges(qs["average"], rules.n_bins)),
     }
     all_unknown = qs["recency"].n == 0
-    k = 1 if all_unknown else occupied_recency_bins(metrics, r_edges)
+    k = 1 if all_unknown else occupied_bins(qs["recency"], r_edges)
     return FittedEdges(edges, k)
 
 

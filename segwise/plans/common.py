@@ -12,7 +12,6 @@ from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, SheetRules
 from segwise.operators.metrics import customer_metrics
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.operators.scoring import FittedEdges, fit_edges, score_customers
-from segwise.session import checkpointed
 from segwise.sources.tables import raw_sheet_rows
 
 
@@ -34,12 +33,12 @@ def fitted_segmentation(
 ) -> tuple[DataFrame, FittedEdges]:
     """Score the customers of ``orders`` (scored orders) as of a date.
 
-    The per-customer metrics are checkpointed to the shared checkpoint
-    folder: edge fitting and scoring read them several times, and the
-    checkpoint lets every later step (and any retry after a lost executor)
-    start from one row per customer instead of re-reading the orders.
+    The per-customer metrics are persisted: edge fitting reads them twice
+    and scoring once more, and each read starts from one row per customer
+    instead of the orders. A lost executor's blocks are recomputed from
+    the short lineage (scan, filter, one aggregation).
     """
-    metrics = checkpointed(customer_metrics(orders, as_of, extra_aggs))
+    metrics = persisted(customer_metrics(orders, as_of, extra_aggs))
     edges = fit_edges(metrics, rules)
     keep = tuple((extra_aggs or {}).keys())
     return score_customers(metrics, edges, keep), edges
