@@ -62,5 +62,6 @@ def assert_same_bag(spark_rows, duck_rows, float_cols=()):
 def compare_with_sql(df, con, sql, columns=None):
     columns = columns or df.columns
     got = rows_of(df, columns)
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    cols = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {cols} FROM ({sql})")
     assert_same_bag(got, rel.fetchall())
