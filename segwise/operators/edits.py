@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_RULES, SheetRules
@@ -30,10 +30,15 @@ def _order(columns: Sequence[str]) -> Column:
 
 
 def newest_images(images: DataFrame) -> DataFrame:
-    """One row per (sheet, row_num): the image with the greatest synced_at."""
-    cols = [c for c in images.columns if c not in ROW_KEY]
-    picked = images.groupBy(*ROW_KEY).agg(F.max_by(_image(cols), _order(cols)).alias("img"))
-    return picked.select(*ROW_KEY, *[F.col(f"img.{c}").alias(c) for c in cols]).select(*images.columns)
+    """One row per (sheet, row_num): the image with the greatest synced_at.
+
+    A sheet row has only a handful of images, so ranking them per key
+    after one shuffle keeps every group small; identical repeats collapse
+    because either copy may be taken.
+    """
+    tie = [F.col(c).desc_nulls_last() for c in ("pay_status", "amount", "email", "name") if c in images.columns]
+    w = Window.partitionBy(*ROW_KEY).orderBy(F.col("synced_at").desc_nulls_last(), *tie)
+    return images.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_sheet_edits(current: DataFrame, edits: DataFrame) -> DataFrame:

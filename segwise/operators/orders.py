@@ -41,9 +41,17 @@ def is_paid_onsite(rules: SheetRules = DEFAULT_RULES) -> Column:
 
 
 def valid_order(rules: SheetRules = DEFAULT_RULES) -> Column:
-    """The loading rule over raw text columns."""
+    """The loading rule over raw text columns, as a predicate.
+
+    Null comparisons count as false in a filter or ``count_if``, so the
+    status test stays a plain equality that Parquet scans can push down.
+    """
     amount = parse_amount("amount", rules.amount_type)
-    return has_customer_key() & (is_paid_positive(amount, rules) | is_paid_onsite(rules))
+    return (
+        has_customer_key()
+        & (F.col("pay_status") == rules.paid_status)
+        & ((amount > 0) | (F.col("pay_method") == rules.onsite_method))
+    )
 
 
 def rejection_reason(rules: SheetRules = DEFAULT_RULES) -> Column:
