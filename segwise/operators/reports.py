@@ -65,20 +65,27 @@ def participation_matrix(scored: DataFrame, sources: list[str]) -> DataFrame:
     )
 
 
+QUALITY_COLUMNS = ("bad_amounts", "undated_orders", "r_missing", "customers", "with_phone")
+
+
 def quality_report(orders: DataFrame, scores: DataFrame) -> DataFrame:
-    """Bad amounts, undated scored orders, customers without R, customers, phone coverage."""
+    """Bad amounts, undated scored orders, customers without R, customers, phone coverage.
+
+    The order-side and customer-side counts are two one-row aggregates,
+    stacked and folded into one row.
+    """
+    null = F.lit(None).cast("bigint")
     order_side = orders.agg(
         F.count_if(F.col("amount").isNull()).alias("bad_amounts"),
         F.count_if(F.col("amount").isNotNull() & F.col("order_time").isNull()).alias("undated_orders"),
-    )
+    ).select("*", *[null.alias(c) for c in QUALITY_COLUMNS[2:]])
     score_side = scores.agg(
         F.count_if(F.col("r_score") == -1).alias("r_missing"),
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("phone") != "").alias("with_phone"),
-    )
-    return order_side.crossJoin(score_side).select(
-        *[F.col(c).cast("bigint").alias(c) for c in ("bad_amounts", "undated_orders", "r_missing", "customers", "with_phone")]
-    )
+    ).select(*[null.alias(c) for c in QUALITY_COLUMNS[:2]], "*")
+    stacked = order_side.select(*QUALITY_COLUMNS).unionByName(score_side.select(*QUALITY_COLUMNS))
+    return stacked.agg(*[F.max(c).cast("bigint").alias(c) for c in QUALITY_COLUMNS])
 
 
 def deidentified_scores(scores: DataFrame) -> DataFrame:
@@ -115,12 +122,14 @@ def segment_sizes(scores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum(F.col("monetary").cast("decimal(28,2)")).alias("monetary_exact"),
     )
-    total = scores.agg(F.count(F.lit(1)).alias("total"))
-    return per_code.crossJoin(total).select(
+    # Codes are few (at most 6 x 4 x 4 x 4 x 4), so the share's total is a
+    # window over the per-code rows.
+    total = F.sum("customers").over(Window.partitionBy(F.lit(1)))
+    return per_code.select(
         "segment_code",
         F.col("customers").cast("bigint"),
         F.col("monetary_exact").cast("double").alias("monetary"),
-        (F.col("customers") / F.col("total")).alias("share"),
+        (F.col("customers") / total).alias("share"),
     )
 
 
@@ -168,24 +177,25 @@ def monthly_source_revenue(scored: DataFrame, rules: SheetRules = DEFAULT_RULES)
 
 def heavy_customer_keys(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Customer keys holding more than ``min_share`` of all orders."""
+    total = orders.count()
     per_key = orders.groupBy("email").agg(F.count(F.lit(1)).alias("orders"))
-    total = orders.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        per_key.crossJoin(F.broadcast(total))
-        .where(F.col("orders") > F.col("total") * F.lit(min_share))
-        .select("email", F.col("orders").cast("bigint"), (F.col("orders") / F.col("total")).alias("share"))
+    return per_key.where(F.col("orders") > F.lit(total * min_share)).select(
+        "email", F.col("orders").cast("bigint"), (F.col("orders") / F.lit(total)).alias("share")
     )
 
 
 def duplicate_order_groups(orders: DataFrame) -> DataFrame:
     """Groups of orders equal in source, email, time, amount and method (nulls equal), size > 1."""
     keys = ["source", "email", "order_time", "amount", "pay_method"]
-    return (
-        orders.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_list("source_row")).alias("source_rows"))
-        .where(F.col("rows") > 1)
-        .select(*keys, F.col("rows").cast("bigint"), "source_rows")
-    )
+    # Identical repeats of one sheet row collapse to (row, count) first, so
+    # a group's list is built from its distinct rows and expanded at the end.
+    per_row = orders.groupBy(*keys, "source_row").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_row.groupBy(*keys).agg(
+        F.sum("n").alias("rows"),
+        F.array_sort(F.collect_list(F.struct("source_row", "n"))).alias("runs"),
+    ).where(F.col("rows") > 1)
+    rows_list = F.flatten(F.transform("runs", lambda x: F.array_repeat(x.source_row, x.n.cast("int"))))
+    return grouped.select(*keys, F.col("rows").cast("bigint"), rows_list.alias("source_rows"))
 
 
 def email_case_variants(valid_raw: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, SheetRules
+from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, SCORE_COLUMNS, SheetRules
 from segwise.operators.metrics import customer_metrics
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.operators.scoring import FittedEdges, fit_edges, score_customers
+from segwise.session import save_result
 from segwise.sources.tables import raw_sheet_rows
 
 
@@ -25,12 +26,12 @@ def orders_for_scoring(spark: SparkSession, tables_dir: str, rules: SheetRules =
     return scored_orders(valid_orders(spark, tables_dir, rules))
 
 
-def fitted_segmentation(
+def segmentation_run(
     orders: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
     rules: SheetRules = DEFAULT_RULES,
     extra_aggs: dict | None = None,
-) -> tuple[DataFrame, FittedEdges]:
+) -> tuple[DataFrame, FittedEdges, DataFrame]:
     """Score the customers of ``orders`` (scored orders) as of a date.
 
     The per-customer metrics are persisted: edge fitting reads them twice
@@ -41,7 +42,30 @@ def fitted_segmentation(
     metrics = persisted(customer_metrics(orders, as_of, extra_aggs))
     edges = fit_edges(metrics, rules)
     keep = tuple((extra_aggs or {}).keys())
-    return score_customers(metrics, edges, keep), edges
+    return score_customers(metrics, edges, keep), edges, metrics
+
+
+def fitted_segmentation(
+    orders: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    rules: SheetRules = DEFAULT_RULES,
+    extra_aggs: dict | None = None,
+) -> tuple[DataFrame, FittedEdges]:
+    """Scores and edges; the persisted metrics stay cached for the returned plan."""
+    scores, edges, _ = segmentation_run(orders, as_of, rules, extra_aggs)
+    return scores, edges
+
+
+def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS_OF,
+                        rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Score, write the score table to a new run folder and return it read back.
+
+    The persisted metrics are released once the table is written.
+    """
+    scores, _, metrics = segmentation_run(orders, as_of, rules)
+    stored = save_result(scores, job, SCORE_COLUMNS)
+    metrics.unpersist()
+    return stored
 
 
 def persisted(df: DataFrame) -> DataFrame:

@@ -35,7 +35,13 @@ from segwise.operators.scoring import (
     recency_edges,
     score_customers,
 )
-from segwise.plans.common import fitted_segmentation, orders_for_scoring, valid_orders
+from segwise.plans.common import (
+    fitted_segmentation,
+    orders_for_scoring,
+    segmentation_run,
+    stored_segmentation,
+    valid_orders,
+)
 from segwise.session import checkpointed, run_folder, save_result, write_table
 from segwise.sources import sinks
 from segwise.sources.tables import (
@@ -104,8 +110,7 @@ def segment_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEF
 
     Writes the score table and returns it read back.
     """
-    scores, _ = segmentation(spark, tables_dir, as_of)
-    return save_result(scores, "segment_customers", SCORE_COLUMNS)
+    return stored_segmentation(orders_for_scoring(spark, tables_dir), "segment_customers", as_of)
 
 
 def fitted_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -220,8 +225,13 @@ def participation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_labels(scored: DataFrame) -> list[str]:
-    """Sources with scored orders, code-point order; bounded by the catalog."""
-    return [r.source for r in scored.select("source").distinct().orderBy("source").collect()]
+    """Sources with scored orders, code-point order; bounded by the catalog.
+
+    At most one more label than the export carries is fetched, so an
+    unexpectedly large list fails the width check instead of flooding the driver.
+    """
+    rows = scored.select("source").distinct().orderBy("source").limit(export_ops.MAX_EXPORT_SOURCES + 1).collect()
+    return [r.source for r in rows]
 
 
 def participation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,8 +471,7 @@ def raw_after_edits(spark: SparkSession, tables_dir: str, current: DataFrame | N
 def segment_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer scores after applying sheet edits; replaces the stored scores."""
     orders = order_ops.scored_orders(order_ops.prepare_orders(raw_after_edits(spark, tables_dir)))
-    scores, _ = fitted_segmentation(orders, as_of)
-    return save_result(scores, "segment_after_edits", SCORE_COLUMNS)
+    return stored_segmentation(orders, "segment_after_edits", as_of)
 
 
 def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,8 +526,9 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
             onsite.where(F.col("synced_at") < F.lit(d)).select(*LOAD_COLUMNS, "phone")
         )
         orders = order_ops.scored_orders(order_ops.prepare_orders(raw))
-        scores, _ = fitted_segmentation(orders, d)
+        scores, _, metrics = segmentation_run(orders, d)
         frames.append(checkpointed(scores.select("email", "segment_code", F.lit(d).alias("refreshed_on"))))
+        metrics.unpersist()
     history = frames[0]
     for f in frames[1:]:
         history = history.unionByName(f)
