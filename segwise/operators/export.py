@@ -136,3 +136,17 @@ def render_text(df: DataFrame, guard: tuple[str, ...] = ("monetary",)) -> DataFr
             text = F.concat(F.lit("'"), text)
         cols.append(F.coalesce(text, F.lit("")).alias(field.name))
     return df.select(*cols)
+
+
+def attach_participation(scores: DataFrame, counts: DataFrame, sources: list[str]) -> DataFrame:
+    """Left lookup of per-source order counts by email; 0 where the customer has none.
+
+    Only the source columns are filled, so a null recency stays null. Used
+    when the counts come from elsewhere; the export itself computes them in
+    the scoring aggregation.
+    """
+    joined = scores.join(counts, "email", "left")
+    return joined.select(
+        *[F.col(quoted(c)) for c in scores.columns],
+        *[F.coalesce(F.col(quoted(s)), F.lit(0)).cast("bigint").alias(s) for s in sources],
+    )
