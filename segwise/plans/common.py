@@ -12,7 +12,8 @@ from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, SCORE_COLUMNS, SheetRul
 from segwise.operators.metrics import customer_metrics
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.operators.scoring import FittedEdges, fit_edges, score_customers
-from segwise.session import save_result
+from segwise.operators.reports import quality_report
+from segwise.session import run_folder, write_table
 from segwise.sources.tables import raw_sheet_rows
 
 
@@ -58,12 +59,17 @@ def fitted_segmentation(
 
 def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS_OF,
                         rules: SheetRules = DEFAULT_RULES) -> DataFrame:
-    """Score, write the score table to a new run folder and return it read back.
+    """Score valid ``orders``, store the scores and the run's quality counts.
 
-    The persisted metrics are released once the table is written.
+    The score table and a one-row report (bad amounts, undated orders,
+    customers without R, customers, customers with a phone) are written to a
+    new run folder; the scores are returned read back. The persisted
+    metrics are released once both are written.
     """
-    scores, _, metrics = segmentation_run(orders, as_of, rules)
-    stored = save_result(scores, job, SCORE_COLUMNS)
+    folder = run_folder(orders.sparkSession, job)
+    scores, _, metrics = segmentation_run(scored_orders(orders), as_of, rules)
+    stored = write_table(scores.select(*SCORE_COLUMNS), f"{folder}/scores")
+    write_table(quality_report(orders, stored), f"{folder}/report")
     metrics.unpersist()
     return stored
 

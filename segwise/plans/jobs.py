@@ -73,7 +73,7 @@ def load_orders(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAUL
     raw = raw_sheet_rows(spark, tables_dir)
     folder = run_folder(spark, "load_orders")
     orders = write_table(order_ops.prepare_orders(raw, rules), f"{folder}/orders")
-    report = raw.groupBy(F.col("sheet")).agg(
+    report = raw.groupBy(clean_source_label("sheet").alias("source")).agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(order_ops.valid_order(rules)).alias("rows_kept"),
     )
@@ -110,7 +110,7 @@ def segment_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEF
 
     Writes the score table and returns it read back.
     """
-    return stored_segmentation(orders_for_scoring(spark, tables_dir), "segment_customers", as_of)
+    return stored_segmentation(valid_orders(spark, tables_dir), "segment_customers", as_of)
 
 
 def fitted_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -470,7 +470,7 @@ def raw_after_edits(spark: SparkSession, tables_dir: str, current: DataFrame | N
 
 def segment_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer scores after applying sheet edits; replaces the stored scores."""
-    orders = order_ops.scored_orders(order_ops.prepare_orders(raw_after_edits(spark, tables_dir)))
+    orders = order_ops.prepare_orders(raw_after_edits(spark, tables_dir))
     return stored_segmentation(orders, "segment_after_edits", as_of)
 
 
