@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from segwise.config import REQUIRED_HEADERS, SCORE_COLUMNS
 from segwise.functions.cleaning import clean_source_label
+from segwise.session import bounded_broadcast
 
 # Catalogs larger than this are not broadcast into order joins.
 BROADCAST_CATALOG_ROWS = 100_000
@@ -21,7 +22,7 @@ def catalog_side(works: DataFrame, max_rows: int = BROADCAST_CATALOG_ROWS) -> Da
 
     The size check is one count over the catalog, which has one row per sheet.
     """
-    return F.broadcast(works) if works.count() <= max_rows else works
+    return bounded_broadcast(works, max_rows)
 
 
 def clean_source_labels(works: DataFrame) -> DataFrame:

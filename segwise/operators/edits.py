@@ -32,9 +32,10 @@ def _order(columns: Sequence[str]) -> Column:
 def newest_images(images: DataFrame) -> DataFrame:
     """One row per (sheet, row_num): the image with the greatest synced_at.
 
-    A sheet row has only a handful of images, so ranking them per key
-    after one shuffle keeps every group small; identical repeats collapse
-    because either copy may be taken.
+    The ``row_number() == 1`` filter is planned with a map-side group limit:
+    every task keeps only its newest image per key before the shuffle, so
+    a row with many identical copies never gathers them in one place.
+    Identical repeats collapse because either copy may be taken.
     """
     tie = [F.col(c).desc_nulls_last() for c in ("pay_status", "amount", "email", "name") if c in images.columns]
     w = Window.partitionBy(*ROW_KEY).orderBy(F.col("synced_at").desc_nulls_last(), *tie)

@@ -16,6 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segwise.session import bounded_broadcast
+
+# Pairs of works broadcast into the candidate join (the catalog squared, bounded).
+MAX_LIFT_ROWS = 1_000_000
+
 FEATURES = ("f_recency", "f_tenure", "f_times", "f_frequency", "f_monetary", "f_recent", "f_recent_sources")
 
 
@@ -126,11 +131,12 @@ def next_source_recommendation(pairs: DataFrame, overlap: DataFrame, catalog: Da
     lift = both.join(sizes.withColumnRenamed("source", "a"), "a").select(
         "a", "b", (F.col("shared_customers") / F.col("customers")).alias("p")
     )
-    cand = pairs.select("email", F.col("source").alias("a")).join(F.broadcast(lift), "a")
+    cand = pairs.select("email", F.col("source").alias("a")).join(bounded_broadcast(lift, MAX_LIFT_ROWS), "a")
     scored = cand.groupBy("email", "b").agg(F.sum("p").alias("score"))
     fresh = scored.join(pairs.select("email", F.col("source").alias("b")), ["email", "b"], "left_anti")
     w = Window.partitionBy("email").orderBy(F.col("score").desc(), F.col("b").asc())
     top = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return top.join(F.broadcast(catalog.select(F.col("source").alias("b"), "work_id", "title")), "b", "left").select(
+    titles = bounded_broadcast(catalog.select(F.col("source").alias("b"), "work_id", "title"), MAX_LIFT_ROWS)
+    return top.join(titles, "b", "left").select(
         "email", "rank", F.col("b").alias("source"), "work_id", "title", "score"
     )
