@@ -42,7 +42,8 @@ def recency_days(latest_time: Column, as_of: dt.date) -> Column:
     return F.datediff(F.lit(as_of), F.to_date(latest_time)).cast("int")
 
 
-def customer_metrics(orders: DataFrame, as_of: dt.date, extra_aggs: dict[str, Column] | None = None) -> DataFrame:
+def customer_metrics(orders: DataFrame, as_of: dt.date | str, extra_aggs: dict[str, Column] | None = None,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """One row per email: recency, frequency, monetary, times, average, name, phone.
 
     ``orders`` are scored orders (non-null amount). ``times`` counts every
@@ -50,7 +51,9 @@ def customer_metrics(orders: DataFrame, as_of: dt.date, extra_aggs: dict[str, Co
     distinct sources; ``monetary`` is summed exactly and returned as double.
     Name and phone are each the latest non-null value by (order_time with
     undated last, source, source_row); a blank "" is non-null and can win.
-    ``extra_aggs`` adds more aggregates to the same pass.
+    ``extra_aggs`` adds more aggregates to the same pass. ``by`` adds
+    grouping columns (such as a snapshot key); ``as_of`` may then name a
+    date column holding each group's reporting date.
     """
     aggs = [
         F.count(F.lit(1)).alias("times"),
@@ -64,14 +67,18 @@ def customer_metrics(orders: DataFrame, as_of: dt.date, extra_aggs: dict[str, Co
     ]
     for name, expr in (extra_aggs or {}).items():
         aggs.append(expr.alias(name))
-    grouped = orders.groupBy("email").agg(*aggs)
+    if isinstance(as_of, str):
+        aggs.append(F.max(as_of).alias("_as_of"))
+    grouped = orders.groupBy(*by, "email").agg(*aggs)
+    as_of_value = F.col("_as_of") if isinstance(as_of, str) else F.lit(as_of)
     monetary = F.col("monetary_exact").cast("double")
     extra = [F.col("`" + k.replace("`", "``") + "`") for k in (extra_aggs or {})]
     return grouped.select(
+        *by,
         "email",
         "name",
         "phone",
-        recency_days(F.col("latest_order_time"), as_of).alias("recency"),
+        F.datediff(as_of_value, F.to_date("latest_order_time")).cast("int").alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         monetary.alias("monetary"),
         F.col("times").cast("bigint").alias("times"),

@@ -83,50 +83,65 @@ def _merge(intervals: list[tuple[float, float, int]]) -> list[tuple[float, float
     return merged
 
 
-def _resolve(df: DataFrame, plan: dict[str, list[tuple[float, float, list[int]]]]) -> dict[tuple[str, int], float]:
+def _resolve(df: DataFrame, plan: dict[tuple, list[tuple[float, float, list[int]]]],
+             group: str | None) -> dict[tuple, float]:
     """Exact value at each wanted rank, given intervals that should hold them.
 
-    Each row emits, per column, its value when inside an interval and a
-    "below" marker for each interval above it; markers and repeated values
-    are combined map-side. A running count ordered by value within each
-    interval gives global ranks, matched against the wanted ranks.
+    ``plan`` maps (group value, column) to merged intervals. Each value is
+    paired with the (few) intervals of its group and column through a
+    broadcast join with the interval table; it emits its value when inside
+    an interval and a "below" marker when under it. Markers and repeated
+    values are combined map-side, and a running count ordered by value
+    within each interval gives global ranks, matched against the wanted ones.
     """
-    items, wanted = [], []
-    for c, intervals in plan.items():
-        x = F.col(c).cast("double")
+    rows, wanted = [], []
+    for (g, c), intervals in plan.items():
         for j, (lo, hi, ranks) in enumerate(intervals):
-            below = x < F.lit(lo)
-            inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
-            items.append(F.when(below | inside, F.struct(
-                F.lit(c).alias("m"), F.lit(j).alias("j"), below.alias("below"), F.when(inside, x).alias("x")
-            )))
-            wanted += [(c, j, r) for r in ranks]
-    if not items:
+            rows.append((g, c, j, float(lo), float(hi)))
+            wanted += [(g, c, j, r) for r in ranks]
+    if not rows:
         return {}
     spark = df.sparkSession
-    exploded = df.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s")).select("s.*")
-    counted = exploded.groupBy("m", "j", "below", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("m", "j").orderBy(F.col("below").desc(), F.col("x").asc())
+    gtype = "string" if group is None else df.schema[group].dataType.simpleString()
+    columns = sorted({c for _, c in plan})
+    gcol = F.lit(None).cast("string") if group is None else F.col(group)
+    long = df.select(
+        gcol.alias("g"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in columns])).alias("v"),
+    ).select("g", "v.c", "v.x").where(F.col("x").isNotNull())
+    intervals = spark.createDataFrame(rows, f"g {gtype}, c string, j int, lo double, hi double")
+    joined = long.join(F.broadcast(intervals), (long.g.eqNullSafe(intervals.g)) & (long.c == intervals.c)).select(
+        intervals.g, intervals.c, "j", (F.col("x") < F.col("lo")).alias("below"),
+        F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("x"), F.col("x").alias("raw"), "hi",
+    ).where(F.col("below") | (F.col("raw") <= F.col("hi")))
+    counted = joined.groupBy("g", "c", "j", "below", "x").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("g", "c", "j").orderBy(F.col("below").desc(), F.col("x").asc())
     ranked = counted.withColumn(
         "before", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).where(~F.col("below"))
-    ranks = spark.createDataFrame(wanted, "m string, j int, r long")
-    hits = ranked.join(F.broadcast(ranks), ["m", "j"]).where(
+    ranks = spark.createDataFrame(wanted, f"g {gtype}, c string, j int, r long")
+    hits = ranked.join(
+        F.broadcast(ranks),
+        ranked.g.eqNullSafe(ranks.g) & (ranked.c == ranks.c) & (ranked.j == ranks.j),
+    ).where(
         (F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("cnt"))
-    ).select("m", "r", "x")
-    return {(row.m, row.r): row.x for row in hits.collect()}
+    ).select(ranks.g, ranks.c, "r", "x")
+    return {(row.g, row.c, row.r): row.x for row in hits.collect()}
 
 
-def exact_quantiles(
+def grouped_quantiles(
     df: DataFrame,
     columns: Sequence[str],
+    group: str | None,
     probs: Sequence[float] = QUARTILES,
     accuracy: int = DEFAULT_ACCURACY,
     small_column: int = SMALL_COLUMN,
-) -> dict[str, ColumnQuantiles]:
-    """Exact linearly interpolated percentiles of each column's non-null values.
+) -> dict[tuple, ColumnQuantiles]:
+    """Exact percentiles of each column within each value of ``group``.
 
-    Only a few numbers per column reach the driver.
+    Keys of the result are (group value, column); with no group the group
+    value is None. The number of groups should be small (snapshots, not
+    customers): one row of statistics per group reaches the driver.
     """
     probs = tuple(float(p) for p in probs)
     eps = 3.0 / accuracy
@@ -140,57 +155,76 @@ def exact_quantiles(
             F.max(x).alias(f"{c}__max"),
             F.percentile_approx(x, sketch_qs, accuracy).alias(f"{c}__approx"),
         ]
-    stats = df.agg(*stats_aggs).collect()[0]
-
-    def info(c: str):
-        return stats[f"{c}__n"], stats[f"{c}__min"], stats[f"{c}__max"]
-
-    needed = {c: _ranks(info(c)[0], probs) for c in columns if info(c)[0] > 0}
-    wanted: dict[str, list[tuple[float, float, int]]] = {}
-    for c, rank_list in needed.items():
-        n, vmin, vmax = info(c)
-        approx = dict(zip(sketch_qs, stats[f"{c}__approx"] or []))
+    if group is None:
+        stat_rows = [(None, r) for r in df.agg(*stats_aggs).collect()]
+    else:
+        stat_rows = [(r[group], r) for r in df.groupBy(group).agg(*stats_aggs).collect()]
+
+    info = {}
+    for g, row in stat_rows:
+        for c in columns:
+            approx = dict(zip(sketch_qs, row[f"{c}__approx"] or []))
+            info[(g, c)] = (row[f"{c}__n"], row[f"{c}__min"], row[f"{c}__max"], approx)
+
+    needed = {key: _ranks(v[0], probs) for key, v in info.items() if v[0] > 0}
+    wanted: dict[tuple, list[tuple[float, float, int]]] = {}
+    for key, rank_list in needed.items():
+        n, vmin, vmax, approx = info[key]
         for p, (lo_r, hi_r, _) in zip(probs, rank_list):
             for r in {lo_r, hi_r}:
                 if r in (0, n - 1) or vmin == vmax:
                     continue
                 if n <= small_column:
-                    wanted.setdefault(c, []).append((vmin, vmax, r))
+                    wanted.setdefault(key, []).append((vmin, vmax, r))
                 else:
                     lo = approx.get(min(1.0, max(0.0, p - eps)), vmin)
                     hi = approx.get(min(1.0, max(0.0, p + eps)), vmax)
-                    wanted.setdefault(c, []).append((min(lo, hi), max(lo, hi), r))
-    found: dict[tuple[str, int], float] = {}
+                    wanted.setdefault(key, []).append((min(lo, hi), max(lo, hi), r))
+    found: dict[tuple, float] = {}
     while wanted:
-        found.update(_resolve(df, {c: _merge(iv) for c, iv in wanted.items()}))
-        retry: dict[str, list[tuple[float, float, int]]] = {}
-        for c, iv in wanted.items():
-            _, vmin, vmax = info(c)
+        found.update(_resolve(df, {key: _merge(iv) for key, iv in wanted.items()}, group))
+        retry: dict[tuple, list[tuple[float, float, int]]] = {}
+        for key, iv in wanted.items():
+            _, vmin, vmax, _ = info[key]
             for lo, hi, r in iv:
-                if (c, r) in found:
+                if (*key, r) in found:
                     continue
                 if lo <= vmin and hi >= vmax:
-                    raise RuntimeError(f"rank {r} of {c} not found over its whole range")
+                    raise RuntimeError(f"rank {r} of {key} not found over its whole range")
                 span = (hi - lo) * 8 or 1.0
-                retry.setdefault(c, []).append((max(vmin, lo - span), min(vmax, hi + span), r))
+                retry.setdefault(key, []).append((max(vmin, lo - span), min(vmax, hi + span), r))
         wanted = retry
 
-    out: dict[str, ColumnQuantiles] = {}
-    for c in columns:
-        n, vmin, vmax = info(c)
+    out: dict[tuple, ColumnQuantiles] = {}
+    for key, (n, vmin, vmax, _) in info.items():
         if n == 0:
             none = tuple(None for _ in probs)
-            out[c] = ColumnQuantiles(0, None, None, probs, none, none)
+            out[key] = ColumnQuantiles(0, None, None, probs, none, none)
             continue
 
-        def at(r: int) -> float:
+        def at(r: int, key=key, n=n, vmin=vmin, vmax=vmax) -> float:
             if vmin == vmax or r == 0:
                 return vmin
             if r == n - 1:
                 return vmax
-            return found[(c, r)]
+            return found[(*key, r)]
 
-        values = tuple(lerp(at(lo_r), at(hi_r), t) for (lo_r, hi_r, t) in needed[c])
-        lower = tuple(at(lo_r) for (lo_r, _, _) in needed[c])
-        out[c] = ColumnQuantiles(n, vmin, vmax, probs, values, lower)
+        values = tuple(lerp(at(lo_r), at(hi_r), t) for (lo_r, hi_r, t) in needed[key])
+        lower = tuple(at(lo_r) for (lo_r, _, _) in needed[key])
+        out[key] = ColumnQuantiles(n, vmin, vmax, probs, values, lower)
     return out
+
+
+def exact_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float] = QUARTILES,
+    accuracy: int = DEFAULT_ACCURACY,
+    small_column: int = SMALL_COLUMN,
+) -> dict[str, ColumnQuantiles]:
+    """Exact linearly interpolated percentiles of each column's non-null values.
+
+    Only a few numbers per column reach the driver.
+    """
+    grouped = grouped_quantiles(df, columns, None, probs, accuracy, small_column)
+    return {c: grouped[(None, c)] for c in columns}

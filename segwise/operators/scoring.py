@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_RULES, SCORE_COLUMNS, SheetRules
 from segwise.functions.binning import bucketize
-from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles
+from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles, grouped_quantiles
 
 INF = float("inf")
 
@@ -178,3 +178,52 @@ def segment(metrics: DataFrame, rules: SheetRules = DEFAULT_RULES, keep: Sequenc
 
 def as_of_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+def _edges_from(qs: dict, g, rules: SheetRules) -> FittedEdges:
+    r = qs[(g, "recency")]
+    r_edges = recency_edges(r)
+    edges = {
+        "R": tuple(r_edges),
+        "F": F_EDGES,
+        "M": tuple(adaptive_edges(qs[(g, "monetary")], rules.n_bins)),
+        "T": tuple(adaptive_edges(qs[(g, "times")], rules.n_bins)),
+        "A": tuple(adaptive_edges(qs[(g, "average")], rules.n_bins)),
+    }
+    return FittedEdges(edges, 1 if r.n == 0 else occupied_bins(r, r_edges))
+
+
+def fit_edges_by(metrics: DataFrame, group: str, rules: SheetRules = DEFAULT_RULES) -> dict:
+    """Edges fitted separately within each value of ``group`` (few groups, such as snapshots)."""
+    probs = tuple(i / rules.n_bins for i in range(rules.n_bins + 1)) if rules.n_bins != 4 else QUARTILES
+    qs = grouped_quantiles(metrics, ["recency", "monetary", "times", "average"], group, probs)
+    return {g: _edges_from(qs, g, rules) for g in {g for g, _ in qs}}
+
+
+def score_customers_by(metrics: DataFrame, edges_by: dict, group: str) -> DataFrame:
+    """Score each group with its own edges.
+
+    The edges travel as a table with one row per group, broadcast into a
+    join on the group key; its size is the number of groups.
+    """
+    spark = metrics.sparkSession
+    gtype = metrics.schema[group].dataType.simpleString()
+    table = spark.createDataFrame(
+        [(g, list(e.edges["R"]), list(e.edges["M"]), list(e.edges["T"]), list(e.edges["A"]), e.r_occupied,
+          e.edges["R"] == (0.0, INF)) for g, e in edges_by.items()],
+        f"{group} {gtype}, _re array<double>, _me array<double>, _te array<double>, _ae array<double>, "
+        "_k int, _r_unknown boolean",
+    )
+    joined = metrics.join(F.broadcast(table), group)
+    r = F.when(F.col("_r_unknown"), F.lit(1)).otherwise(
+        F.coalesce(F.col("_k") + 1 - bucketize(F.col("recency"), F.col("_re")), F.lit(-1))
+    ).cast("int")
+    scored = joined.select(
+        group, *SCORE_COLUMNS[:8],
+        r.alias("r_score"),
+        f_score().alias("f_score"),
+        bucketize(F.col("monetary"), F.col("_me")).cast("int").alias("m_score"),
+        bucketize(F.col("times"), F.col("_te")).cast("int").alias("t_score"),
+        bucketize(F.col("average"), F.col("_ae")).cast("int").alias("a_score"),
+    )
+    return scored.select(group, *SCORE_COLUMNS[:13], segment_code().alias("segment_code"))

@@ -28,6 +28,8 @@ from segwise.operators.models import add_months
 from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles
 from segwise.operators.scoring import (
     F_EDGES,
+    fit_edges_by,
+    score_customers_by,
     FittedEdges,
     adaptive_edges,
     edges_frame,
@@ -37,6 +39,7 @@ from segwise.operators.scoring import (
 )
 from segwise.plans.common import (
     fitted_segmentation,
+    persisted,
     orders_for_scoring,
     segmentation_run,
     stored_segmentation,
@@ -513,26 +516,49 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
 
     A refresh on date D sees what had been synced before D: the newest image
     of each online row synced before D and the on-site rows synced before D.
-    Consecutive refreshes with the same code merge into one interval;
-    ``valid_to`` is the first refresh with another code (null while current).
+    All refreshes are scored in one pass: every distinct image is expanded
+    to the refreshes at which it is the row's newest visible image (at most
+    ``refreshes`` copies), customers are aggregated per (refresh, email),
+    and edges are fitted per refresh. Consecutive refreshes with the same
+    code merge into one interval; ``valid_to`` is the first refresh with
+    another code (null while current).
     """
-    images = sheet_images(spark, tables_dir)
-    onsite = select_load_columns(read_table(spark, tables_dir, "walkin_rows"), "walkin_rows", ("synced_at",))
     dates = [add_months(as_of, -i) for i in range(refreshes - 1, -1, -1)]
-    frames = []
-    for d in dates:
-        current = edit_ops.newest_images(images.where(F.col("synced_at") < F.lit(d)))
-        raw = select_load_columns(current, "current rows").unionByName(
-            onsite.where(F.col("synced_at") < F.lit(d)).select(*LOAD_COLUMNS, "phone")
-        )
-        orders = order_ops.scored_orders(order_ops.prepare_orders(raw))
-        scores, _, metrics = segmentation_run(orders, d)
-        frames.append(checkpointed(scores.select("email", "segment_code", F.lit(d).alias("refreshed_on"))))
-        metrics.unpersist()
-    history = frames[0]
-    for f in frames[1:]:
-        history = history.unionByName(f)
-    return segment_intervals(history, dates)
+    stamps = F.array(*[F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz") for d in dates])
+    as_of_of = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("snapshot") + 1)
+
+    def first_after(ts):
+        """Index of the first refresh strictly after ``ts``."""
+        return F.size(F.filter(stamps, lambda d: d <= ts))
+
+    def span(start, stop):
+        """Refresh indices in [start, stop), empty when stop <= start."""
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<int>"))
+
+    # Online rows: identical copies collapse map-side; each image is the
+    # visible one from the first refresh after its sync up to (not
+    # including) the first refresh after the row's next image.
+    images = sheet_images(spark, tables_dir).dropDuplicates()
+    nxt = F.lead("synced_at").over(Window.partitionBy("sheet", "row_num").orderBy("synced_at"))
+    stop = F.when(F.col("_next").isNull(), F.lit(refreshes)).otherwise(first_after(F.col("_next")))
+    online = images.withColumn("_next", nxt).withColumn(
+        "snapshot", F.explode(span(first_after(F.col("synced_at")), stop))
+    )
+    onsite = select_load_columns(read_table(spark, tables_dir, "walkin_rows"), "walkin_rows", ("synced_at",)).withColumn(
+        "snapshot", F.explode(span(first_after(F.col("synced_at")), F.lit(refreshes)))
+    )
+    raw = select_load_columns(online, "current rows", ("snapshot",)).unionByName(
+        onsite.select(*LOAD_COLUMNS, "phone", "snapshot")
+    )
+    orders = order_ops.scored_orders(order_ops.prepare_orders(raw, keep=("snapshot",)))
+    dated = orders.withColumn("snapshot", F.col("snapshot").cast("int")).withColumn("_as_of", as_of_of)
+    metrics = persisted(metrics_ops.customer_metrics(dated, "_as_of", by=("snapshot",)))
+    edges_by = fit_edges_by(metrics, "snapshot")
+    scores = checkpointed(score_customers_by(metrics, edges_by, "snapshot").select(
+        "email", "segment_code", as_of_of.alias("refreshed_on")
+    ))
+    metrics.unpersist()
+    return segment_intervals(scores, dates)
 
 
 def segment_intervals(history: DataFrame, dates: list[dt.date]) -> DataFrame:
