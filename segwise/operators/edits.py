@@ -76,8 +76,3 @@ def refund_summary(images: DataFrame, rules: SheetRules = DEFAULT_RULES) -> Data
         F.count_if(was_paid & (now == rules.refunded_status)).cast("bigint").alias("refunded_after_paid"),
         F.count_if(was_paid & (now == rules.cancelled_status)).cast("bigint").alias("cancelled_after_paid"),
     )
-
-
-def images_as_of(images: DataFrame, cutoff: Column) -> DataFrame:
-    """The images synced before ``cutoff``."""
-    return images.where(F.col("synced_at") < cutoff)

@@ -37,10 +37,6 @@ def preferred_name_expr(rules: SheetRules = DEFAULT_RULES) -> Column:
     return F.max_by(c, F.when(c.isNotNull(), F.struct(real.alias("real"), order_key().alias("k"), c.alias("v"))))
 
 
-def recency_days(latest_time: Column, as_of: dt.date) -> Column:
-    """Whole calendar days from the latest dated order to ``as_of``."""
-    return F.datediff(F.lit(as_of), F.to_date(latest_time)).cast("int")
-
 
 def customer_metrics(orders: DataFrame, as_of: dt.date | str, extra_aggs: dict[str, Column] | None = None,
                      by: tuple[str, ...] = ()) -> DataFrame:

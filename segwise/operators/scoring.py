@@ -10,7 +10,6 @@ no join and no shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -176,9 +175,6 @@ def segment(metrics: DataFrame, rules: SheetRules = DEFAULT_RULES, keep: Sequenc
     return score_customers(metrics, edges, keep), edges
 
 
-def as_of_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
-
 
 def _edges_from(qs: dict, g, rules: SheetRules) -> FittedEdges:
     r = qs[(g, "recency")]

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, SCORE_COLUMNS, SheetRules
 from segwise.operators.metrics import customer_metrics
@@ -76,7 +75,3 @@ def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS
 
 def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def month_text(ts_col: str = "order_time"):
-    return F.date_format(F.col(ts_col), "yyyy-MM")

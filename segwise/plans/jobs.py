@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, ORDER_COLUMNS, SCORE_COLUMNS, SheetRules
+from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, ORDER_COLUMNS, SheetRules
 from segwise.functions.cleaning import clean_source_label, is_placeholder_name, parse_order_time
 from segwise.operators import analysis as analysis_ops
 from segwise.operators import catalog as catalog_ops
@@ -41,7 +41,6 @@ from segwise.plans.common import (
     fitted_segmentation,
     persisted,
     orders_for_scoring,
-    segmentation_run,
     stored_segmentation,
     valid_orders,
 )

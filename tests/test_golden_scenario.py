@@ -152,6 +152,15 @@ def test_export_shape(segmented):
     assert (jo.autumn, jo.spring, jo.summer, jo.winter) == (0, 0, 0, 2)
 
 
+def test_attach_participation_fills_zero(spark, segmented):
+    orders, scores, _ = segmented
+    counts = report_ops.participation_matrix(scored_orders(orders), ["autumn", "spring", "summer", "winter"])
+    out = {r.email: (r.autumn, r.spring, r.summer, r.winter, r.recency)
+           for r in export_ops.attach_participation(scores, counts, ["autumn", "spring", "summer", "winter"]).collect()}
+    assert out["hal@example.com"] == (0, 0, 1, 0, None)
+    assert out["ann@example.com"] == (1, 1, 2, 1, 10)
+
+
 def test_placeholder_preference(raw):
     names = {r.email: r.name for r in metrics_ops.preferred_display_name(scored_orders(prepare_orders(raw))).collect()}
     assert names["ann@example.com"] == "Ann"
