@@ -1,38 +1,41 @@
-"""Idempotent per-micro-batch output tables.
+"""Per-micro-batch output tables that tolerate replays.
 
-Every micro-batch writes its rows into the partition ``batch_id=N`` of a
-Parquet table with dynamic partition overwrite: replaying batch N after a
-failure replaces exactly that partition, so each batch is stored once.
-Readers take, per key, the row of the latest batch.
+Every micro-batch writes its rows into a new folder ``batch_id=N/attempt=A``.
+A batch replayed after a failure (same input, same rows) writes another
+attempt instead of deleting the first; readers keep one attempt per batch,
+so every batch counts once. Readers then take, per key, the row of the
+latest batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows as partition ``batch_id`` (replacing a replayed one)."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    """Store one micro-batch's rows under ``batch_id=N/attempt=A``, A new for every call."""
+    attempt = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """All stored batches, one attempt each (the latest), or None before the first batch."""
     try:
-        return spark.read.parquet(path)
+        log = spark.read.parquet(path)
     except AnalysisException:
         return None
+    log = log.withColumn(BATCH, F.col(BATCH).cast("bigint")).withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
+    latest = F.max(ATTEMPT).over(Window.partitionBy(BATCH))
+    return log.withColumn("_latest", latest).where(F.col(ATTEMPT) == F.col("_latest")).drop("_latest", ATTEMPT)
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

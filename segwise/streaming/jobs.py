@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from segwise.config import DEFAULT_RULES, SheetRules
 from segwise.operators import edits as edit_ops
 from segwise.operators.orders import prepare_orders, scored_orders
+from segwise.sources.sinks import path_exists
 from segwise.sources.tables import LOAD_COLUMNS, ONLINE_COLUMNS
 from segwise.streaming.batch_log import BATCH, latest_per_key, read_log, write_batch
 
 DEFAULT_FILES_PER_BATCH = 2
 
+MEASURES_SCHEMA = ("email string, times bigint, frequency bigint, monetary double, first_order_time timestamp_ntz, "
+                   "last_order_time timestamp_ntz, last_synced_at timestamp_ntz")
+DAILY_SCHEMA = "source string, order_date date, orders bigint, amount decimal(28,2), late_orders bigint"
+FIRST_SCHEMA = "email string, source string, source_row bigint, order_time timestamp_ntz, synced_at timestamp_ntz"
+
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Raw sheet rows from a landing folder, oldest files first.
@@ -77,6 +83,8 @@ def stream_customer_measures(spark: SparkSession, landing_dir: str, store_dir: s
 def customer_measures_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored per-customer measures."""
     log = read_log(spark, f"{store_dir}/per_source")
+    if log is None:
+        return spark.createDataFrame([], MEASURES_SCHEMA)
     current = latest_per_key(log, ["email", "source"])
     return current.groupBy("email").agg(
         F.sum("times").cast("bigint").alias("times"),
@@ -112,7 +120,10 @@ def stream_daily_source_revenue(spark: SparkSession, landing_dir: str, store_dir
 
 
 def daily_revenue_table(spark: SparkSession, store_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
-    current = latest_per_key(read_log(spark, f"{store_dir}/daily"), ["source", "order_date"])
+    log = read_log(spark, f"{store_dir}/daily")
+    if log is None:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    current = latest_per_key(log, ["source", "order_date"])
     return current.select(
         "source", "order_date",
         F.col("orders").cast("bigint"),
@@ -149,7 +160,10 @@ def stream_first_orders(spark: SparkSession, landing_dir: str, store_dir: str, c
 
 
 def first_orders_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_log(spark, f"{store_dir}/first_orders").select("email", "source", "source_row", "order_time", "synced_at")
+    log = read_log(spark, f"{store_dir}/first_orders")
+    if log is None:
+        return spark.createDataFrame([], FIRST_SCHEMA)
+    return log.select("email", "source", "source_row", "order_time", "synced_at")
 
 
 def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, store_dir: str, checkpoint_dir: str,
@@ -163,7 +177,7 @@ def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, s
     batch twice, or batches in another order, leaves the same table.
     """
     base_path = f"{store_dir}/base"
-    if read_log(spark, base_path) is None:
+    if not path_exists(spark, base_path):
         edit_ops.newest_images(base.select(*ONLINE_COLUMNS)).write.mode("errorifexists").parquet(base_path)
     edits = landing_stream(spark, landing_dir, files_per_batch).select(*ONLINE_COLUMNS)
     log_path = f"{store_dir}/images"

@@ -141,3 +141,27 @@ def test_publish_snapshot_refuses_existing_name(spark):
     assert os.path.isdir(f"{base}/segments_20240701_080000")
     with pytest.raises(Exception):
         publish_snapshot(df, base, "segments", at)
+
+
+def test_replayed_batch_counts_once(spark):
+    from segwise.streaming.batch_log import latest_per_key, read_log, write_batch
+
+    path = tempfile.mkdtemp(prefix="segwise-log-") + "/log"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_batch(first, path, 0)
+    write_batch(first, path, 0)  # the same batch replayed after a failure
+    write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), path, 1)
+    log = read_log(spark, path)
+    assert log.count() == 3
+    assert {(r.k, r.v) for r in latest_per_key(log, ["k"]).collect()} == {("a", 5), ("b", 2)}
+
+
+def test_later_publish_replaces_what_target_shows(spark):
+    from segwise.sources.sinks import published_versions, read_published
+
+    base = tempfile.mkdtemp(prefix="segwise-publish-")
+    os.makedirs(f"{base}/target")
+    publish_overwrite(spark.createDataFrame([("a@x", 1), ("b@x", 2)], "email string, n int"), f"{base}/target")
+    publish_overwrite(spark.createDataFrame([("c@x", 3)], "email string, n int"), f"{base}/target")
+    assert len(published_versions(spark, f"{base}/target")) == 2
+    assert [r.email for r in read_published(spark, f"{base}/target").collect()] == ["c@x"]
