@@ -136,26 +136,28 @@ def stream_first_orders(spark: SparkSession, landing_dir: str, store_dir: str, c
                         rules: SheetRules = DEFAULT_RULES, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Emit each customer's first arriving valid order once.
 
-    Per micro-batch, each customer's earliest row (sync time, source, row)
-    is kept, customers already emitted by earlier batches are removed with
-    an anti-join, and the rest are stored under the batch id. A replayed
-    batch sees only earlier batches, so it emits the same customers again
-    into its own partition, replacing its first attempt.
+    A streaming aggregation keyed by email keeps, in the state store, the
+    earliest row (sync time, source, row) and the first and last micro-batch
+    time the email was seen (``current_timestamp`` is fixed per micro-batch,
+    also when a batch is replayed). Each batch's updated emails whose first
+    and last sighting are this batch are new customers and are stored; an
+    email seen before is never emitted again, and no stored table is
+    re-read per batch.
     """
     orders = valid_stream(landing_stream(spark, landing_dir, files_per_batch), rules)
+    stamped = orders.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy("email").agg(
+        F.min(F.struct("synced_at", "source", "source_row", "order_time")).alias("f"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
+    )
     out_path = f"{store_dir}/first_orders"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("email").agg(
-            F.min(F.struct("synced_at", "source", "source_row", "order_time")).alias("f")
-        ).select("email", "f.*")
-        seen = read_log(spark, out_path)
-        if seen is not None:
-            earlier = seen.where(F.col(BATCH) < batch_id).select("email")
-            first = first.join(earlier, "email", "left_anti")
-        write_batch(first, out_path, batch_id)
-
-    _run(orders.writeStream.foreachBatch(emit), checkpoint_dir)
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("email", "f.*")
+        write_batch(new, out_path, batch_id)
+
+    _run(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint_dir)
     return first_orders_table(spark, store_dir)
 
 
