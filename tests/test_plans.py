@@ -20,6 +20,8 @@ def plan_text(df):
 
 
 def test_customer_metrics_is_one_shuffle_with_pushed_filter(spark):
+    # Earlier jobs may have cached this very plan; look at it uncached.
+    spark.catalog.clearCache()
     df = customer_metrics(orders_for_scoring(spark, f"{data_root()}/sf0.001"), dt.date(2026, 7, 1))
     text = plan_text(df)
     assert text.count("Exchange (") == 1
