@@ -123,9 +123,10 @@ def fitted_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
 
 def quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Exact quartiles of each customer measure, before de-duplication or fallbacks."""
-    metrics = checkpointed(customer_metrics(spark, tables_dir, as_of))
+    metrics = persisted(customer_metrics(spark, tables_dir, as_of))
     cols = ["recency", "monetary", "times", "average"]
     qs = exact_quantiles(metrics, cols, QUARTILES)
+    metrics.unpersist()
     rows = [(c, p, qs[c].values[i]) for c in cols for i, p in enumerate(QUARTILES)]
     return spark.createDataFrame(rows, "measure string, p double, value double")
 

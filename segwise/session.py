@@ -59,9 +59,18 @@ def save_result(df: DataFrame, job: str, columns: tuple[str, ...] | list[str] |
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` to the shared folder, cutting its lineage."""
+    """Reliable checkpoint of ``df`` to the shared folder, cutting its lineage.
+
+    The rows are persisted while the checkpoint is taken, so they are
+    computed once rather than once to count and again to write the files.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
