@@ -284,3 +284,29 @@ def exact_quantiles(
     """
     grouped = grouped_quantiles(df, columns, None, probs, accuracy, small_column)
     return {c: grouped[(None, c)] for c in columns}
+
+
+def sketch_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES,
+                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, ColumnQuantiles]:
+    """Sketch percentiles (``percentile_approx``) in one aggregation; the extremes are exact.
+
+    Each value is an actual value of the column whose rank lies within
+    n / ``accuracy`` of the target rank.
+    """
+    probs = tuple(float(p) for p in probs)
+    aggs = []
+    for c in columns:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"{c}__n"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
+                 F.percentile_approx(x, list(probs), accuracy).alias(f"{c}__q")]
+    row = df.agg(*aggs).collect()[0]
+    out = {}
+    for c in columns:
+        n, vmin, vmax = row[f"{c}__n"], row[f"{c}__min"], row[f"{c}__max"]
+        if not n:
+            none = tuple(None for _ in probs)
+            out[c] = ColumnQuantiles(0, None, None, probs, none, none)
+            continue
+        values = tuple(vmin if p == 0.0 else vmax if p == 1.0 else v for p, v in zip(probs, row[f"{c}__q"]))
+        out[c] = ColumnQuantiles(n, vmin, vmax, probs, values)
+    return out

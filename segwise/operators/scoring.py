@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_RULES, SCORE_COLUMNS, SheetRules
 from segwise.functions.binning import bucketize
-from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles, grouped_quantiles
+from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, grouped_quantiles, sketch_quantiles
 
 INF = float("inf")
 
@@ -223,3 +223,18 @@ def score_customers_by(metrics: DataFrame, edges_by: dict, group: str) -> DataFr
         bucketize(F.col("average"), F.col("_ae")).cast("int").alias("a_score"),
     )
     return scored.select(group, *SCORE_COLUMNS[:13], segment_code().alias("segment_code"))
+
+
+def fit_edges_approx(metrics: DataFrame, rules: SheetRules = DEFAULT_RULES, accuracy: int = 10_000) -> FittedEdges:
+    """Edges from sketch percentiles: one aggregation for the fit, one count for R's occupied bins."""
+    qs = sketch_quantiles(metrics, ["recency", "monetary", "times", "average"], QUARTILES, accuracy)
+    r_edges = recency_edges(qs["recency"])
+    edges = {
+        "R": tuple(r_edges),
+        "F": F_EDGES,
+        "M": tuple(adaptive_edges(qs["monetary"], rules.n_bins)),
+        "T": tuple(adaptive_edges(qs["times"], rules.n_bins)),
+        "A": tuple(adaptive_edges(qs["average"], rules.n_bins)),
+    }
+    k = 1 if qs["recency"].n == 0 else occupied_recency_bins(metrics, r_edges)
+    return FittedEdges(edges, k)

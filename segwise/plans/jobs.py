@@ -25,22 +25,18 @@ from segwise.operators import models as model_ops
 from segwise.operators import orders as order_ops
 from segwise.operators import reports as report_ops
 from segwise.operators.models import add_months
-from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles
+from segwise.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
 from segwise.operators.scoring import (
-    F_EDGES,
-    fit_edges_by,
-    score_customers_by,
-    FittedEdges,
-    adaptive_edges,
     edges_frame,
-    occupied_recency_bins,
-    recency_edges,
+    fit_edges_approx,
+    fit_edges_by,
     score_customers,
+    score_customers_by,
 )
 from segwise.plans.common import (
     fitted_segmentation,
-    persisted,
     orders_for_scoring,
+    persisted,
     stored_segmentation,
     valid_orders,
 )
@@ -134,7 +130,6 @@ def quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
 # ---------------------------------------------------------------- catalog
 
 
-
 def clean_source_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean source label of every catalog sheet."""
     return catalog_ops.clean_source_labels(read_table(spark, tables_dir, "works"))
@@ -354,47 +349,16 @@ def top_customers_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000) -> DataFrame:
     """Sketch quartiles of the customer measures; exact extremes."""
-    metrics = customer_metrics(spark, tables_dir, as_of)
     cols = ["recency", "monetary", "times", "average"]
-    rows = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        rows.append(F.struct(
-            F.lit(c).alias("measure"),
-            F.min(x).alias("lo"), F.max(x).alias("hi"),
-            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("mid"),
-        ))
-    stats = metrics.agg(F.array(*rows).alias("s")).select(F.explode("s").alias("s")).select("s.*")
-    probs = F.array(*[F.lit(p) for p in QUARTILES])
-    values = F.array(F.col("lo"), F.col("mid")[0], F.col("mid")[1], F.col("mid")[2], F.col("hi"))
-    return stats.select("measure", F.arrays_zip(probs.alias("p"), values.alias("value")).alias("z")).select(
-        "measure", F.explode("z").alias("z")
-    ).select("measure", F.col("z.p").cast("double").alias("p"), F.col("z.value").cast("double").alias("value"))
+    qs = sketch_quantiles(customer_metrics(spark, tables_dir, as_of), cols, QUARTILES, accuracy)
+    rows = [(c, p, qs[c].values[i]) for c in cols for i, p in enumerate(QUARTILES)]
+    return spark.createDataFrame(rows, "measure string, p double, value double")
 
 
 def approx_segment_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000) -> DataFrame:
-    """Segmentation with sketch percentiles in place of exact ones (one aggregation fits all edges)."""
-    metrics = checkpointed(customer_metrics(spark, tables_dir, as_of))
-    cols = ["recency", "monetary", "times", "average"]
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}_n"), F.min(x).alias(f"{c}_lo"), F.max(x).alias(f"{c}_hi"),
-                 F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"{c}_q")]
-    row = metrics.agg(*aggs).collect()[0]
-    qs = {}
-    for c in cols:
-        n = row[f"{c}_n"]
-        vals = tuple(row[f"{c}_q"] or ()) if n else tuple(None for _ in QUARTILES)
-        vals = (row[f"{c}_lo"], *vals[1:-1], row[f"{c}_hi"]) if n else vals
-        qs[c] = ColumnQuantiles(n, row[f"{c}_lo"], row[f"{c}_hi"], QUARTILES, vals)
-    r_edges = recency_edges(qs["recency"])
-    edges = FittedEdges(
-        {"R": tuple(r_edges), "F": F_EDGES, "M": tuple(adaptive_edges(qs["monetary"])),
-         "T": tuple(adaptive_edges(qs["times"])), "A": tuple(adaptive_edges(qs["average"]))},
-        1 if qs["recency"].n == 0 else occupied_recency_bins(metrics, r_edges),
-    )
-    return score_customers(metrics, edges)
+    """Segmentation with sketch percentiles in place of exact ones."""
+    metrics = persisted(customer_metrics(spark, tables_dir, as_of))
+    return score_customers(metrics, fit_edges_approx(metrics, accuracy=accuracy))
 
 
 # ---------------------------------------------------------------- analyses
