@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_RULES, SCORE_COLUMNS, SheetRules
 from segwise.functions.binning import bucketize
-from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, grouped_quantiles, sketch_quantiles
+from segwise.operators.quantiles import QUARTILES, ColumnQuantiles, exact_quantiles, grouped_quantiles, sketch_quantiles
 
 INF = float("inf")
 
