@@ -18,7 +18,7 @@ from segwise.config import DEFAULT_RULES, SheetRules
 from segwise.functions.cleaning import is_placeholder_name, order_key
 
 
-def latest_non_null(column: str, key: Column | None = None) -> Column:
+def latest_non_null(column: str, key: Column | None = None, where: Column | None = None) -> Column:
     """Value of ``column`` in the greatest-keyed row where it is not null.
 
     Rows whose value is null get a null ordering and are skipped by
@@ -27,7 +27,8 @@ def latest_non_null(column: str, key: Column | None = None) -> Column:
     """
     key = order_key() if key is None else key
     c = F.col(column)
-    return F.max_by(c, F.when(c.isNotNull(), F.struct(key.alias("k"), c.alias("v"))))
+    present = c.isNotNull() if where is None else c.isNotNull() & where
+    return F.max_by(c, F.when(present, F.struct(key.alias("k"), c.alias("v"))))
 
 
 def preferred_name_expr(rules: SheetRules = DEFAULT_RULES) -> Column:
@@ -83,6 +84,41 @@ def customer_metrics(orders: DataFrame, as_of: dt.date | str, extra_aggs: dict[s
     )
 
 
+def metrics_with_quality(orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customer measures over valid orders in one pass, with per-customer quality counts.
+
+    Orders whose amount did not parse take no part in the measures (as if
+    dropped before aggregating) but are counted in ``bad_amounts``;
+    ``undated_orders`` counts scored orders without a time. A customer whose
+    orders all lack an amount keeps a row with ``times`` 0, so run totals
+    include them; keep ``times > 0`` for scoring.
+    """
+    scored = F.col("amount").isNotNull()
+    grouped = orders.groupBy("email").agg(
+        F.count_if(scored).alias("times"),
+        F.size(F.collect_set(F.when(scored, F.col("source")))).alias("frequency"),
+        F.sum("amount").alias("monetary_exact"),
+        F.max(F.when(scored, F.col("order_time"))).alias("latest_order_time"),
+        latest_non_null("name", where=scored).alias("name"),
+        F.coalesce(latest_non_null("phone", where=scored), F.lit("")).alias("phone"),
+        F.count_if(~scored).alias("bad_amounts"),
+        F.count_if(scored & F.col("order_time").isNull()).alias("undated_orders"),
+    )
+    monetary = F.col("monetary_exact").cast("double")
+    return grouped.select(
+        "email",
+        "name",
+        "phone",
+        F.datediff(F.lit(as_of), F.to_date("latest_order_time")).cast("int").alias("recency"),
+        F.col("frequency").cast("bigint").alias("frequency"),
+        monetary.alias("monetary"),
+        F.col("times").cast("bigint").alias("times"),
+        (monetary / F.col("times")).alias("average"),
+        F.col("bad_amounts").cast("bigint").alias("bad_amounts"),
+        F.col("undated_orders").cast("bigint").alias("undated_orders"),
+    )
+
+
 def latest_profile(orders: DataFrame) -> DataFrame:
     """Latest known name, phone, payment method and source per customer.
 

@@ -69,16 +69,21 @@ QUALITY_COLUMNS = ("bad_amounts", "undated_orders", "r_missing", "customers", "w
 
 
 def quality_report(orders: DataFrame, scores: DataFrame) -> DataFrame:
-    """Bad amounts, undated scored orders, customers without R, customers, phone coverage.
+    """Bad amounts, undated scored orders, customers without R, customers, phone coverage."""
+    return quality_summary(orders.agg(
+        F.count_if(F.col("amount").isNull()).alias("bad_amounts"),
+        F.count_if(F.col("amount").isNotNull() & F.col("order_time").isNull()).alias("undated_orders"),
+    ), scores)
+
+
+def quality_summary(order_counts: DataFrame, scores: DataFrame) -> DataFrame:
+    """The quality row from a one-row (bad_amounts, undated_orders) table and the scores.
 
     The order-side and customer-side counts are two one-row aggregates,
     stacked and folded into one row.
     """
     null = F.lit(None).cast("bigint")
-    order_side = orders.agg(
-        F.count_if(F.col("amount").isNull()).alias("bad_amounts"),
-        F.count_if(F.col("amount").isNotNull() & F.col("order_time").isNull()).alias("undated_orders"),
-    ).select("*", *[null.alias(c) for c in QUALITY_COLUMNS[2:]])
+    order_side = order_counts.select("bad_amounts", "undated_orders", *[null.alias(c) for c in QUALITY_COLUMNS[2:]])
     score_side = scores.agg(
         F.count_if(F.col("r_score") == -1).alias("r_missing"),
         F.count(F.lit(1)).alias("customers"),

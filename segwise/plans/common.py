@@ -6,12 +6,13 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segwise.config import DEFAULT_AS_OF, DEFAULT_RULES, SCORE_COLUMNS, SheetRules
-from segwise.operators.metrics import customer_metrics
+from segwise.operators.metrics import customer_metrics, metrics_with_quality
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.operators.scoring import FittedEdges, fit_edges, score_customers
-from segwise.operators.reports import quality_report
+from segwise.operators.reports import quality_summary
 from segwise.session import run_folder, write_table
 from segwise.sources.tables import raw_sheet_rows
 
@@ -66,10 +67,16 @@ def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS
     metrics are released once both are written.
     """
     folder = run_folder(orders.sparkSession, job)
-    scores, _, metrics = segmentation_run(scored_orders(orders), as_of, rules)
+    # One pass over the orders gives both the measures and the run's order counts.
+    counted = persisted(metrics_with_quality(orders, as_of))
+    metrics = counted.where(F.col("times") > 0).drop("bad_amounts", "undated_orders")
+    scores = score_customers(metrics, fit_edges(metrics, rules))
     stored = write_table(scores.select(*SCORE_COLUMNS), f"{folder}/scores")
-    write_table(quality_report(orders, stored), f"{folder}/report")
-    metrics.unpersist()
+    order_counts = counted.agg(
+        F.sum("bad_amounts").alias("bad_amounts"), F.sum("undated_orders").alias("undated_orders")
+    )
+    write_table(quality_summary(order_counts, stored), f"{folder}/report")
+    counted.unpersist()
     return stored
 
 

@@ -46,3 +46,11 @@ def test_scores_do_not_depend_on_partitioning(spark, scores):
     a = {tuple(r) for r in scores.collect()}
     b = {tuple(r) for r in again.collect()}
     assert a == b
+
+
+def test_stored_run_report_matches_quality_report(spark):
+    d = f"{data_root()}/sf0.001"
+    scores = jobs.segment_customers(spark, d)
+    scores_dir = scores.inputFiles()[0].rsplit("/", 1)[0]
+    report = spark.read.parquet(scores_dir.rsplit("/", 1)[0] + "/report").collect()
+    assert [tuple(r) for r in report] == [tuple(r) for r in jobs.quality_report(spark, d).collect()]
