@@ -5,13 +5,19 @@ A batch replayed after a failure (same input, same rows) writes another
 attempt instead of deleting the first; readers keep one attempt per batch,
 so every batch counts once. Readers then take, per key, the row of the
 latest batch.
+
+``compact`` folds everything stored so far into a snapshot (the latest row
+per key, tagged with the last batch it covers) written beside the log;
+readers take the newest snapshot plus the batches after it, so reading
+stays proportional to the keys, not to the number of batches. Nothing is
+deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,3 +49,54 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH]
     picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}_compacted"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """The newest complete snapshot of a log: (last batch covered, rows), or None."""
+    try:
+        snaps = spark.read.parquet(_snapshot_root(path))
+    except AnalysisException:
+        return None
+    top = snaps.agg(F.max("through").alias("t")).collect()[0].t
+    if top is None:
+        return None
+    chosen = snaps.where(F.col("through") == top)
+    last_attempt = chosen.agg(F.max(F.col(ATTEMPT).cast("string")).alias("a")).collect()[0].a
+    rows = chosen.where(F.col(ATTEMPT).cast("string") == last_attempt).drop("through", ATTEMPT)
+    return int(top), rows
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest snapshot's rows (tagged with the batch it covers) and the batches after it."""
+    snap = latest_snapshot(spark, path)
+    log = read_log(spark, path)
+    if snap is not None:
+        through, rows = snap
+        rows = rows.withColumn(BATCH, F.lit(through).cast("bigint"))
+        log = rows if log is None else rows.unionByName(log.where(F.col(BATCH) > through))
+    return log
+
+
+def current_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """Latest row per key over the newest snapshot and the batches stored after it."""
+    rows = stored_rows(spark, path)
+    return None if rows is None else latest_per_key(rows, keys)
+
+
+def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write ``reduce`` of everything stored (snapshot plus later batches) as a new snapshot.
+
+    ``reduce`` keeps what a reader needs, such as the latest row per key.
+    Returns the last batch the snapshot covers.
+    """
+    rows = stored_rows(spark, path)
+    if rows is None:
+        return None
+    through = rows.agg(F.max(BATCH).alias("b")).collect()[0].b
+    attempt = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + uuid.uuid4().hex[:8]
+    reduce(rows).write.mode("errorifexists").parquet(f"{_snapshot_root(path)}/through={through}/{ATTEMPT}={attempt}")
+    return int(through)

@@ -16,7 +16,7 @@ from segwise.operators import edits as edit_ops
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.sources.sinks import path_exists
 from segwise.sources.tables import LOAD_COLUMNS, ONLINE_COLUMNS
-from segwise.streaming.batch_log import BATCH, latest_per_key, read_log, write_batch
+from segwise.streaming.batch_log import BATCH, compact, current_per_key, latest_per_key, stored_rows, write_batch
 
 DEFAULT_FILES_PER_BATCH = 2
 
@@ -82,10 +82,9 @@ def stream_customer_measures(spark: SparkSession, landing_dir: str, store_dir: s
 
 def customer_measures_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored per-customer measures."""
-    log = read_log(spark, f"{store_dir}/per_source")
-    if log is None:
+    current = current_per_key(spark, f"{store_dir}/per_source", ["email", "source"])
+    if current is None:
         return spark.createDataFrame([], MEASURES_SCHEMA)
-    current = latest_per_key(log, ["email", "source"])
     return current.groupBy("email").agg(
         F.sum("times").cast("bigint").alias("times"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
@@ -120,10 +119,9 @@ def stream_daily_source_revenue(spark: SparkSession, landing_dir: str, store_dir
 
 
 def daily_revenue_table(spark: SparkSession, store_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
-    log = read_log(spark, f"{store_dir}/daily")
-    if log is None:
+    current = current_per_key(spark, f"{store_dir}/daily", ["source", "order_date"])
+    if current is None:
         return spark.createDataFrame([], DAILY_SCHEMA)
-    current = latest_per_key(log, ["source", "order_date"])
     return current.select(
         "source", "order_date",
         F.col("orders").cast("bigint"),
@@ -162,10 +160,10 @@ def stream_first_orders(spark: SparkSession, landing_dir: str, store_dir: str, c
 
 
 def first_orders_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    log = read_log(spark, f"{store_dir}/first_orders")
-    if log is None:
+    current = current_per_key(spark, f"{store_dir}/first_orders", ["email"])
+    if current is None:
         return spark.createDataFrame([], FIRST_SCHEMA)
-    return log.select("email", "source", "source_row", "order_time", "synced_at")
+    return current.select("email", "source", "source_row", "order_time", "synced_at")
 
 
 def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, store_dir: str, checkpoint_dir: str,
@@ -194,7 +192,35 @@ def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, s
 def current_rows_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """Newest image of each online sheet row in the store."""
     base = spark.read.parquet(f"{store_dir}/base")
-    log = read_log(spark, f"{store_dir}/images")
-    if log is None:
+    images = stored_rows(spark, f"{store_dir}/images")
+    if images is None:
         return base
-    return edit_ops.newest_images(base.unionByName(log.drop(BATCH)))
+    # Images reduce by sync time, not by batch: a later batch may carry an older image.
+    return edit_ops.newest_images(base.unionByName(images.select(*base.columns)))
+
+
+def _latest_by_batch(keys):
+    return lambda rows: latest_per_key(rows, keys)
+
+
+# How each log of a streaming store is folded into a snapshot.
+STORE_LOGS = {
+    "per_source": _latest_by_batch(["email", "source"]),
+    "daily": _latest_by_batch(["source", "order_date"]),
+    "first_orders": _latest_by_batch(["email"]),
+    "images": lambda rows: edit_ops.newest_images(rows.drop(BATCH)),
+}
+
+
+def compact_store(spark: SparkSession, store_dir: str) -> dict[str, int]:
+    """Snapshot every log in a streaming store; returns the last batch each snapshot covers.
+
+    Run between streaming runs (for example daily); reads afterwards start
+    from the snapshots.
+    """
+    done = {}
+    for name, reduce in STORE_LOGS.items():
+        through = compact(spark, f"{store_dir}/{name}", reduce)
+        if through is not None:
+            done[name] = through
+    return done

@@ -165,3 +165,33 @@ def test_later_publish_replaces_what_target_shows(spark):
     publish_overwrite(spark.createDataFrame([("c@x", 3)], "email string, n int"), f"{base}/target")
     assert len(published_versions(spark, f"{base}/target")) == 2
     assert [r.email for r in read_published(spark, f"{base}/target").collect()] == ["c@x"]
+
+
+def test_compaction_keeps_results(spark):
+    run = tempfile.mkdtemp(prefix="segwise-stream-")
+    rows = raw_rows()
+    land(spark, rows[:30], f"{run}/landing", 3)
+    stream_jobs.stream_customer_measures(spark, f"{run}/landing", f"{run}/store", f"{run}/ckpt")
+    assert stream_jobs.compact_store(spark, f"{run}/store")["per_source"] >= 0
+    compacted = stream_jobs.customer_measures_table(spark, f"{run}/store")
+    assert stream_measures(compacted) == batch_measures(spark, rows[:30])
+    land(spark, rows[30:], f"{run}/landing", 2)
+    final = stream_jobs.stream_customer_measures(spark, f"{run}/landing", f"{run}/store", f"{run}/ckpt")
+    assert stream_measures(final) == batch_measures(spark, rows)
+
+
+def test_edit_images_reduce_by_sync_time_after_compaction(spark):
+    run = tempfile.mkdtemp(prefix="segwise-stream-")
+    schema = ("sheet string, row_num bigint, email string, name string, phone string, order_time string, amount string, "
+              "pay_status string, pay_method string, ticket string, note string, synced_at timestamp_ntz")
+    def img(status, day):
+        return ("w1", 2, "a@x", "A", "", "2024-01-01 10:00:00", "100", status, CARD, "t", "", dt.datetime(2024, 1, day))
+    base = spark.createDataFrame([img(PAID, 1)], schema)
+    # The newer image lands first; an older one arrives in a later batch.
+    for row in (img("已退款", 20), img("已取消", 10)):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{run}/landing")
+        time.sleep(0.02)
+    stream_jobs.stream_apply_edits(spark, base, f"{run}/landing", f"{run}/store", f"{run}/ckpt", files_per_batch=1)
+    stream_jobs.compact_store(spark, f"{run}/store")
+    out = stream_jobs.current_rows_table(spark, f"{run}/store").collect()
+    assert [(r.pay_status, r.synced_at) for r in out] == [("已退款", dt.datetime(2024, 1, 20))]
