@@ -27,36 +27,42 @@ def has_customer_key(email: str = "email") -> Column:
 
 
 def is_paid(rules: SheetRules = DEFAULT_RULES) -> Column:
-    return F.coalesce(F.col("pay_status") == rules.paid_status, F.lit(False))
+    """Status is exactly "paid"."""
+    return F.col("pay_status") == rules.paid_status
 
 
+def is_paid_positive(amount: Column, rules: SheetRules = DEFAULT_RULES) -> Column:
+    """Paid, and the amount parses to more than zero."""
+    return is_paid(rules) & (amount > 0)
+
 
 def is_paid_onsite(rules: SheetRules = DEFAULT_RULES) -> Column:
-    """Paid on site, whatever the amount."""
-    return is_paid(rules) & F.coalesce(F.col("pay_method") == rules.onsite_method, F.lit(False))
+    """Paid on site, whatever the amount (even an unparsed one)."""
+    return is_paid(rules) & (F.col("pay_method") == rules.onsite_method)
 
 
 def valid_order(rules: SheetRules = DEFAULT_RULES) -> Column:
     """The loading rule over raw text columns, as a predicate.
 
-    Null comparisons count as false in a filter or ``count_if``, so the
-    status test stays a plain equality that Parquet scans can push down.
+    Predicates here are plain comparisons: a null counts as false in a
+    filter or ``count_if``, and the shared status equality is factored out
+    by the optimizer and pushed down to Parquet scans.
     """
     amount = parse_amount("amount", rules.amount_type)
-    return (
-        has_customer_key()
-        & (F.col("pay_status") == rules.paid_status)
-        & ((amount > 0) | (F.col("pay_method") == rules.onsite_method))
-    )
+    return has_customer_key() & (is_paid_positive(amount, rules) | is_paid_onsite(rules))
 
 
 def rejection_reason(rules: SheetRules = DEFAULT_RULES) -> Column:
     """First loading rule a raw row fails, or null when it is kept."""
     amount = parse_amount("amount", rules.amount_type)
+
+    def holds(c: Column) -> Column:
+        return F.coalesce(c, F.lit(False))
+
     return (
         F.when(~has_customer_key(), F.lit("no_email"))
-        .when(~is_paid(rules), F.lit("not_paid"))
-        .when(~(F.coalesce(amount > 0, F.lit(False)) | is_paid_onsite(rules)), F.lit("bad_amount"))
+        .when(~holds(is_paid(rules)), F.lit("not_paid"))
+        .when(~(holds(amount > 0) | holds(is_paid_onsite(rules))), F.lit("bad_amount"))
     )
 
 
