@@ -464,14 +464,24 @@ def segment_changes_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.
 
 
 def segment_transitions(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, before_as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
-    """Codes a year ago against codes now, counted per pair."""
+    """Codes a year ago against codes now, counted per pair.
+
+    Both scorings come from one pass: every scored order belongs to the
+    current view, and dated orders before ``before_as_of`` also to the
+    earlier one; customers are aggregated per (view, email) and each view
+    gets its own edges.
+    """
     scored = orders_for_scoring(spark, tables_dir)
-    after, _ = fitted_segmentation(scored, as_of)
-    earlier = scored.where(F.col("order_time").isNotNull() & (F.col("order_time") < F.lit(before_as_of)))
-    before, _ = fitted_segmentation(earlier, before_as_of)
-    joined = after.select("email", F.col("segment_code").alias("code_after")).join(
-        before.select("email", F.col("segment_code").alias("code_before")), "email", "left"
+    earlier = F.col("order_time").isNotNull() & (F.col("order_time") < F.lit(before_as_of))
+    views = F.when(earlier, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
+    tagged = scored.withColumn("snapshot", F.explode(views)).withColumn(
+        "_as_of", F.when(F.col("snapshot") == 0, F.lit(before_as_of)).otherwise(F.lit(as_of))
     )
+    metrics = persisted(metrics_ops.customer_metrics(tagged, "_as_of", by=("snapshot",)))
+    scores = score_customers_by(metrics, fit_edges_by(metrics, "snapshot"), "snapshot")
+    after = scores.where(F.col("snapshot") == 1).select("email", F.col("segment_code").alias("code_after"))
+    before = scores.where(F.col("snapshot") == 0).select("email", F.col("segment_code").alias("code_before"))
+    joined = after.join(before, "email", "left")
     return joined.groupBy("code_before", "code_after").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
 
 
