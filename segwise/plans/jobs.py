@@ -452,12 +452,20 @@ def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_changes_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Customers whose segment code changes once edits are applied."""
-    before, _ = segmentation(spark, tables_dir, as_of)
-    orders = order_ops.scored_orders(order_ops.prepare_orders(raw_after_edits(spark, tables_dir)))
-    after, _ = fitted_segmentation(orders, as_of)
-    b = before.select("email", F.col("segment_code").alias("code_before"))
-    a = after.select("email", F.col("segment_code").alias("code_after"))
+    """Customers whose segment code changes once edits are applied.
+
+    The orders before edits (view 0) and after them (view 1) are scored
+    together: one aggregation per (view, email), edges fitted per view.
+    """
+    before = orders_for_scoring(spark, tables_dir).withColumn("snapshot", F.lit(0))
+    after = order_ops.scored_orders(order_ops.prepare_orders(raw_after_edits(spark, tables_dir))).withColumn(
+        "snapshot", F.lit(1)
+    )
+    tagged = before.unionByName(after)
+    metrics = persisted(metrics_ops.customer_metrics(tagged, as_of, by=("snapshot",)))
+    scores = score_customers_by(metrics, fit_edges_by(metrics, "snapshot"), "snapshot")
+    b = scores.where(F.col("snapshot") == 0).select("email", F.col("segment_code").alias("code_before"))
+    a = scores.where(F.col("snapshot") == 1).select("email", F.col("segment_code").alias("code_after"))
     return b.join(a, "email", "full_outer").where(
         ~F.col("code_before").eqNullSafe(F.col("code_after"))
     ).select("email", "code_before", "code_after")
