@@ -83,3 +83,17 @@ def test_conform_columns(spark):
     out = conform_columns(df, {"y": "why", "z": "zed", "x": "ex"})
     assert out.columns == ["why", "zed", "ex"]
     assert out.collect()[0] == ("b", "", "a")
+
+
+def test_row_numbers_continue_across_files(spark):
+    # A made-up sheet exported in two parts; numbering follows file order.
+    d = tempfile.mkdtemp(prefix="segwise-parts-")
+    header = "Email,姓名,訂單時間,實際付款金額,付款狀態,付款方式\n"
+    with open(os.path.join(d, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "".join(f"a{i}@x.test,A{i},2024-01-01 10:00:00,{i},已付款,信用卡\n" for i in range(3)))
+    with open(os.path.join(d, "part-2.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "".join(f"b{i}@x.test,B{i},2024-01-02 10:00:00,{i},已付款,信用卡\n" for i in range(2)))
+    rows = scan_sources(spark, {"w": d})["w"].select("email", "source_row").collect()
+    assert sorted((r.source_row, r.email) for r in rows) == [
+        (2, "a0@x.test"), (3, "a1@x.test"), (4, "a2@x.test"), (5, "b0@x.test"), (6, "b1@x.test"),
+    ]
