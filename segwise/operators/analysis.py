@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.functions.cleaning import normalize_phone
+from segwise.operators.components import connected_components
 from segwise.session import checkpointed
 
 
@@ -133,41 +134,25 @@ def order_gaps(dated: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def shared_phone_groups(orders: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shared_phone_groups(orders: DataFrame) -> DataFrame:
     """Customer keys linked through shared phone numbers (transitively).
 
-    Connected components over the email-phone graph by min-label
-    propagation: each round, every phone takes the least label of its
-    emails, then every email the least label of its phones. Labels are
-    checkpointed each round, so lineage stays short. Rounds grow with the
-    graph's diameter, not with its size.
+    Every email is linked to the least email of each of its phones, which
+    keeps one link per (email, phone); the connected components of these
+    links are the groups. A group's id is its least email.
     """
     pairs = (
         orders.select("email", normalize_phone("phone").alias("phone"))
         .where(F.col("phone").isNotNull())
         .distinct()
     )
-    pairs = checkpointed(pairs)
-    labels = checkpointed(pairs.select("email").distinct().withColumn("label", F.col("email")))
-    for _ in range(max_rounds):
-        phone_label = pairs.join(labels, "email").groupBy("phone").agg(F.min("label").alias("label"))
-        new = (
-            pairs.join(phone_label, "phone")
-            .groupBy("email")
-            .agg(F.min("label").alias("label"))
-        )
-        new = checkpointed(new)
-        changed = new.alias("n").join(labels.alias("o"), "email").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("phone groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") > 1)
-        .select("email", F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
+    least = pairs.groupBy("phone").agg(F.min("email").alias("least_email"))
+    groups = connected_components(pairs.join(least, "phone"), "email", "least_email")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("email"),
+        F.col("component").alias("group_id"),
+        F.col("group_size").cast("bigint"),
     )
 
 

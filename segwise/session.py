@@ -27,10 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="segwise-ckpt-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="segwise-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
