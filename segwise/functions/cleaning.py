@@ -18,13 +18,13 @@ WHITE_SPACE = (
 )
 
 # Amount text: optional minus, digits, optional point with one or two digits.
-AMOUNT_PATTERN = "^-?[0-9]+([.][0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+([.][0-9]{1,2})?\z"
 
 # Accepted order-time layouts; anything else parses to null.
 #   yyyy-MM-dd HH:mm:ss          (two-digit fields)
 #   yyyy/M/d H:mm:ss             (one- or two-digit month, day and hour)
-ISO_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SLASH_TIME_PATTERN = "^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SLASH_TIME_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

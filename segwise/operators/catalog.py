@@ -11,18 +11,6 @@ from pyspark.sql import functions as F
 
 from segwise.config import REQUIRED_HEADERS, SCORE_COLUMNS
 from segwise.functions.cleaning import clean_source_label
-from segwise.session import bounded_broadcast
-
-# Catalogs larger than this are not broadcast into order joins.
-BROADCAST_CATALOG_ROWS = 100_000
-
-
-def catalog_side(works: DataFrame, max_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
-    """The catalog as a join side: broadcast while its size is within bounds.
-
-    The size check is one count over the catalog, which has one row per sheet.
-    """
-    return bounded_broadcast(works, max_rows)
 
 
 def clean_source_labels(works: DataFrame) -> DataFrame:
@@ -104,7 +92,7 @@ def sheet_sync_status(works: DataFrame, row_stats: DataFrame, edit_stats: DataFr
 def work_kind_summary(works: DataFrame, scored: DataFrame, total_type: str = "decimal(28,2)") -> DataFrame:
     """Per kind of work: catalog rows, works with orders, customers, orders, exact revenue."""
     catalog = works_by_source(works)
-    tagged = scored.join(catalog_side(catalog.select("source", "kind", "work_id")), "source")
+    tagged = scored.join(catalog.select("source", "kind", "work_id"), "source")
     per_kind = tagged.groupBy("kind").agg(
         F.count_distinct("work_id").alias("works_with_orders"),
         F.count_distinct("email").alias("customers"),
@@ -130,7 +118,7 @@ def onsite_to_online_conversion(works: DataFrame, dated: DataFrame) -> DataFrame
     row) with its layout, and the latest online order time.
     """
     catalog = works_by_source(works).select("source", "layout")
-    tagged = dated.join(catalog_side(catalog), "source")
+    tagged = dated.join(catalog, "source")
     first = F.min(F.struct("order_time", "source", "source_row", "layout"))
     per_customer = tagged.groupBy("email").agg(
         first.alias("first"),

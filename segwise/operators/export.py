@@ -90,18 +90,8 @@ class LabelCollisionError(ValueError):
     """Source labels that cannot become distinct export columns."""
 
 
-# Most per-source columns the wide export carries; beyond it use the long form.
-MAX_EXPORT_SOURCES = 1_000
-
-
-class TooManySourcesError(ValueError):
-    """More sources than the wide export carries; use per-customer, per-source counts instead."""
-
-
 def check_source_columns(sources: list[str], edges_columns: list[str] = ()) -> None:
     """Reject labels that are empty, repeat ignoring case, or equal a fixed column."""
-    if len(sources) > MAX_EXPORT_SOURCES:
-        raise TooManySourcesError(f"{len(sources)} sources exceed {MAX_EXPORT_SOURCES} export columns")
     fixed = {c.lower() for c in (*SCORE_COLUMNS, *edges_columns)}
     seen: dict[str, str] = {}
     for s in sources:

@@ -16,11 +16,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segwise.session import bounded_broadcast
-
-# Pairs of works broadcast into the candidate join (the catalog squared, bounded).
-MAX_LIFT_ROWS = 1_000_000
-
 FEATURES = ("f_recency", "f_tenure", "f_times", "f_frequency", "f_monetary", "f_recent", "f_recent_sources")
 
 
@@ -121,8 +116,7 @@ def next_source_recommendation(pairs: DataFrame, overlap: DataFrame, catalog: Da
 
     A candidate's score sums, over the customer's works, the share of that
     work's customers who also joined the candidate. The co-participation
-    table is per pair of works, so it is bounded by the catalog squared and
-    is broadcast.
+    table is per pair of works, so it is bounded by the catalog squared.
     """
     sizes = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("customers"))
     both = overlap.select(F.col("source_a").alias("a"), F.col("source_b").alias("b"), "shared_customers").unionByName(
@@ -131,12 +125,12 @@ def next_source_recommendation(pairs: DataFrame, overlap: DataFrame, catalog: Da
     lift = both.join(sizes.withColumnRenamed("source", "a"), "a").select(
         "a", "b", (F.col("shared_customers") / F.col("customers")).alias("p")
     )
-    cand = pairs.select("email", F.col("source").alias("a")).join(bounded_broadcast(lift, MAX_LIFT_ROWS), "a")
+    cand = pairs.select("email", F.col("source").alias("a")).join(lift, "a")
     scored = cand.groupBy("email", "b").agg(F.sum("p").alias("score"))
     fresh = scored.join(pairs.select("email", F.col("source").alias("b")), ["email", "b"], "left_anti")
     w = Window.partitionBy("email").orderBy(F.col("score").desc(), F.col("b").asc())
     top = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    titles = bounded_broadcast(catalog.select(F.col("source").alias("b"), "work_id", "title"), MAX_LIFT_ROWS)
+    titles = catalog.select(F.col("source").alias("b"), "work_id", "title")
     return top.join(titles, "b", "left").select(
         "email", "rank", F.col("b").alias("source"), "work_id", "title", "score"
     )

@@ -224,10 +224,10 @@ def email_case_variants(valid_raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_source(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per source (relative error ``rsd``)."""
+def approx_distinct_customers_by_source(orders: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per source; sketches of 2**14 registers are near exact for small ones."""
     return orders.groupBy("source").agg(
-        F.approx_count_distinct("email", rsd).cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("email", sketch_bits)).cast("double").alias("customers_estimate")
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +34,12 @@ def segmentation_run(
 ) -> tuple[DataFrame, FittedEdges, DataFrame]:
     """Score the customers of ``orders`` (scored orders) as of a date.
 
-    The per-customer metrics are persisted: edge fitting reads them twice
-    and scoring once more, and each read starts from one row per customer
-    instead of the orders. A lost executor's blocks are recomputed from
-    the short lineage (scan, filter, one aggregation).
+    The per-customer metrics are stored in a new run folder: edge fitting
+    reads them twice and scoring once more, and each read starts from one row
+    per customer instead of the orders. Nothing stays cached, so the next run
+    sees the tables as they are then.
     """
-    metrics = persisted(customer_metrics(orders, as_of, extra_aggs))
+    metrics = stored(customer_metrics(orders, as_of, extra_aggs), "customer_metrics")
     edges = fit_edges(metrics, rules)
     keep = tuple((extra_aggs or {}).keys())
     return score_customers(metrics, edges, keep), edges, metrics
@@ -52,7 +51,7 @@ def fitted_segmentation(
     rules: SheetRules = DEFAULT_RULES,
     extra_aggs: dict | None = None,
 ) -> tuple[DataFrame, FittedEdges]:
-    """Scores and edges; the persisted metrics stay cached for the returned plan."""
+    """Scores and edges."""
     scores, edges, _ = segmentation_run(orders, as_of, rules, extra_aggs)
     return scores, edges
 
@@ -63,12 +62,11 @@ def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS
 
     The score table and a one-row report (bad amounts, undated orders,
     customers without R, customers, customers with a phone) are written to a
-    new run folder; the scores are returned read back. The persisted
-    metrics are released once both are written.
+    new run folder; the scores are returned read back.
     """
     folder = run_folder(orders.sparkSession, job)
     # One pass over the orders gives both the measures and the run's order counts.
-    counted = persisted(metrics_with_quality(orders, as_of))
+    counted = stored(metrics_with_quality(orders, as_of), "customer_metrics")
     metrics = counted.where(F.col("times") > 0).drop("bad_amounts", "undated_orders")
     scores = score_customers(metrics, fit_edges(metrics, rules))
     stored = write_table(scores.select(*SCORE_COLUMNS), f"{folder}/scores")
@@ -76,9 +74,9 @@ def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS
         F.sum("bad_amounts").alias("bad_amounts"), F.sum("undated_orders").alias("undated_orders")
     )
     write_table(quality_summary(order_counts, stored), f"{folder}/report")
-    counted.unpersist()
     return stored
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new run folder and read back."""
+    return write_table(df, run_folder(df.sparkSession, job))

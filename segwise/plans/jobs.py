@@ -36,7 +36,7 @@ from segwise.operators.scoring import (
 from segwise.plans.common import (
     fitted_segmentation,
     orders_for_scoring,
-    persisted,
+    stored,
     stored_segmentation,
     valid_orders,
 )
@@ -119,10 +119,9 @@ def fitted_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
 
 def quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Exact quartiles of each customer measure, before de-duplication or fallbacks."""
-    metrics = persisted(customer_metrics(spark, tables_dir, as_of))
+    metrics = stored(customer_metrics(spark, tables_dir, as_of), "customer_metrics")
     cols = ["recency", "monetary", "times", "average"]
     qs = exact_quantiles(metrics, cols, QUARTILES)
-    metrics.unpersist()
     rows = [(c, p, qs[c].values[i]) for c in cols for i, p in enumerate(QUARTILES)]
     return spark.createDataFrame(rows, "measure string, p double, value double")
 
@@ -223,12 +222,8 @@ def participation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_labels(scored: DataFrame) -> list[str]:
-    """Sources with scored orders, code-point order; bounded by the catalog.
-
-    At most one more label than the export carries is fetched, so an
-    unexpectedly large list fails the width check instead of flooding the driver.
-    """
-    rows = scored.select("source").distinct().orderBy("source").limit(export_ops.MAX_EXPORT_SOURCES + 1).collect()
+    """Sources with scored orders, code-point order; bounded by the catalog."""
+    rows = scored.select("source").distinct().orderBy("source").collect()
     return [r.source for r in rows]
 
 
@@ -357,7 +352,7 @@ def approx_quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 def approx_segment_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000) -> DataFrame:
     """Segmentation with sketch percentiles in place of exact ones."""
-    metrics = persisted(customer_metrics(spark, tables_dir, as_of))
+    metrics = stored(customer_metrics(spark, tables_dir, as_of), "customer_metrics")
     return score_customers(metrics, fit_edges_approx(metrics, accuracy=accuracy))
 
 
@@ -462,7 +457,7 @@ def segment_changes_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.
         "snapshot", F.lit(1)
     )
     tagged = before.unionByName(after)
-    metrics = persisted(metrics_ops.customer_metrics(tagged, as_of, by=("snapshot",)))
+    metrics = stored(metrics_ops.customer_metrics(tagged, as_of, by=("snapshot",)), "customer_metrics")
     scores = score_customers_by(metrics, fit_edges_by(metrics, "snapshot"), "snapshot")
     b = scores.where(F.col("snapshot") == 0).select("email", F.col("segment_code").alias("code_before"))
     a = scores.where(F.col("snapshot") == 1).select("email", F.col("segment_code").alias("code_after"))
@@ -485,7 +480,7 @@ def segment_transitions(spark: SparkSession, tables_dir: str, as_of: dt.date = D
     tagged = scored.withColumn("snapshot", F.explode(views)).withColumn(
         "_as_of", F.when(F.col("snapshot") == 0, F.lit(before_as_of)).otherwise(F.lit(as_of))
     )
-    metrics = persisted(metrics_ops.customer_metrics(tagged, "_as_of", by=("snapshot",)))
+    metrics = stored(metrics_ops.customer_metrics(tagged, "_as_of", by=("snapshot",)), "customer_metrics")
     scores = score_customers_by(metrics, fit_edges_by(metrics, "snapshot"), "snapshot")
     after = scores.where(F.col("snapshot") == 1).select("email", F.col("segment_code").alias("code_after"))
     before = scores.where(F.col("snapshot") == 0).select("email", F.col("segment_code").alias("code_before"))
@@ -534,12 +529,11 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     )
     orders = order_ops.scored_orders(order_ops.prepare_orders(raw, keep=("snapshot",)))
     dated = orders.withColumn("snapshot", F.col("snapshot").cast("int")).withColumn("_as_of", as_of_of)
-    metrics = persisted(metrics_ops.customer_metrics(dated, "_as_of", by=("snapshot",)))
+    metrics = stored(metrics_ops.customer_metrics(dated, "_as_of", by=("snapshot",)), "customer_metrics")
     edges_by = fit_edges_by(metrics, "snapshot")
     scores = checkpointed(score_customers_by(metrics, edges_by, "snapshot").select(
         "email", "segment_code", as_of_of.alias("refreshed_on")
     ))
-    metrics.unpersist()
     return segment_intervals(scores, dates)
 
 

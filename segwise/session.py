@@ -69,14 +69,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a count shows it within ``max_rows``.
-
-    Used only for catalog-sized sides (works, pairs of works); past the
-    bound the join falls back to a shuffle join chosen by the planner.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
