@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from segwise.functions.cleaning import (
     clean_source_label,
-    coerce_amount,
-    coerce_order_time,
     normalize_email,
     normalize_phone,
     parse_amount,
@@ -66,6 +64,6 @@ def test_amount_rule_matches_plain_python(spark, values):
 
 def test_a_trailing_line_break_is_not_a_number_or_time(spark):
     row = spark.range(1).select(
-        coerce_amount(F.lit("1000\n")), coerce_order_time(F.lit("2024-01-05 10:00:00\r\n")), coerce_order_time(F.lit("2024/1/5 1:00:00\n"))
+        parse_amount(F.lit("1000\n")), parse_order_time(F.lit("2024-01-05 10:00:00\r\n")), parse_order_time(F.lit("2024/1/5 1:00:00\n"))
     )
     assert list(row.first()) == [None, None, None]
