@@ -123,9 +123,13 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     folder = run_folder(docs.sparkSession, "fingerprints")
     texts = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
     texts = texts.agg(F.min(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-    chain = write_table(following(docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct()), f"{folder}/chain")
+    # A text takes at most half its own length from the next, so no more of that is moved.
+    sizes = docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+    sizes = sizes.agg(F.floor(F.coalesce(F.max(F.char_length(text_col)), F.lit(0)) / 2).cast("int").alias("most"))
+    chain = write_table(following(sizes).join(sizes, "id"), f"{folder}/chain")
 
-    after = texts.withColumnsRenamed({"id": "next_id", "text": "next_text"}).join(chain, "next_id").select("id", "next_text")
+    after = texts.withColumnsRenamed({"id": "next_id", "text": "next_text"}).join(chain, "next_id")
+    after = after.select("id", F.substring("next_text", F.lit(1), F.col("most")).alias("next_text"))
     half = F.floor(F.char_length("text") / 2).cast("int")
     kept = F.substring("text", F.lit(1), F.char_length("text") - half)
     both = texts.join(after, "id").select("id", "text", kept.alias("kept"), F.substring("next_text", F.lit(1), half).alias("new"))
@@ -142,7 +146,7 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     parts = both.select("id", F.posexplode(pieces).alias("part", "text"))
     prints = fingerprints(parts, {"own": (0, 1), "edited": (0, 2)})
-    told = write_table(facts.join(prints, "id", "left").join(chain, "id"), f"{folder}/prints")
+    told = write_table(facts.join(prints, "id", "left").join(chain.drop("most"), "id"), f"{folder}/prints")
     other = told.select(F.col("id").alias("next_id"), F.col("own").alias("other"))
     joined = told.join(other, "next_id")
     return joined.select(
