@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from segwise.llm.huffman import Codec, code_lengths
 from segwise.llm.text import bounded
-from segwise.llm.tokens import IDS, FragmentEncoder
+from segwise.llm.tokens import IDS, FragmentEncoder, WordEncoder
 from segwise.session import run_folder, write_table
 
 #: Tokens after which a block is closed; a document isn't split, so a longer one makes a longer block.
@@ -30,19 +30,16 @@ def encode_words(
 ) -> DataFrame:
     """(id, ids): token ids of every text and ``end_id``, two or four bytes each.
 
-    For tokenizers that drop white space: the words between spaces and line
-    breaks are encoded on their own, repeated ones once. A null text counts
-    as empty and has the end id only.
+    For tokenizers that drop white space and encode words on their own. A
+    null text counts as empty and has the end id only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(shared.value)
-        width = id_type(encoder.tokenizer.get_vocab_size())
+        encoder = WordEncoder(shared.value)
+        width = id_type(encoder.whole.get_vocab_size())
         for batch in bounded(batches):
-            words = [(x or "").replace("\n", " ").split(" ") for x in batch.column(1).to_pylist()]
-            encoder.learn({w for x in words for w in x})
-            ids = [np.frombuffer(encoder.encode(x), IDS) for x in words]
+            ids = [np.frombuffer(x, IDS) for x in encoder.encode(batch.column(1))]
             packed = [np.append(x, np.uint32(end_id)).astype(width).tobytes() for x in ids]
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], ["id", "ids"])
 
