@@ -29,22 +29,27 @@ def _order(columns: Sequence[str]) -> Column:
     return F.struct(F.col("synced_at").alias("t"), _image(columns).alias("img"))
 
 
-def newest_images(images: DataFrame) -> DataFrame:
+def newest_images(images: DataFrame, first: Sequence[Column] = ()) -> DataFrame:
     """One row per (sheet, row_num): the image with the greatest synced_at.
 
     The ``row_number() == 1`` filter is planned with a map-side group limit:
     every task keeps only its newest image per key before the shuffle, so
     a row with many identical copies never gathers them in one place.
-    Identical repeats collapse because either copy may be taken.
+    Identical repeats collapse because either copy may be taken. Of images
+    with equal sync times the one that ``first`` orders first is taken.
     """
     tie = [F.col(c).desc_nulls_last() for c in ("pay_status", "amount", "email", "name") if c in images.columns]
-    w = Window.partitionBy(*ROW_KEY).orderBy(F.col("synced_at").desc_nulls_last(), *tie)
+    w = Window.partitionBy(*ROW_KEY).orderBy(F.col("synced_at").desc_nulls_last(), *first, *tie)
     return images.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_sheet_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
-    """Upsert later images into the current rows; rows only in ``edits`` are added."""
-    return newest_images(current.unionByName(edits.select(*current.columns)))
+    """Upsert later images into the current rows; rows only in ``edits`` are added.
+
+    An edit whose sync time equals that of the current row leaves it unchanged.
+    """
+    images = current.withColumn("_edit", F.lit(0)).unionByName(edits.select(*current.columns, F.lit(1).alias("_edit")))
+    return newest_images(images, first=[F.col("_edit")]).drop("_edit")
 
 
 def first_and_current(images: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -588,7 +588,7 @@ def render_export_text(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
 
 
 def publish_dashboard(spark: SparkSession, tables_dir: str, target: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Load, score, build the export and overwrite the existing ``target`` with it."""
+    """Load, score, build the export and make it the content of the existing view ``target``."""
     return sinks.publish_overwrite(export_frame(spark, tables_dir, as_of), target)
 
 

@@ -1,84 +1,49 @@
 """Writing the dashboard export.
 
-``publish_overwrite`` replaces what an existing target shows: each publish
-writes a complete new version inside the target, and readers
-(:func:`read_published`) take the newest version whose write finished. A
-half-written version is never seen, and nothing is deleted, so a failed
-publish leaves the previous contents in place. ``publish_snapshot`` writes a
-new all-text output whose name carries the time and fails if it exists.
+``publish_overwrite`` replaces the content of a dashboard, a view in the
+catalog: the rows are written to a new folder, then the view is pointed at
+them. Readers of the view see the old rows or the new ones, never a part, and
+the old files stay until the storage's retention removes them.
+``publish_snapshot`` writes a new all-text output whose name carries the time
+and fails if it exists.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Prefix of the version folders inside a publish target.
-VERSION_PREFIX = "version_"
+from segwise.session import run_folder, write_table
 
 # Time zone of the refresh stamp (UTC+8).
 STAMP_ZONE = dt.timezone(dt.timedelta(hours=8))
 
 
-class TargetMissingError(FileNotFoundError):
+class TargetMissingError(LookupError):
     """The target to overwrite does not exist; nothing was written."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
-def published_versions(spark: SparkSession, target: str) -> list[str]:
-    """Complete versions inside ``target`` (those whose write finished), oldest first."""
-    fs, hpath = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return [f"{target.rstrip('/')}/{n}" for n in sorted(names)]
-
-
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """What a publish target currently shows: its newest complete version."""
-    versions = published_versions(spark, target)
-    if not versions:
-        raise TargetMissingError(f"{target} holds no published version")
-    return spark.read.parquet(versions[-1])
-
-
 def refresh_stamp(now: dt.datetime | None = None) -> str:
     """Refresh time as 'yyyy-MM-dd HH:mm:ss' in UTC+8."""
     now = now or dt.datetime.now(dt.timezone.utc)
     return now.astimezone(STAMP_ZONE).strftime("%Y-%m-%d %H:%M:%S")
 
 
-def publish_overwrite(df: DataFrame, target: str, updated_at: str | None = None) -> DataFrame:
-    """Replace what an existing target shows with ``df`` plus an ``updated_at`` column.
+def publish_overwrite(df: DataFrame, target: str, folder: str | None = None, updated_at: str | None = None) -> DataFrame:
+    """Replace the rows of the existing view ``target`` with ``df`` plus an ``updated_at`` column.
 
-    Fails, writing nothing, when the target does not exist. The new version
-    becomes visible only once completely written; returns it read back.
+    The rows go to ``folder``, a new one under the checkpoint folder when not
+    given. Fails, writing nothing, when the view does not exist.
     """
     spark = df.sparkSession
-    if not path_exists(spark, target):
+    if not spark.catalog.tableExists(target):
         raise TargetMissingError(f"publish target {target} does not exist")
-    stamped = df.withColumn("updated_at", F.lit(updated_at or refresh_stamp()))
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{target.rstrip('/')}/{VERSION_PREFIX}{now}_{uuid.uuid4().hex[:8]}"
-    stamped.write.mode("errorifexists").parquet(version)
-    return read_published(spark, target)
+    folder = folder or run_folder(spark, "published")
+    write_table(df.withColumn("updated_at", F.lit(updated_at or refresh_stamp())), folder)
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM parquet.`{folder}`")
+    return spark.table(target)
 
 
 def snapshot_name(title: str, at: dt.datetime | None = None) -> str:

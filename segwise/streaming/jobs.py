@@ -1,24 +1,26 @@
 """Streaming jobs: customer measures, daily revenue, first orders, sheet edits.
 
 Each job takes the landing folder its rows arrive in, a store folder for
-its output tables and a checkpoint folder; it processes everything
-available (``Trigger.AvailableNow``, a few files per micro-batch) and
-returns the stored result. Run again later, it continues where it stopped.
+its output table and a checkpoint folder; it processes everything available
+(``Trigger.AvailableNow``), merges each micro-batch into the stored table and
+returns that. Run again later, it continues where it stopped. Merging a
+micro-batch twice changes nothing, so a replay after a failure is harmless.
+Each merge writes the whole table anew: prefer few, large micro-batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segwise.config import DEFAULT_RULES, SheetRules
 from segwise.operators import edits as edit_ops
 from segwise.operators.orders import prepare_orders, scored_orders
-from segwise.sources.sinks import path_exists
 from segwise.sources.tables import LOAD_COLUMNS, ONLINE_COLUMNS
-from segwise.streaming.batch_log import BATCH, compact, current_per_key, latest_per_key, stored_rows, write_batch
-
-DEFAULT_FILES_PER_BATCH = 2
+from segwise.streaming.stored_table import read_stored, replace_stored, upsert
 
 MEASURES_SCHEMA = ("email string, times bigint, frequency bigint, monetary double, first_order_time timestamp_ntz, "
                    "last_order_time timestamp_ntz, last_synced_at timestamp_ntz")
@@ -26,18 +28,18 @@ DAILY_SCHEMA = "source string, order_date date, orders bigint, amount decimal(28
 FIRST_SCHEMA = "email string, source string, source_row bigint, order_time timestamp_ntz, synced_at timestamp_ntz"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw sheet rows from a landing folder, oldest files first.
 
     The schema is taken from the files already landed, so the stream
-    starts without inference.
+    starts without inference. Without ``files_per_batch`` a micro-batch
+    takes all files there are.
     """
     schema = spark.read.parquet(landing_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def valid_stream(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
@@ -47,56 +49,41 @@ def valid_stream(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFrame
     return prepare_orders(typed, rules, keep=("synced_at",))
 
 
-def _run(query_builder, checkpoint_dir: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def _merge_all(stream: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], table: str,
+               checkpoint_dir: str, schema: str | StructType, mode: str = "append") -> DataFrame:
+    """Merges every micro-batch of ``stream`` into the stored table; returns the table."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        replace_stored(merge(read_stored(batch.sparkSession, table), batch), table)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store)
+    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+    stored = read_stored(stream.sparkSession, table)
+    return stream.sparkSession.createDataFrame([], schema) if stored is None else stored
 
 
 def stream_customer_measures(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                             rules: SheetRules = DEFAULT_RULES, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                             rules: SheetRules = DEFAULT_RULES, files_per_batch: int | None = None) -> DataFrame:
     """Per-customer measures kept current as rows arrive.
 
-    A streaming aggregation per (customer, source) keeps exact running
-    totals in the state store; each micro-batch's changed keys are stored
-    by batch id. The per-customer table is the latest value of every
-    (customer, source) rolled up per customer, so frequency (distinct
-    sources) stays exact without keeping any row.
+    The state store keeps exact running totals and the set of sources, which
+    the catalog bounds, of each customer; the totals of the customers in a
+    micro-batch replace their rows in the stored table.
     """
     orders = scored_orders(valid_stream(landing_stream(spark, landing_dir, files_per_batch), rules))
-    per_source = orders.groupBy("email", "source").agg(
+    measures = orders.groupBy("email").agg(
         F.count(F.lit(1)).alias("times"),
-        F.sum("amount").cast(rules.total_type).alias("monetary"),
+        F.size(F.collect_set("source")).cast("bigint").alias("frequency"),
+        F.sum("amount").cast("double").alias("monetary"),
         F.min("order_time").alias("first_order_time"),
         F.max("order_time").alias("last_order_time"),
         F.max("synced_at").alias("last_synced_at"),
     )
-    log_path = f"{store_dir}/per_source"
-    writer = per_source.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, log_path, batch_id)
-    )
-    _run(writer, checkpoint_dir)
-    return customer_measures_table(spark, store_dir)
-
-
-def customer_measures_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored per-customer measures."""
-    current = current_per_key(spark, f"{store_dir}/per_source", ["email", "source"])
-    if current is None:
-        return spark.createDataFrame([], MEASURES_SCHEMA)
-    return current.groupBy("email").agg(
-        F.sum("times").cast("bigint").alias("times"),
-        F.count(F.lit(1)).cast("bigint").alias("frequency"),
-        F.sum("monetary").cast("double").alias("monetary"),
-        F.min("first_order_time").alias("first_order_time"),
-        F.max("last_order_time").alias("last_order_time"),
-        F.max("last_synced_at").alias("last_synced_at"),
-    )
+    return _merge_all(measures, lambda stored, batch: upsert(stored, batch, ["email"]),
+                      f"{store_dir}/customer_measures", checkpoint_dir, MEASURES_SCHEMA, "update")
 
 
 def stream_daily_source_revenue(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                                rules: SheetRules = DEFAULT_RULES, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                                rules: SheetRules = DEFAULT_RULES, files_per_batch: int | None = None) -> DataFrame:
     """Daily paid revenue per source; rows synced long after their order counted apart as late.
 
     Late rows are not dropped (no watermark discards them): they are
@@ -105,122 +92,43 @@ def stream_daily_source_revenue(spark: SparkSession, landing_dir: str, store_dir
     orders = scored_orders(valid_stream(landing_stream(spark, landing_dir, files_per_batch), rules))
     dated = orders.where(F.col("order_time").isNotNull())
     late = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("synced_at")) > F.lit(rules.late_after_seconds * 1_000_000)
+    none = F.lit(0).cast(rules.total_type)
     daily = dated.groupBy("source", F.to_date("order_time").alias("order_date")).agg(
         F.count_if(~late).alias("orders"),
-        F.sum(F.when(~late, F.col("amount"))).cast(rules.total_type).alias("amount"),
+        F.coalesce(F.sum(F.when(~late, F.col("amount"))).cast(rules.total_type), none).alias("amount"),
         F.count_if(late).alias("late_orders"),
     )
-    log_path = f"{store_dir}/daily"
-    writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, log_path, batch_id)
-    )
-    _run(writer, checkpoint_dir)
-    return daily_revenue_table(spark, store_dir, rules)
-
-
-def daily_revenue_table(spark: SparkSession, store_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
-    current = current_per_key(spark, f"{store_dir}/daily", ["source", "order_date"])
-    if current is None:
-        return spark.createDataFrame([], DAILY_SCHEMA)
-    return current.select(
-        "source", "order_date",
-        F.col("orders").cast("bigint"),
-        F.coalesce("amount", F.lit(0).cast(rules.total_type)).cast(rules.total_type).alias("amount"),
-        F.col("late_orders").cast("bigint"),
-    )
+    return _merge_all(daily, lambda stored, batch: upsert(stored, batch, ["source", "order_date"]),
+                      f"{store_dir}/daily_revenue", checkpoint_dir, DAILY_SCHEMA, "update")
 
 
 def stream_first_orders(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                        rules: SheetRules = DEFAULT_RULES, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """Emit each customer's first arriving valid order once.
-
-    A streaming aggregation keyed by email keeps, in the state store, the
-    earliest row (sync time, source, row) and the first and last micro-batch
-    time the email was seen (``current_timestamp`` is fixed per micro-batch,
-    also when a batch is replayed). Each batch's updated emails whose first
-    and last sighting are this batch are new customers and are stored; an
-    email seen before is never emitted again, and no stored table is
-    re-read per batch.
+                        rules: SheetRules = DEFAULT_RULES, files_per_batch: int | None = None) -> DataFrame:
+    """Each customer's first arriving valid order, stored once.
+
+    Of a customer's orders in one micro-batch the earliest synced counts; a
+    customer already stored keeps their row.
     """
     orders = valid_stream(landing_stream(spark, landing_dir, files_per_batch), rules)
-    stamped = orders.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy("email").agg(
-        F.min(F.struct("synced_at", "source", "source_row", "order_time")).alias("f"),
-        F.min("_batch_time").alias("first_seen"),
-        F.max("_batch_time").alias("last_seen"),
-    )
-    out_path = f"{store_dir}/first_orders"
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("email", "f.*")
-        write_batch(new, out_path, batch_id)
-
-    _run(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint_dir)
-    return first_orders_table(spark, store_dir)
 
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        first = F.min(F.struct("synced_at", "source", "source_row", "order_time")).alias("f")
+        new = batch.groupBy("email").agg(first).select("email", "f.source", "f.source_row", "f.order_time", "f.synced_at")
+        return new if stored is None else upsert(new, stored, ["email"])
 
-def first_orders_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    current = current_per_key(spark, f"{store_dir}/first_orders", ["email"])
-    if current is None:
-        return spark.createDataFrame([], FIRST_SCHEMA)
-    return current.select("email", "source", "source_row", "order_time", "synced_at")
+    return _merge_all(orders, merge, f"{store_dir}/first_orders", checkpoint_dir, FIRST_SCHEMA)
 
 
 def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Apply a stream of sheet-row images as upserts to the stored online rows.
 
-    The store holds a base table (the first sync, identical repeats
-    collapsed) and every later image, stored per micro-batch. An image
-    replaces a row only when its sync time is greater, which is what
-    reading the newest image per (sheet, row_num) gives; so applying a
-    batch twice, or batches in another order, leaves the same table.
+    The table starts as ``base``, identical repeats collapsed. An image
+    replaces a row only when its sync time is greater, so applying a batch
+    again leaves the same table.
     """
-    base_path = f"{store_dir}/base"
-    if not path_exists(spark, base_path):
-        edit_ops.newest_images(base.select(*ONLINE_COLUMNS)).write.mode("errorifexists").parquet(base_path)
+    table = f"{store_dir}/online_rows"
+    if read_stored(spark, table) is None:
+        replace_stored(edit_ops.newest_images(base.select(*ONLINE_COLUMNS)), table)
     edits = landing_stream(spark, landing_dir, files_per_batch).select(*ONLINE_COLUMNS)
-    log_path = f"{store_dir}/images"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(edit_ops.newest_images(batch), log_path, batch_id)
-
-    _run(edits.writeStream.foreachBatch(merge), checkpoint_dir)
-    return current_rows_table(spark, store_dir)
-
-
-def current_rows_table(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Newest image of each online sheet row in the store."""
-    base = spark.read.parquet(f"{store_dir}/base")
-    images = stored_rows(spark, f"{store_dir}/images")
-    if images is None:
-        return base
-    # Images reduce by sync time, not by batch: a later batch may carry an older image.
-    return edit_ops.newest_images(base.unionByName(images.select(*base.columns)))
-
-
-def _latest_by_batch(keys):
-    return lambda rows: latest_per_key(rows, keys)
-
-
-# How each log of a streaming store is folded into a snapshot.
-STORE_LOGS = {
-    "per_source": _latest_by_batch(["email", "source"]),
-    "daily": _latest_by_batch(["source", "order_date"]),
-    "first_orders": _latest_by_batch(["email"]),
-    "images": lambda rows: edit_ops.newest_images(rows.drop(BATCH)),
-}
-
-
-def compact_store(spark: SparkSession, store_dir: str) -> dict[str, int]:
-    """Snapshot every log in a streaming store; returns the last batch each snapshot covers.
-
-    Run between streaming runs (for example daily); reads afterwards start
-    from the snapshots.
-    """
-    done = {}
-    for name, reduce in STORE_LOGS.items():
-        through = compact(spark, f"{store_dir}/{name}", reduce)
-        if through is not None:
-            done[name] = through
-    return done
+    return _merge_all(edits, edit_ops.merge_sheet_edits, table, checkpoint_dir, edits.schema)

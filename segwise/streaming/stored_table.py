@@ -1,0 +1,39 @@
+"""A table in a folder that every write replaces as a whole.
+
+Each write adds a complete copy in a new subfolder and readers take the newest
+finished one, so a failed write leaves the table as it was and nothing is
+deleted. Drop old copies by the storage's own retention rules.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as last written, or None before the first write."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path(f"{path}/*/_SUCCESS")
+    finished = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    copies = [x.getPath().getParent().toString() for x in finished or []]
+    return spark.read.parquet(max(copies)) if copies else None
+
+
+def replace_stored(df: DataFrame, path: str) -> DataFrame:
+    """Makes ``df``, which may be made from the table itself, the table's new content."""
+    copy = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(copy)
+    return df.sparkSession.read.parquet(copy)
+
+
+def upsert(stored: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``stored`` with the rows of ``batch``, which take the place of rows with the same keys."""
+    if stored is None:
+        return batch
+    values = F.struct(*[c for c in batch.columns if c not in keys])
+    both = stored.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+    return both.groupBy(*keys).agg(F.max_by(values, "_new").alias("v")).select(*keys, "v.*").select(batch.columns)

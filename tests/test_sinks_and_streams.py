@@ -11,8 +11,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from segwise.operators.edits import merge_sheet_edits
 from segwise.sources.sinks import TargetMissingError, publish_overwrite, publish_snapshot
 from segwise.streaming import jobs as stream_jobs
+from segwise.streaming.stored_table import upsert
 
 PAID, CARD, ONSITE = "已付款", "信用卡", "現場付款"
 RAW_SCHEMA = ("sheet string, row_num bigint, email string, name string, phone string, order_time string, "
@@ -121,16 +123,16 @@ def test_apply_edits_idempotent(spark):
     }
 
 
-def test_publish_overwrite_rules(spark):
-    base = tempfile.mkdtemp(prefix="segwise-publish-")
-    df = spark.createDataFrame([("a@x", 1), ("b@x", 2)], "email string, n int")
+def test_publish_replaces_what_readers_of_the_target_see(spark, tmp_path):
+    new = spark.createDataFrame([("a@x", 1)], "email string, `n, of 甲` int")
     with pytest.raises(TargetMissingError):
-        publish_overwrite(df, f"{base}/absent")
-    assert not os.path.exists(f"{base}/absent")
-    spark.createDataFrame([("old@x", 9), ("old2@x", 9), ("old3@x", 9)], "email string, n int").write.parquet(f"{base}/target")
-    out = publish_overwrite(df.limit(1), f"{base}/target", updated_at="2024-07-01 08:00:00")
-    rows = out.collect()
-    assert [(r.email, r.updated_at) for r in rows] == [("a@x", "2024-07-01 08:00:00")]
+        publish_overwrite(new, "absent_dashboard", f"{tmp_path}/absent")
+    assert not os.path.exists(f"{tmp_path}/absent")
+    spark.createDataFrame([("old@x",), ("old2@x",)], "email string").write.parquet(f"{tmp_path}/old")
+    spark.sql(f"CREATE OR REPLACE VIEW test_dashboard AS SELECT * FROM parquet.`{tmp_path}/old`")
+    for stamp in ("2024-07-01 08:00:00", "2024-07-02 08:00:00"):
+        publish_overwrite(new, "test_dashboard", updated_at=stamp)
+        assert [tuple(r) for r in spark.table("test_dashboard").collect()] == [("a@x", 1, stamp)]
 
 
 def test_publish_snapshot_refuses_existing_name(spark):
@@ -143,55 +145,17 @@ def test_publish_snapshot_refuses_existing_name(spark):
         publish_snapshot(df, base, "segments", at)
 
 
-def test_replayed_batch_counts_once(spark):
-    from segwise.streaming.batch_log import latest_per_key, read_log, write_batch
+def test_merging_a_batch_again_changes_nothing(spark):
+    stored = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    batch = spark.createDataFrame([("a", 5), (None, None), ("c", 3)], "k string, v int")
+    once = upsert(stored, batch, ["k"])
+    assert {tuple(r) for r in once.collect()} == {("a", 5), (None, None), ("c", 3)}
+    assert sorted(map(str, upsert(once, batch, ["k"]).collect())) == sorted(map(str, once.collect()))
 
-    path = tempfile.mkdtemp(prefix="segwise-log-") + "/log"
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    write_batch(first, path, 0)
-    write_batch(first, path, 0)  # the same batch replayed after a failure
-    write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), path, 1)
-    log = read_log(spark, path)
-    assert log.count() == 3
-    assert {(r.k, r.v) for r in latest_per_key(log, ["k"]).collect()} == {("a", 5), ("b", 2)}
 
-
-def test_later_publish_replaces_what_target_shows(spark):
-    from segwise.sources.sinks import published_versions, read_published
-
-    base = tempfile.mkdtemp(prefix="segwise-publish-")
-    os.makedirs(f"{base}/target")
-    publish_overwrite(spark.createDataFrame([("a@x", 1), ("b@x", 2)], "email string, n int"), f"{base}/target")
-    publish_overwrite(spark.createDataFrame([("c@x", 3)], "email string, n int"), f"{base}/target")
-    assert len(published_versions(spark, f"{base}/target")) == 2
-    assert [r.email for r in read_published(spark, f"{base}/target").collect()] == ["c@x"]
-
-
-def test_compaction_keeps_results(spark):
-    run = tempfile.mkdtemp(prefix="segwise-stream-")
-    rows = raw_rows()
-    land(spark, rows[:30], f"{run}/landing", 3)
-    stream_jobs.stream_customer_measures(spark, f"{run}/landing", f"{run}/store", f"{run}/ckpt")
-    assert stream_jobs.compact_store(spark, f"{run}/store")["per_source"] >= 0
-    compacted = stream_jobs.customer_measures_table(spark, f"{run}/store")
-    assert stream_measures(compacted) == batch_measures(spark, rows[:30])
-    land(spark, rows[30:], f"{run}/landing", 2)
-    final = stream_jobs.stream_customer_measures(spark, f"{run}/landing", f"{run}/store", f"{run}/ckpt")
-    assert stream_measures(final) == batch_measures(spark, rows)
-
-
-def test_edit_images_reduce_by_sync_time_after_compaction(spark):
-    run = tempfile.mkdtemp(prefix="segwise-stream-")
-    schema = ("sheet string, row_num bigint, email string, name string, phone string, order_time string, amount string, "
-              "pay_status string, pay_method string, ticket string, note string, synced_at timestamp_ntz")
-    def img(status, day):
-        return ("w1", 2, "a@x", "A", "", "2024-01-01 10:00:00", "100", status, CARD, "t", "", dt.datetime(2024, 1, day))
-    base = spark.createDataFrame([img(PAID, 1)], schema)
-    # The newer image lands first; an older one arrives in a later batch.
-    for row in (img("已退款", 20), img("已取消", 10)):
-        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{run}/landing")
-        time.sleep(0.02)
-    stream_jobs.stream_apply_edits(spark, base, f"{run}/landing", f"{run}/store", f"{run}/ckpt", files_per_batch=1)
-    stream_jobs.compact_store(spark, f"{run}/store")
-    out = stream_jobs.current_rows_table(spark, f"{run}/store").collect()
-    assert [(r.pay_status, r.synced_at) for r in out] == [("已退款", dt.datetime(2024, 1, 20))]
+def test_equal_sync_time_keeps_the_stored_row(spark):
+    schema = "sheet string, row_num int, pay_status string, synced_at timestamp_ntz"
+    at = dt.datetime(2024, 1, 1)
+    stored, edit = (spark.createDataFrame([("w", 2, status, at)], schema) for status in ("a", "z"))
+    assert [r.pay_status for r in merge_sheet_edits(stored, edit).collect()] == ["a"]
+    assert [r.pay_status for r in merge_sheet_edits(edit, stored).collect()] == ["z"]
