@@ -488,18 +488,24 @@ def segment_transitions(spark: SparkSession, tables_dir: str, as_of: dt.date = D
     return joined.groupBy("code_before", "code_after").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
 
 
-def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, refreshes: int = 12) -> DataFrame:
+def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, refreshes: int | None = None) -> DataFrame:
     """Each customer's segment code over monthly refreshes, as validity intervals.
 
-    A refresh on date D sees what had been synced before D: the newest image
-    of each online row synced before D and the on-site rows synced before D.
-    All refreshes are scored in one pass: every distinct image is expanded
-    to the refreshes at which it is the row's newest visible image (at most
-    ``refreshes`` copies), customers are aggregated per (refresh, email),
-    and edges are fitted per refresh. Consecutive refreshes with the same
-    code merge into one interval; ``valid_to`` is the first refresh with
-    another code (null while current).
+    Refreshes run from the first that sees any row to ``as_of``, or are the
+    last ``refreshes``. A refresh on date D sees what had been synced before
+    D: the newest image of each online row synced before D and the on-site
+    rows synced before D. Orders seen by the same refreshes are first summed
+    per customer and source; only these sums are repeated for each refresh.
+    All refreshes are then scored in one pass, with edges fitted per refresh.
+    Consecutive refreshes with the same code merge into one interval;
+    ``valid_to`` is the first refresh with another code (null while current).
     """
+    needed = ("sheet", "row_num", "email", "order_time", "amount", "pay_status", "pay_method", "synced_at")
+    images = sheet_images(spark, tables_dir).select(*needed)
+    onsite = read_table(spark, tables_dir, "walkin_rows").select(*needed)
+    if refreshes is None:
+        first = images.select("synced_at").unionByName(onsite.select("synced_at")).agg(F.min("synced_at")).first()[0] or as_of
+        refreshes = max(1, (as_of.year - first.year) * 12 + as_of.month - first.month + 1)
     dates = [add_months(as_of, -i) for i in range(refreshes - 1, -1, -1)]
     stamps = F.array(*[F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz") for d in dates])
     as_of_of = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("snapshot") + 1)
@@ -508,33 +514,28 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
         """Index of the first refresh strictly after ``ts``."""
         return F.size(F.filter(stamps, lambda d: d <= ts))
 
-    def span(start, stop):
-        """Refresh indices in [start, stop), empty when stop <= start."""
-        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<int>"))
-
-    # Online rows: identical copies collapse map-side; each image is the
-    # visible one from the first refresh after its sync up to (not
-    # including) the first refresh after the row's next image.
-    images = sheet_images(spark, tables_dir).dropDuplicates()
-    nxt = F.lead("synced_at").over(Window.partitionBy("sheet", "row_num").orderBy("synced_at"))
-    stop = F.when(F.col("_next").isNull(), F.lit(refreshes)).otherwise(first_after(F.col("_next")))
-    online = images.withColumn("_next", nxt).withColumn(
-        "snapshot", F.explode(span(first_after(F.col("synced_at")), stop))
+    # Identical copies collapse map-side; each image is the visible one from
+    # the first refresh after its sync up to the first after the next image's.
+    following = F.lead("synced_at").over(Window.partitionBy("sheet", "row_num").orderBy("synced_at"))
+    online = images.distinct().withColumn("_next", following)
+    seen = online.withColumn("stop", F.when(F.col("_next").isNull(), F.lit(refreshes)).otherwise(first_after(F.col("_next"))))
+    raw = seen.drop("_next").unionByName(onsite.withColumn("stop", F.lit(refreshes)))
+    raw = raw.select("*", first_after(F.col("synced_at")).alias("start"), *[F.lit(None).cast("string").alias(c) for c in ("name", "phone")])
+    orders = order_ops.scored_orders(order_ops.prepare_orders(raw.where("start < stop"), keep=("start", "stop")))
+    sums = orders.groupBy("email", "source", "start", "stop").agg(
+        F.count(F.lit(1)).alias("times"), F.sum("amount").alias("amount"), F.max("order_time").alias("latest")
     )
-    onsite = select_load_columns(read_table(spark, tables_dir, "walkin_rows"), "walkin_rows", ("synced_at",)).withColumn(
-        "snapshot", F.explode(span(first_after(F.col("synced_at")), F.lit(refreshes)))
+    metrics = sums.withColumn("snapshot", F.explode(F.sequence("start", F.col("stop") - 1))).groupBy("snapshot", "email").agg(
+        F.sum("times").alias("times"), F.size(F.collect_set("source")).cast("bigint").alias("frequency"),
+        F.sum("amount").cast("double").alias("monetary"), F.max("latest").alias("latest"),
+    ).select(
+        "snapshot", "email", *[F.lit(None).cast("string").alias(c) for c in ("name", "phone")],
+        F.datediff(as_of_of, F.to_date("latest")).alias("recency"), "frequency", "monetary", "times",
+        (F.col("monetary") / F.col("times")).alias("average"),
     )
-    raw = select_load_columns(online, "current rows", ("snapshot",)).unionByName(
-        onsite.select(*LOAD_COLUMNS, "phone", "snapshot")
-    )
-    orders = order_ops.scored_orders(order_ops.prepare_orders(raw, keep=("snapshot",)))
-    dated = orders.withColumn("snapshot", F.col("snapshot").cast("int")).withColumn("_as_of", as_of_of)
-    metrics = stored(metrics_ops.customer_metrics(dated, "_as_of", by=("snapshot",)), "customer_metrics")
-    edges_by = fit_edges_by(metrics, "snapshot")
-    scores = checkpointed(score_customers_by(metrics, edges_by, "snapshot").select(
-        "email", "segment_code", as_of_of.alias("refreshed_on")
-    ))
-    return segment_intervals(scores, dates)
+    metrics = stored(metrics, "customer_metrics")
+    scores = score_customers_by(metrics, fit_edges_by(metrics, "snapshot"), "snapshot")
+    return segment_intervals(checkpointed(scores.select("email", "segment_code", as_of_of.alias("refreshed_on"))), dates)
 
 
 def segment_intervals(history: DataFrame, dates: list[dt.date]) -> DataFrame:
