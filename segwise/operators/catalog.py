@@ -94,7 +94,7 @@ def work_kind_summary(works: DataFrame, scored: DataFrame, total_type: str = "de
     catalog = works_by_source(works)
     tagged = scored.join(catalog.select("source", "kind", "work_id"), "source")
     per_kind = tagged.groupBy("kind").agg(
-        F.count_distinct("work_id").alias("works_with_orders"),
+        F.size(F.collect_set("work_id")).alias("works_with_orders"),  # bounded by the catalog
         F.count_distinct("email").alias("customers"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("amount").alias("amount"),

@@ -31,10 +31,10 @@ def history_features(dated: DataFrame, cutoff: dt.date) -> DataFrame:
         F.max("order_time").alias("last"),
         F.min("order_time").alias("first"),
         F.count(F.lit(1)).alias("times"),
-        F.count_distinct("source").alias("frequency"),
+        F.size(F.collect_set("source")).alias("frequency"),
         F.sum("amount").cast("double").alias("monetary"),
         F.count_if(recent).alias("recent"),
-        F.count_distinct(F.when(recent, F.col("source"))).alias("recent_sources"),
+        F.size(F.collect_set(F.when(recent, F.col("source")))).alias("recent_sources"),
     )
     return per.select(
         "email",
@@ -115,8 +115,10 @@ def next_source_recommendation(pairs: DataFrame, overlap: DataFrame, catalog: Da
     """Up to ``n`` works per customer that they have not joined, by co-participation.
 
     A candidate's score sums, over the customer's works, the share of that
-    work's customers who also joined the candidate. The co-participation
-    table is per pair of works, so it is bounded by the catalog squared.
+    work's customers who also joined the candidate. Customers with the same
+    works get the same recommendations, so these are found once for each
+    different set of works. The co-participation table is per pair of works,
+    so it is bounded by the catalog squared.
     """
     sizes = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("customers"))
     both = overlap.select(F.col("source_a").alias("a"), F.col("source_b").alias("b"), "shared_customers").unionByName(
@@ -125,11 +127,12 @@ def next_source_recommendation(pairs: DataFrame, overlap: DataFrame, catalog: Da
     lift = both.join(sizes.withColumnRenamed("source", "a"), "a").select(
         "a", "b", (F.col("shared_customers") / F.col("customers")).alias("p")
     )
-    cand = pairs.select("email", F.col("source").alias("a")).join(lift, "a")
-    scored = cand.groupBy("email", "b").agg(F.sum("p").alias("score"))
-    fresh = scored.join(pairs.select("email", F.col("source").alias("b")), ["email", "b"], "left_anti")
-    w = Window.partitionBy("email").orderBy(F.col("score").desc(), F.col("b").asc())
-    top = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    sets = pairs.groupBy("email").agg(F.sort_array(F.collect_set("source")).alias("joined"))
+    cand = sets.select("joined").distinct().select("joined", F.explode("joined").alias("a")).join(lift, "a")
+    fresh = cand.where(~F.array_contains("joined", F.col("b"))).groupBy("joined", "b").agg(F.sum("p").alias("score"))
+    w = Window.partitionBy("joined").orderBy(F.col("score").desc(), F.col("b").asc())
+    best = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    top = sets.join(best, "joined")
     titles = catalog.select(F.col("source").alias("b"), "work_id", "title")
     return top.join(titles, "b", "left").select(
         "email", "rank", F.col("b").alias("source"), "work_id", "title", "score"

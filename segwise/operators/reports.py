@@ -17,13 +17,16 @@ from segwise.operators.scoring import FittedEdges
 def dataset_overview(orders: DataFrame) -> DataFrame:
     """Orders, customers and sources, before and after dropping unparsed amounts."""
     scored = F.col("amount").isNotNull()
-    return orders.agg(
-        F.count(F.lit(1)).alias("orders"),
+    pairs = orders.groupBy("email", "source").agg(F.count(F.lit(1)).alias("n"), F.count_if(scored).alias("n_scored"))
+    zero = F.lit(0).cast("bigint")
+    # The sets of sources are bounded by the catalog.
+    return pairs.agg(
+        F.coalesce(F.sum("n"), zero).alias("orders"),
         F.count_distinct("email").alias("customers"),
-        F.count_distinct("source").alias("sources"),
-        F.count_if(scored).alias("scored_orders"),
-        F.count_distinct(F.when(scored, F.col("email"))).alias("scored_customers"),
-        F.count_distinct(F.when(scored, F.col("source"))).alias("scored_sources"),
+        F.size(F.collect_set("source")).cast("bigint").alias("sources"),
+        F.coalesce(F.sum("n_scored"), zero).alias("scored_orders"),
+        F.count_distinct(F.when(F.col("n_scored") > 0, F.col("email"))).alias("scored_customers"),
+        F.size(F.collect_set(F.when(F.col("n_scored") > 0, F.col("source")))).cast("bigint").alias("scored_sources"),
     )
 
 
