@@ -132,6 +132,17 @@ def _hub_pairs(placed: DataFrame, step: int) -> DataFrame:
     return both.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (id, component) after new links, which are followed between components, not documents."""
+    ends = links
+    for end in ("a", "b"):
+        place = components.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"))
+        ends = ends.join(place, end)
+    joined = connected_components(ends, "a_component", "b_component")
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("least"))
+    return components.join(joined, "component", "left").select("id", F.coalesce("least", "component").alias("component"))
+
+
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs with both texts, those of one ``a`` side by side."""
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
@@ -172,22 +183,21 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = write_table(texts.join(members.select("id").distinct(), "id", "left_semi"), f"{folder}/texts")
 
-    placed = members.withColumn("component", F.col("id"))
-    links, tested, step = None, None, 0
-    while links is None or found.head(1):
-        pairs = _hub_pairs(placed, step)
+    components = members.select("id", F.col("id").alias("component")).distinct()
+    tested, step = None, 0
+    while True:
+        pairs = _hub_pairs(members.join(components, "id"), step)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = write_table(pairs, f"{folder}/pairs/{step}")
-        found = write_table(_confirmed(_with_texts(pairs, texts), size, percent), f"{folder}/links/{step}")
+        links = write_table(_confirmed(_with_texts(pairs, texts), size, percent), f"{folder}/links/{step}")
+        if not links.head(1):
+            break
+        components = write_table(_merged(components, links), f"{folder}/components/{step}")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links, "a", "b")
-        placed = members.join(components.withColumnRenamed("node", "id"), "id", "left")
-        placed = placed.select("id", "bucket", F.coalesce("component", "id").alias("component"))
         step += 1
 
-    components = components.withColumnRenamed("node", "first_id")
+    components = components.withColumnRenamed("id", "first_id")
     placed = classes.join(components, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id")
     )
