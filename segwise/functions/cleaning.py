@@ -26,6 +26,9 @@ AMOUNT_PATTERN = r"^-?[0-9]+([.][0-9]{1,2})?\z"
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SLASH_TIME_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
+# Spreadsheet display of a time, which loading leaves null: yyyy/M/d 上午|下午 h:mm:ss (a.m. or p.m.).
+SHEET_TIME_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} (上午|下午) (0?[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9]\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,6 +73,13 @@ def parse_order_time(text: Column | str) -> Column:
     )
 
 
+def is_sheet_style_time(text: Column | str) -> Column:
+    """True for a time in the spreadsheet's a.m./p.m. layout on a date that exists; null gives False."""
+    t = _col(text)
+    date = F.translate(F.substring_index(t, " ", 1), "/", "-").try_cast("date")
+    return F.coalesce(t.rlike(SHEET_TIME_PATTERN) & date.isNotNull(), F.lit(False))
+
+
 def normalize_email(email: Column | str) -> Column:
     """Customer key: the email lower-cased and otherwise untouched (not trimmed)."""
     return F.lower(_col(email))

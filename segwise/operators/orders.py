@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from segwise.config import DEFAULT_RULES, SheetRules
 from segwise.functions.cleaning import (
     clean_source_label,
+    is_sheet_style_time,
     normalize_email,
     parse_amount,
     parse_order_time,
@@ -109,6 +110,18 @@ def rejected_rows(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFram
     )
 
 
+def sheet_time_formats(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Per source: a.m./p.m. order times, and how many undated orders accepting them would date."""
+    sheet_style = is_sheet_style_time("order_time")
+    undated = valid_order(rules) & parse_order_time("order_time").isNull()
+    return raw.groupBy(clean_source_label("sheet").alias("source")).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(sheet_style).alias("sheet_style"),
+        F.count_if(undated).alias("undated_orders"),
+        F.count_if(undated & sheet_style).alias("sheet_style_orders"),
+    )
+
+
 def parse_audit(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
     """Per source: raw rows and counts of cells failing each cleaning rule."""
     amount = parse_amount("amount", rules.amount_type)

@@ -90,6 +90,11 @@ def parse_audit(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAUL
     return order_ops.parse_audit(raw_sheet_rows(spark, tables_dir), rules)
 
 
+def sheet_time_formats(spark: SparkSession, tables_dir: str, rules: SheetRules = DEFAULT_RULES) -> DataFrame:
+    """Per source: order times in the a.m./p.m. layout that loading leaves null."""
+    return order_ops.sheet_time_formats(raw_sheet_rows(spark, tables_dir), rules)
+
+
 # ---------------------------------------------------------------- customers
 
 
