@@ -16,6 +16,8 @@ from segwise.session import run_folder, write_table
 
 BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
+#: Hubs of a bucket that are joined to its members as one row.
+HUBS_AT_ONCE = 256
 _RANDOM = np.random.default_rng(20)
 #: Odd factors that mix the words of a shingle and the slots of a band.
 _FACTORS = _RANDOM.integers(1 << 62, size=(2, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,18 +119,43 @@ def _confirmed(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def _hub_pairs(placed: DataFrame, step: int) -> DataFrame:
-    """(a, b), a < b: members of each bucket with a hub of it that is in another component.
+def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold untested pairs, with their component and whether they wait to be a hub.
 
-    The first hub of a bucket is its least id, which makes the hubs of a large
-    group mostly the same one; later hubs are the least by three hashes.
+    One component of a bucket needs no hubs of its own, as the others' hubs
+    meet its members. That is the one with the most members that were no hub.
     """
-    orders = [F.xxhash64("id", "bucket", F.lit(3 * step + k)) for k in range(3)] if step else [F.col("id")]
-    hubs = placed.groupBy("bucket").agg(
-        F.array(*(F.struct(F.min_by("id", o).alias("id"), F.min_by("component", o).alias("component")) for o in orders)).alias("hubs")
+    placed = members.join(components, "id")
+    sizes = placed.groupBy("bucket", "component").agg(F.count_if(~F.col("used")).alias("unused"))
+    spared = sizes.groupBy("bucket").agg(
+        F.max_by("component", "unused").alias("spared"), (F.sum("unused") - F.max("unused")).alias("waiting")
     )
-    both = placed.join(hubs, "bucket").select("id", "component", F.explode("hubs").alias("hub"))
-    both = both.where("hub.component <> component")
+    placed = placed.join(spared.where("waiting > 0").drop("waiting"), "bucket")
+    return placed.withColumn("waits", ~F.col("used") & (F.col("component") != F.col("spared"))).drop("spared")
+
+
+def _next_hubs(placed: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """(bucket, id, component, n_shingles) of new hubs: the member with the most links, and up to 4 ** step that wait.
+
+    The text that all others were made from gathers links from every hub, so
+    it is soon a hub itself and joins the whole group.
+    """
+    hub = F.struct("id", "component", "n_shingles")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    linked = placed.where("NOT used").join(degrees, "id").groupBy("bucket").agg(F.max_by(hub, "links").alias("hub"))
+    part = F.pmod(F.xxhash64("id", "bucket", F.lit(step)), F.lit(4**step))
+    waiting = placed.where("waits").groupBy("bucket", part.alias("part")).agg(F.min_by(hub, "id").alias("hub"))
+    return linked.unionByName(waiting.drop("part")).select("bucket", "hub.*").distinct()
+
+
+def _hub_pairs(placed: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """(a, b), a < b: members of each bucket with its hubs in other components, where the sizes allow a link."""
+    block = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) % F.greatest(F.lit(1), F.ceil(F.col("count") / HUBS_AT_ONCE))
+    blocks = hubs.join(hubs.groupBy("bucket").count(), "bucket").groupBy("bucket", block.alias("block"))
+    blocks = blocks.agg(F.collect_list(F.struct("id", "component", "n_shingles")).alias("hubs"))
+    both = placed.join(blocks, "bucket").select("id", "component", "n_shingles", F.explode("hubs").alias("hub"))
+    low, high = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
+    both = both.where((F.col("hub.component") != F.col("component")) & (100 * low >= percent * high))
     return both.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
 
 
@@ -162,9 +189,11 @@ def near_duplicates(
     Documents with equal sets are one class, represented by its least id.
     Representatives meet in the buckets of 32 bands. A bucket pairs its hub
     with the other members, never all with all, so the pairs grow with the
-    documents, not with the square of a bucket; they are confirmed on the
-    texts' full sets. A bucket whose members are still in several components
-    then gets three new hubs, until a round brings no new link.
+    documents; they are confirmed on the texts' full sets. A bucket whose
+    members are still in several components gets new hubs, more each round,
+    until all members outside one component have been a hub. So no two
+    documents of a bucket stay apart untested, and only members that no link
+    joins cost more than a few comparisons each.
 
     A text without words has an empty set and is linked with nothing. A null
     text counts as empty. Rows that repeat an id are classed by their texts.
@@ -174,28 +203,40 @@ def near_duplicates(
     signed = write_table(_signatures(docs, id_col, text_col, size), f"{folder}/signatures")
     filled = signed.where("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("id").alias("first_id"))
-    first = filled.join(classes, "set_key").where("id = first_id").select("id", "bands")
+    first = filled.join(classes, "set_key").where("id = first_id").select("id", "n_shingles", "bands")
     first = write_table(first, f"{folder}/classes")
 
-    members = first.select("id", F.explode("bands").alias("bucket"))
+    members = first.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    members = write_table(members.join(shared.select("bucket"), "bucket"), f"{folder}/members")
+    members = write_table(members.join(shared.select("bucket", "low"), "bucket"), f"{folder}/members")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = write_table(texts.join(members.select("id").distinct(), "id", "left_semi"), f"{folder}/texts")
 
+    # The first hub of a bucket is its least id, which makes the hubs of a large group mostly the same one.
     components = members.select("id", F.col("id").alias("component")).distinct()
-    tested, step = None, 0
+    placed = members.select("bucket", "id", "n_shingles", F.col("id").alias("component"), (F.col("id") == F.col("low")).alias("used"))
+    hubs = placed.where("used").drop("used")
+    tested = links = None
+    step = 0
     while True:
-        pairs = _hub_pairs(members.join(components, "id"), step)
+        pairs = _hub_pairs(placed, hubs, percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = write_table(pairs, f"{folder}/pairs/{step}")
-        links = write_table(_confirmed(_with_texts(pairs, texts), size, percent), f"{folder}/links/{step}")
-        if not links.head(1):
-            break
-        components = write_table(_merged(components, links), f"{folder}/components/{step}")
+        new = write_table(_confirmed(_with_texts(pairs, texts), size, percent), f"{folder}/links/{step}")
+        if new.head(1):
+            components = write_table(_merged(components, new), f"{folder}/components/{step}")
         tested = pairs if tested is None else tested.unionByName(pairs)
+        links = new if links is None else links.unionByName(new)
         step += 1
+        if step > 1:
+            now = hubs.select("bucket", "id", F.lit(True).alias("now"))
+            placed = placed.join(now, ["bucket", "id"], "left").withColumn("used", F.col("used") | F.col("now").isNotNull())
+        members = placed.select("bucket", "id", "n_shingles", "used")
+        placed = write_table(_open_members(members, components), f"{folder}/open/{step}")
+        if not placed.head(1):
+            break
+        hubs = write_table(_next_hubs(placed, links, step), f"{folder}/hubs/{step}")
 
     components = components.withColumnRenamed("id", "first_id")
     placed = classes.join(components, "first_id", "left").select(

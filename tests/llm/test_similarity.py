@@ -29,6 +29,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [r.component_id for r in got] == component
 
 
+def test_links_are_found_after_a_hub_without_any(spark, monkeypatch):
+    signatures = near_dedup._signatures
+    one_bucket = F.when(F.col("n_shingles") > 0, F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(near_dedup, "_signatures", lambda *a: signatures(*a).withColumn("bands", one_bucket))
+    copies = [" ".join(WORDS[:100]), " ".join(WORDS[:99])]
+    docs = spark.createDataFrame(list(enumerate([" ".join(WORDS[200:300]), *copies])), "doc_id int, text string")
+    got = near_dedup.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == [0, 1, 1]
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(4)
     idf = rng.uniform(1, 5, 300)
