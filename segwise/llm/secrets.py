@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segwise.session import run_folder, write_table
 
-#: Findings that the forest is trained on, at most, chosen by a hash.
+#: Findings of each label that the forest is trained on, at most, chosen by a hash.
 MAX_EXAMPLES = 20_000
 #: Words in the dictionary: those that stand in most findings and beside them.
 DICTIONARY_WORDS = 1_000
@@ -78,7 +80,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``labelled`` (found, before, after, label) trains the forest; without it,
     findings are labelled by known formats and by the names they are assigned
-    to. The forest sees length, changes between kinds of characters, the part
+    to. Both labels are sampled on their own, so rare secrets are always among
+    the examples, and weigh as much as in the whole table. The forest sees length, changes between kinds of characters, the part
     made of dictionary words, path marks and the words beside a finding, so it
     also finds secrets of unknown formats and drops look-alikes. If all labels
     are equal there is nothing to learn, and the score is that label. Without
@@ -91,16 +94,20 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     if labelled is None:
         labelled = found.withColumn("label", likely_secret(F.col("found"), F.col("before")))
-    examples = labelled.orderBy(F.xxhash64("found", "before", "after")).limit(MAX_EXAMPLES)
-    examples = write_table(_features(examples, dictionary), run_folder(docs.sparkSession, "secret_examples"))
-    low, high = examples.agg(F.min("label"), F.max("label")).first()
+    counts = {r.label: r["count"] for r in labelled.where("label IS NOT NULL").groupBy("label").count().collect()}
     features = _features(found, dictionary)
-    if low == high:
-        scored = features.withColumn("score", F.lit(float(high or 0)))
+    if len(counts) < 2:
+        scored = features.withColumn("score", F.lit(float(max(counts, default=0))))
     else:
+        chosen = [
+            labelled.where(F.col("label") == label).orderBy(F.xxhash64("found", "before", "after")).limit(MAX_EXAMPLES)
+            .withColumn("weight", F.lit(max(1.0, n / MAX_EXAMPLES)))
+            for label, n in sorted(counts.items())
+        ]
+        examples = write_table(_features(reduce(DataFrame.unionByName, chosen), dictionary), run_folder(docs.sparkSession, "secret_examples"))
         hasher = FeatureHasher(inputCols=["word_before", "word_after"], outputCol="words", numFeatures=64)
         columns = ["length", "transitions", "digits", "capitals", "dictionary", "path", "assigned", "words"]
-        forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=7)
+        forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=7, weightCol="weight")
         model = Pipeline(stages=[hasher, VectorAssembler(inputCols=columns, outputCol="features"), forest]).fit(examples)
         scored = model.transform(features).withColumn("score", vector_to_array("probability")[1])
     return scored.select(

@@ -111,3 +111,15 @@ def test_secrets_are_told_from_look_alikes(spark):
     got = secrets.redact_secrets(docs).collect()
     assert all(("[secret]" in r.text) == (r.kind == 0) for r in got)
     assert got[0].text.startswith("At first ")
+
+
+def test_rare_secrets_are_among_the_examples(spark, monkeypatch):
+    """The credentials are made up for this test."""
+    monkeypatch.setattr(secrets, "MAX_EXAMPLES", 10)
+    rng = random.Random(9)
+    rows = [(i, f"see docs/example/page{i}/index.html there") for i in range(1000)]
+    for i in range(0, 1000, 200):
+        rows[i] = (i, f'set token = "{rng.randbytes(20).hex()}" now')
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = secrets.scan_secrets(docs).where("is_secret").orderBy("doc_id").collect()
+    assert [r.doc_id for r in got] == [0, 200, 400, 600, 800]
