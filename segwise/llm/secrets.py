@@ -17,18 +17,27 @@ from segwise.session import run_folder, write_table
 MAX_EXAMPLES = 20_000
 #: Words in the dictionary: those that stand in most findings and beside them.
 DICTIONARY_WORDS = 1_000
-#: A string of at least 16 letters, digits and joining marks, with a digit among its first 40.
+#: Names that credentials are assigned to, up to where the value or its quote begins.
+_NAME = r"(?i:password|passwd|pwd|secret|token|api_?key)[\"']?\s*(?::=|=>|[=:](?![=:>]))"
+_VALUE = r"(?:\"[^\"\r\n]+(?=\")|'[^'\r\n]+(?=')|[\"']?[^\s\"']*[^\s\"'.,;)\]}])"
+_ASSIGNMENT = rf"{_NAME}[ \t]*{_VALUE}"
+#: Any value of such a name, or at least 16 letters, digits and joining marks with a digit among the first 40.
 _STRING = r"[A-Za-z0-9_+/.-]"
-CANDIDATE = rf"(?<!{_STRING})(?=[A-Za-z_+/.-]{{0,39}}[0-9]){_STRING}{{16,}}"
+_LONG = rf"(?<!{_STRING})(?=[A-Za-z_+/.-]{{0,39}}[0-9])(?!{_STRING}*{_ASSIGNMENT}){_STRING}{{16,}}"
+CANDIDATE = rf"(?:{_ASSIGNMENT}|{_LONG})"
+#: The value at the end of a text that ends with an assignment.
+_LAST_VALUE = rf"{_NAME}[ \t]*(?:\"(?=[^\"\r\n]+\z)|'(?=[^'\r\n]+\z)|(?=[^\s\"']+\z))([^\r\n]+)\z"
 _CONTEXT = 40
 
 #: How credentials are written whose issuer fixes a format, and what stands before one that is assigned.
 KNOWN_FORMAT = r"^(AKIA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,}|AIza[A-Za-z0-9_-]{35})$"
-ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?$"
+ASSIGNED = rf"{_NAME}\s*[\"']?$"
+#: A word of prose or a name in code, where it stands after a space and without quotes.
+_PLAIN_WORD = r"^[A-Za-z_.]+[(\[]?$"
 
 
 def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, found, before, after): every long string with digits, from character ``start`` on (from 0).
+    """(id, start, found, before, after): every assigned value and long string with digits, from character ``start`` on (from 0).
 
     Texts are cut after each candidate, so a piece begins where the one before
     ends; only a piece's length and ends are moved. Null and empty texts have
@@ -38,10 +47,10 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     cut = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(pieces).alias("nth", "piece")
     )
-    found = F.regexp_extract("piece", rf"{_STRING}{{16,}}\z", 0)
-    ends = cut.select(
-        "id", "text_key", "nth", F.char_length("piece").alias("size"), found.alias("found"), F.substring("piece", 1, _CONTEXT).alias("head"),
-        F.expr(f"right(left(piece, char_length(piece) - char_length(regexp_extract(piece, '{_STRING}{{16,}}$', 0))), {_CONTEXT})").alias("before"),
+    value, long = F.regexp_extract("piece", _LAST_VALUE, 1), F.regexp_extract("piece", rf"{_STRING}{{16,}}\z", 0)
+    ends = cut.withColumn("found", F.when(value != "", value).otherwise(long)).select(
+        "id", "text_key", "nth", F.char_length("piece").alias("size"), "found", F.substring("piece", 1, _CONTEXT).alias("head"),
+        F.expr(f"right(left(piece, char_length(piece) - char_length(found)), {_CONTEXT})").alias("before"),
     )
     text = Window.partitionBy("id", "text_key").orderBy("nth")
     placed = ends.withColumns({"end": F.sum("size").over(text), "after": F.coalesce(F.lead("head").over(text), F.lit(""))})
@@ -50,7 +59,8 @@ def findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def likely_secret(found: Column, before: Column) -> Column:
     """Label of a finding by its format or by the name that it is assigned to."""
-    return (found.rlike(KNOWN_FORMAT) | before.rlike(ASSIGNED)).cast("double")
+    plain = found.rlike(_PLAIN_WORD) & before.rlike(r"\s$")
+    return (found.rlike(KNOWN_FORMAT) | (before.rlike(ASSIGNED) & ~plain)).cast("double")
 
 
 def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -69,6 +79,8 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
             "dictionary": F.char_length(F.array_join(known, "")) / size,
             "path": (F.regexp_count(string, F.lit("[/.]")) + F.col("before").rlike("[@/]$").cast("int")).cast("double"),
             "assigned": F.col("before").rlike("[=:][\"'\\s]*$").cast("double"),
+            "quoted": F.col("before").rlike("[\"']$").cast("double"),
+            "signs": F.regexp_count(string, F.lit("[^A-Za-z0-9]")) / size,
             "word_before": last,
             "word_after": F.regexp_extract(F.lower("after"), r"^[^a-z]*([a-z]+)", 1),
         }
@@ -106,7 +118,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ]
         examples = write_table(_features(reduce(DataFrame.unionByName, chosen), dictionary), run_folder(docs.sparkSession, "secret_examples"))
         hasher = FeatureHasher(inputCols=["word_before", "word_after"], outputCol="words", numFeatures=64)
-        columns = ["length", "transitions", "digits", "capitals", "dictionary", "path", "assigned", "words"]
+        columns = ["length", "transitions", "digits", "capitals", "dictionary", "path", "assigned", "quoted", "signs", "words"]
         forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=7, weightCol="weight")
         model = Pipeline(stages=[hasher, VectorAssembler(inputCols=columns, outputCol="features"), forest]).fit(examples)
         scored = model.transform(features).withColumn("score", vector_to_array("probability")[1])
@@ -116,10 +128,25 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with all rows and columns, each secret in a text replaced by ``mark``."""
+    """``docs`` with all rows and columns, each secret in a text replaced by ``mark``.
+
+    Long secrets are replaced wherever the text repeats them, short ones only
+    where they were found, as they can be common words.
+    """
     secrets = scan_secrets(docs, id_col, text_col).where("is_secret").groupBy(F.col(id_col).alias("_id"))
-    longest_first = F.sort_array(F.collect_set(F.struct(F.char_length("found").alias("size"), "found")), asc=False)
-    joined = docs.join(secrets.agg(longest_first.alias("_secrets")), docs[id_col].eqNullSafe(F.col("_id")), "left")
-    clean = F.reduce("_secrets", docs[text_col], lambda text, s: F.replace(text, s["found"], F.lit(mark)))
+    last_first = F.sort_array(F.collect_set(F.struct(F.col("start").cast("int").alias("start"), "found")), asc=False)
+    joined = docs.join(secrets.agg(last_first.alias("_secrets")), docs[id_col].eqNullSafe(F.col("_id")), "left")
+
+    def hide(text: Column, s: Column) -> Column:
+        size = F.char_length(s["found"])
+        hidden = F.concat(F.left(text, s["start"]), F.lit(mark), F.substr(text, s["start"] + size + 1))
+        return F.when(F.substr(text, s["start"] + 1, size) == s["found"], hidden).otherwise(text)
+
+    longest_first = F.sort_array(
+        F.transform(F.filter("_secrets", lambda s: F.char_length(s["found"]) >= 16), lambda s: F.struct(F.char_length(s["found"]).alias("size"), s["found"].alias("found"))),
+        asc=False,
+    )
+    clean = F.reduce("_secrets", docs[text_col], hide)
+    clean = F.reduce(longest_first, clean, lambda text, s: F.replace(text, s["found"], F.lit(mark)))
     cleaned = F.when(F.col("_secrets").isNull(), docs[text_col]).otherwise(clean)
     return joined.select(*(cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns))

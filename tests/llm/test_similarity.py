@@ -123,3 +123,13 @@ def test_rare_secrets_are_among_the_examples(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     got = secrets.scan_secrets(docs).where("is_secret").orderBy("doc_id").collect()
     assert [r.doc_id for r in got] == [0, 200, 400, 600, 800]
+
+
+def test_short_assigned_values_are_secrets(spark):
+    """The credentials are made up for this test."""
+    rows = [(i, f"see docs/example/page{i}/index.html there") for i in range(100)]
+    rows += [(100 + i, f'DB1_SERVICE_PASSWORD = "Tr0ub4dor&{i}" is set, Tr0ub4dor') for i in range(50)]
+    rows += [(150 + i, 'a password="a!$" is a bad one') for i in range(50)]
+    got = {r.doc_id: r.text for r in secrets.redact_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    expected = dict(rows[:100]) | {100 + i: 'DB1_SERVICE_PASSWORD = "[secret]" is set, Tr0ub4dor' for i in range(50)}
+    assert got == expected | {150 + i: 'a password="[secret]" is a bad one' for i in range(50)}
