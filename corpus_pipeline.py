@@ -39,12 +39,15 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The parts of all documents in training sequences, with their place and text."""
+    # Ids can be missing or repeated, so each document gets a stored number of its own.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source")
+    docs = write_table(numbered, run_folder(spark, "numbered_documents"))
     items = docs.select(
-        F.col("doc_id").alias("id"), F.char_length("text").alias("size"), "source", F.md5("text").alias("cluster")
+        F.col("row").alias("id"), F.char_length("text").alias("size"), "source", F.md5("text").alias("cluster")
     )
-    places = packing.pack_documents(items, PACK_CHARS).withColumnRenamed("id", "doc_id")
+    places = packing.pack_documents(items, PACK_CHARS).withColumnRenamed("id", "row")
     part = F.substring("text", (F.col("doc_start") + 1).cast("int"), F.col("size").cast("int"))
-    joined = places.join(docs.select("doc_id", "text"), "doc_id")
+    joined = places.join(docs.select("row", "doc_id", "text"), "row")
     return joined.select("pack_id", "pack_start", "doc_id", "doc_start", "size", part.alias("text"))
 
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from segwise.llm import fingerprints, line_dedup, near_dedup, packing, secrets, toxicity
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -98,6 +99,12 @@ def test_bins_hold_no_conflicts():
         assert len(set(zip(bins.tolist(), key.tolist()))) == 3000
 
 
+def test_packing_keeps_missing_and_repeated_ids(spark):
+    rows = [(None, "no id", "a"), (1, "first", "b"), (1, "second", "c"), (2, "other", "d")]
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame(rows, "doc_id int, text string, source string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in packed.collect()) == [(0, "no id"), (1, "first"), (1, "second"), (2, "other")]
+
+
 def test_secrets_are_told_from_look_alikes(spark):
     """The credentials are made up for this test."""
     rng = random.Random(6)
