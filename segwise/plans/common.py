@@ -69,12 +69,12 @@ def stored_segmentation(orders: DataFrame, job: str, as_of: dt.date = DEFAULT_AS
     counted = stored(metrics_with_quality(orders, as_of), "customer_metrics")
     metrics = counted.where(F.col("times") > 0).drop("bad_amounts", "undated_orders")
     scores = score_customers(metrics, fit_edges(metrics, rules))
-    stored = write_table(scores.select(*SCORE_COLUMNS), f"{folder}/scores")
+    written = write_table(scores.select(*SCORE_COLUMNS), f"{folder}/scores")
     order_counts = counted.agg(
         F.sum("bad_amounts").alias("bad_amounts"), F.sum("undated_orders").alias("undated_orders")
     )
-    write_table(quality_summary(order_counts, stored), f"{folder}/report")
-    return stored
+    write_table(quality_summary(order_counts, written), f"{folder}/report")
+    return written
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
