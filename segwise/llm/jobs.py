@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from segwise.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
     fingerprints,
     line_dedup,
     near_dedup,
     packing,
+    prefix_counts,
     secrets,
     token_files,
     toxicity,
     url_filter,
+    whitening,
 )
 from segwise.llm.text import ascii_lower
 from segwise.llm.tokens import tokenizer_json
-from segwise.session import run_folder
+from segwise.session import run_folder, write_table
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,3 +112,45 @@ def found_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def fingerprint_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents, compared with those of an edited text and of another document."""
     return fingerprints.compare_with_edited(documents(spark, tables))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The sixteen largest uncorrelated components of every embedding, and how well they are fitted."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    model = whitening.fit_whitening(vectors, "embedding", components=16)
+    explained = F.array(*[F.lit(x) for x in model.explained]).cast("array<double>")
+    rows = whitening.whiten(vectors, model, "vec_id", "embedding")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+#: Tokens that one training sequence can hold.
+MAX_TOKENS = 2048
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of all documents, and which are too long for one sequence."""
+    counted = prefix_counts.count_prefixes(documents(spark, tables), tokenizer("word_bpe_49k.json"))
+    tokens = prefix_counts.tokens_within("prefix_tokens")
+    return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > MAX_TOKENS).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove in each language, in every order they can run in.
+
+    The texts are judged once, into a narrow table that all counts are made from.
+    """
+    text = F.coalesce("text", F.lit(""))
+    failures = [fails.alias(name) for name, fails in filter_audit.text_failures(text).items()]
+    judged = documents(spark, tables).select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.unhex(F.sha2(text, 256)).alias("digest"), *failures
+    )
+    judged = write_table(judged, run_folder(spark, "judged_documents"))
+    judged = filter_audit.repeats_earlier(judged, "doc_id", "digest", "E")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    marks = {"good_lost": "good", "toxic_lost": "toxic"}
+    return filter_audit.audit_filters(judged.join(labels, "doc_id", "left"), "lang", list("ABCDE"), marks)

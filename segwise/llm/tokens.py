@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -116,14 +116,25 @@ class WordEncoder:
         if len(self.known) + len(pieces) > self.memory:
             self.known.clear()
         self.known[" "] = b""
-        new = sorted(pieces - self.known.keys(), key=str.isascii)
-        for start in range(0, len(new), 1000):
-            part = new[start : start + 1000]
-            tokenizer = self.ascii if part[0].isascii() else self.plain
-            ids = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, IDS)
-            packed, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        for part, ids, ends in self._encoded({x for x in pieces if x not in self.known}):
+            packed, ends = ids.tobytes(), (4 * ends).tolist()
             self.known.update(zip(part, (packed[i:j] for i, j in zip([0, *ends], ends)), strict=True))
 
+    def piece_sizes(self, pieces: set[str]) -> Iterator[tuple[str, int]]:
+        """Each piece, in lower case as splitting leaves it, and how many tokens it has."""
+        for part, _, ends in self._encoded(pieces):
+            yield from zip(part, np.diff(ends, prepend=0).tolist(), strict=True)
+
+    def _encoded(self, pieces: set[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """Some of the pieces at a time, their ids and where those of each end."""
+        visible = {x for x in pieces if x.isascii() and x.isprintable()}
+        for tokenizer, group in ((self.ascii, visible), (self.plain, pieces - visible)):
+            ordered = sorted(group)  # similar pieces take the same merges, which are then at hand
+            for start in range(0, len(ordered), 5000):
+                part = ordered[start : start + 5000]
+                ids = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, IDS)
+                yield part, ids, np.flatnonzero(self.ends[ids]) + 1
+
 
 def _parts(values: pa.Array) -> tuple[np.ndarray, bytes]:
     """Where each of the values, and the end, lies in all of them joined."""
