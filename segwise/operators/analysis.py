@@ -134,12 +134,12 @@ def order_gaps(dated: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
-def shared_phone_groups(orders: DataFrame) -> DataFrame:
-    """Customer keys linked through shared phone numbers (transitively).
+def linked_by_phone(orders: DataFrame) -> DataFrame:
+    """(node, component): every email that has a phone, and the least email it is linked to.
 
     Every email is linked to the least email of each of its phones, which
     keeps one link per (email, phone); the connected components of these
-    links are the groups. A group's id is its least email.
+    links are the groups.
     """
     pairs = (
         orders.select("email", normalize_phone("phone").alias("phone"))
@@ -147,7 +147,12 @@ def shared_phone_groups(orders: DataFrame) -> DataFrame:
         .distinct()
     )
     least = pairs.groupBy("phone").agg(F.min("email").alias("least_email"))
-    groups = connected_components(pairs.join(least, "phone"), "email", "least_email")
+    return connected_components(pairs.join(least, "phone"), "email", "least_email")
+
+
+def shared_phone_groups(orders: DataFrame) -> DataFrame:
+    """Customer keys linked through shared phone numbers (transitively); a group's id is its least email."""
+    groups = linked_by_phone(orders)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select(
         F.col("node").alias("email"),

@@ -43,11 +43,13 @@ def newest_images(images: DataFrame, first: Sequence[Column] = ()) -> DataFrame:
     return images.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_sheet_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
-    """Upsert later images into the current rows; rows only in ``edits`` are added.
+def merge_sheet_edits(current: DataFrame | None, edits: DataFrame) -> DataFrame:
+    """Upsert later images into the current rows, if any; rows only in ``edits`` are added.
 
     An edit whose sync time equals that of the current row leaves it unchanged.
     """
+    if current is None:
+        return newest_images(edits)
     images = current.withColumn("_edit", F.lit(0)).unionByName(edits.select(*current.columns, F.lit(1).alias("_edit")))
     return newest_images(images, first=[F.col("_edit")]).drop("_edit")
 

@@ -128,6 +128,16 @@ def render_text(df: DataFrame, guard: tuple[str, ...] = ("monetary",)) -> DataFr
     return df.select(*cols)
 
 
+def spreadsheet_values(export: DataFrame, guard: tuple[str, ...] = ("monetary",)) -> DataFrame:
+    """The export as it is published: numbers stay numbers, but for guarded money.
+
+    Guarded money is text with two places after a ', so that a spreadsheet
+    leaves it as it is. A missing name is blank.
+    """
+    values = {c: F.concat(F.lit("'"), F.col(quoted(c)).cast("decimal(28,2)").cast("string")) for c in guard}
+    return export.withColumns(values | {"name": F.coalesce("name", F.lit(""))})
+
+
 def attach_participation(scores: DataFrame, counts: DataFrame, sources: list[str]) -> DataFrame:
     """Left lookup of per-source order counts by email; 0 where the customer has none.
 

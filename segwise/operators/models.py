@@ -6,6 +6,7 @@ estimators, fitted and applied on the executors.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.ml import Pipeline
@@ -55,8 +56,9 @@ def ordered_within(dated: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def add_months(d: dt.date, months: int) -> dt.date:
+    """The same day ``months`` later, or the last day of a month that is shorter."""
     y, m = divmod(d.month - 1 + months, 12)
-    return dt.date(d.year + y, m + 1, 1) if d.day == 1 else dt.date(d.year + y, m + 1, d.day)
+    return dt.date(d.year + y, m + 1, min(d.day, calendar.monthrange(d.year + y, m + 1)[1]))
 
 
 def repurchase_model(dated: DataFrame, cutoff: dt.date, horizon_months: int = 12) -> DataFrame:

@@ -250,3 +250,25 @@ def top_customers_per_source(scored: DataFrame, n: int = 10, rules: SheetRules =
         .where(F.col("rank") <= n)
         .select("source", "rank", "email", "amount", "orders")
     )
+
+
+def segment_outcomes(scores: DataFrame, later: DataFrame) -> DataFrame:
+    """Per score of each measure and per segment code: customers, how many returned, and their revenue.
+
+    ``scores`` come from orders before a date, ``later`` are scored orders
+    since. Both are one row per customer when they are joined; each customer
+    then counts once under every measure, summed before the shuffle.
+    """
+    outcome = later.groupBy("email").agg(F.sum("amount").alias("revenue"))
+    held = [
+        F.struct(F.lit(measure).alias("measure"), F.col(column).cast("string").alias("score"))
+        for measure, column in [(m, f"{m.lower()}_score") for m in "RFMTA"] + [("code", "segment_code")]
+    ]
+    customers = scores.join(outcome, "email", "left").select(F.explode(F.array(*held)).alias("held"), "revenue")
+    returned = F.count("revenue")
+    return customers.groupBy("held.measure", "held.score").agg(
+        F.count(F.lit(1)).alias("customers"),
+        returned.alias("returned"),
+        (returned / F.count(F.lit(1))).alias("return_rate"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(DEFAULT_RULES.total_type).alias("revenue"),
+    )

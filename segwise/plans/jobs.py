@@ -10,6 +10,7 @@ checkpoint folder and return it read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from segwise.operators import analysis as analysis_ops
 from segwise.operators import catalog as catalog_ops
 from segwise.operators import edits as edit_ops
 from segwise.operators import export as export_ops
+from segwise.operators import identities as identity_ops
 from segwise.operators import metrics as metrics_ops
 from segwise.operators import models as model_ops
 from segwise.operators import orders as order_ops
@@ -28,6 +30,7 @@ from segwise.operators.models import add_months
 from segwise.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
 from segwise.operators.scoring import (
     edges_frame,
+    fit_edges,
     fit_edges_approx,
     fit_edges_by,
     score_customers,
@@ -42,6 +45,7 @@ from segwise.plans.common import (
 )
 from segwise.session import checkpointed, run_folder, save_result, write_table
 from segwise.sources import sinks
+from segwise.sources.sheets import NoSourceLoadedError, read_sheets
 from segwise.sources.tables import (
     LOAD_COLUMNS,
     RAW_COLUMNS,
@@ -131,6 +135,49 @@ def quantile_edges(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAUL
     return spark.createDataFrame(rows, "measure string, p double, value double")
 
 
+def customer_identity_merge(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Score people instead of emails: those that share a phone count as one customer.
+
+    Writes the mapping of every email to its customer and the customers'
+    scores to a new run folder; returns the scores.
+    """
+    folder = run_folder(spark, "customer_identity_merge")
+    orders = valid_orders(spark, tables_dir)
+    identities = write_table(identity_ops.customer_identities(orders), f"{folder}/identities")
+    metrics = identity_ops.identity_metrics(order_ops.scored_orders(orders), identities, as_of)
+    metrics = write_table(metrics, f"{folder}/measures")
+    scores = score_customers(metrics, fit_edges(metrics), keep=["emails"]).withColumnRenamed("email", "customer_id")
+    columns = [c for c in scores.columns if c not in ("customer_id", "emails")]
+    return write_table(scores.select("customer_id", "emails", *columns), f"{folder}/scores")
+
+
+def segment_sheet_files(spark: SparkSession, sheets: Mapping[str, str], fmt: str = "csv", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Score every customer straight from exported sheet files.
+
+    ``sheets`` maps each sheet's label to its file, folder or file pattern.
+    Empty and unreadable sheets are skipped; a report of all sheets, with the
+    rows loaded, is written beside the scores. Fails when no sheet loads.
+    """
+    rows, report = read_sheets(spark, sheets, fmt)
+    write_table(report, f"{run_folder(spark, 'segment_sheet_files')}/sheets")
+    if rows is None:
+        raise NoSourceLoadedError("no sheet could be loaded")
+    orders = order_ops.prepare_orders(select_load_columns(rows, "the sheet files"))
+    return stored_segmentation(orders, "segment_sheet_files", as_of)
+
+
+def segment_outcomes(spark: SparkSession, tables_dir: str, scored_on: dt.date = dt.date(2025, 7, 1), until: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How many customers of each score a year ago bought again since, and for how much.
+
+    Scores are fitted on orders dated before ``scored_on`` only; the outcome
+    is what the same customers ordered from then to before ``until``.
+    """
+    dated = _dated(spark, tables_dir)
+    scores, _ = fitted_segmentation(dated.where(F.col("order_time") < F.lit(scored_on)), scored_on)
+    later = dated.where((F.col("order_time") >= F.lit(scored_on)) & (F.col("order_time") < F.lit(until)))
+    return report_ops.segment_outcomes(scores, later)
+
+
 # ---------------------------------------------------------------- catalog
 
 
@@ -569,13 +616,12 @@ def segment_intervals(history: DataFrame, dates: list[dt.date]) -> DataFrame:
 # ---------------------------------------------------------------- export
 
 
-def export_frame(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Dashboard export: scores, per-source order counts and the legend.
+def export_of(scored: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Dashboard export of scored orders: scores, per-source order counts and the legend.
 
     The per-source counts are computed in the same aggregation as the
-    customer measures, so the export reads and shuffles the orders once.
+    customer measures, so the export shuffles the orders once.
     """
-    scored = orders_for_scoring(spark, tables_dir)
     sources = source_labels(scored)
     export_ops.check_source_columns(sources)
     counts = {s: F.count_if(F.col("source") == F.lit(s)) for s in sources}
@@ -583,6 +629,10 @@ def export_frame(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
     return export_ops.dashboard_export(scores, sources, edges)
 
 
+def export_frame(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return export_of(orders_for_scoring(spark, tables_dir), as_of)
+
+
 def dashboard_export(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Wide dashboard table, one row per customer."""
     return export_frame(spark, tables_dir, as_of)
@@ -594,8 +644,8 @@ def render_export_text(spark: SparkSession, tables_dir: str, as_of: dt.date = DE
 
 
 def publish_dashboard(spark: SparkSession, tables_dir: str, target: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Load, score, build the export and make it the content of the existing view ``target``."""
-    return sinks.publish_overwrite(export_frame(spark, tables_dir, as_of), target)
+    """Load, score, build the export and make it the content of the existing view or table ``target``."""
+    return sinks.publish_overwrite(export_ops.spreadsheet_values(export_frame(spark, tables_dir, as_of)), target)
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, base: str | None = None,

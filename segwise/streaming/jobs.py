@@ -5,7 +5,7 @@ its output table and a checkpoint folder; it processes everything available
 (``Trigger.AvailableNow``), merges each micro-batch into the stored table and
 returns that. Run again later, it continues where it stopped. Merging a
 micro-batch twice changes nothing, so a replay after a failure is harmless.
-Each merge writes the whole table anew: prefer few, large micro-batches.
+A merge rewrites the parts of the table that the micro-batch touches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from segwise.config import DEFAULT_RULES, SheetRules
 from segwise.operators import edits as edit_ops
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.sources.tables import LOAD_COLUMNS, ONLINE_COLUMNS
-from segwise.streaming.stored_table import read_stored, replace_stored, upsert
+from segwise.sources.stored_table import StoredTable, upsert
 
 MEASURES_SCHEMA = ("email string, times bigint, frequency bigint, monetary double, first_order_time timestamp_ntz, "
                    "last_order_time timestamp_ntz, last_synced_at timestamp_ntz")
@@ -49,15 +49,17 @@ def valid_stream(raw: DataFrame, rules: SheetRules = DEFAULT_RULES) -> DataFrame
     return prepare_orders(typed, rules, keep=("synced_at",))
 
 
-def _merge_all(stream: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], table: str,
-               checkpoint_dir: str, schema: str | StructType, mode: str = "append") -> DataFrame:
-    """Merges every micro-batch of ``stream`` into the stored table; returns the table."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        replace_stored(merge(read_stored(batch.sparkSession, table), batch), table)
-
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint_dir: str, mode: str = "append") -> None:
+    """Hands all that is new in ``stream`` to ``store``, batch by batch, and returns when it is done."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(store)
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
-    stored = read_stored(stream.sparkSession, table)
+
+
+def _merge_all(stream: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], table: StoredTable,
+               checkpoint_dir: str, schema: str | StructType, mode: str = "append") -> DataFrame:
+    """Merges every micro-batch of ``stream`` into the stored table; returns the table."""
+    for_each_batch(stream, lambda batch, _: table.merge(batch, merge), checkpoint_dir, mode)
+    stored = table.read(stream.sparkSession)
     return stream.sparkSession.createDataFrame([], schema) if stored is None else stored
 
 
@@ -79,7 +81,7 @@ def stream_customer_measures(spark: SparkSession, landing_dir: str, store_dir: s
         F.max("synced_at").alias("last_synced_at"),
     )
     return _merge_all(measures, lambda stored, batch: upsert(stored, batch, ["email"]),
-                      f"{store_dir}/customer_measures", checkpoint_dir, MEASURES_SCHEMA, "update")
+                      StoredTable(f"{store_dir}/customer_measures", ("email",)), checkpoint_dir, MEASURES_SCHEMA, "update")
 
 
 def stream_daily_source_revenue(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
@@ -99,7 +101,7 @@ def stream_daily_source_revenue(spark: SparkSession, landing_dir: str, store_dir
         F.count_if(late).alias("late_orders"),
     )
     return _merge_all(daily, lambda stored, batch: upsert(stored, batch, ["source", "order_date"]),
-                      f"{store_dir}/daily_revenue", checkpoint_dir, DAILY_SCHEMA, "update")
+                      StoredTable(f"{store_dir}/daily_revenue", ("source", "order_date"), parts=8), checkpoint_dir, DAILY_SCHEMA, "update")
 
 
 def stream_first_orders(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
@@ -116,7 +118,7 @@ def stream_first_orders(spark: SparkSession, landing_dir: str, store_dir: str, c
         new = batch.groupBy("email").agg(first).select("email", "f.source", "f.source_row", "f.order_time", "f.synced_at")
         return new if stored is None else upsert(new, stored, ["email"])
 
-    return _merge_all(orders, merge, f"{store_dir}/first_orders", checkpoint_dir, FIRST_SCHEMA)
+    return _merge_all(orders, merge, StoredTable(f"{store_dir}/first_orders", ("email",)), checkpoint_dir, FIRST_SCHEMA)
 
 
 def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, store_dir: str, checkpoint_dir: str,
@@ -127,8 +129,8 @@ def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, s
     replaces a row only when its sync time is greater, so applying a batch
     again leaves the same table.
     """
-    table = f"{store_dir}/online_rows"
-    if read_stored(spark, table) is None:
-        replace_stored(edit_ops.newest_images(base.select(*ONLINE_COLUMNS)), table)
+    table = StoredTable(f"{store_dir}/online_rows", edit_ops.ROW_KEY)
+    if table.read(spark) is None:
+        table.replace(edit_ops.newest_images(base.select(*ONLINE_COLUMNS)))
     edits = landing_stream(spark, landing_dir, files_per_batch).select(*ONLINE_COLUMNS)
     return _merge_all(edits, edit_ops.merge_sheet_edits, table, checkpoint_dir, edits.schema)

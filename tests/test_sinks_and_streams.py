@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from segwise.operators.edits import merge_sheet_edits
 from segwise.sources.sinks import TargetMissingError, publish_overwrite, publish_snapshot
 from segwise.streaming import jobs as stream_jobs
-from segwise.streaming.stored_table import upsert
+from segwise.sources.stored_table import StoredTable, upsert
 
 PAID, CARD, ONSITE = "已付款", "信用卡", "現場付款"
 RAW_SCHEMA = ("sheet string, row_num bigint, email string, name string, phone string, order_time string, "
