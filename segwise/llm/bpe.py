@@ -21,6 +21,8 @@ from segwise.llm.tokens import IDS, FragmentEncoder
 
 #: White space outside ASCII, in UTF-8.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+#: Texts or ids that a task cuts up at a time, as each becomes many small objects.
+BATCH_BYTES = 1 << 20
 SPACE = b"\t\n\x0b\x0c\r "
 
 
@@ -35,8 +37,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(spec: dict) -> tuple[dict[int, bytes], dict[int, bytes]]:
+    """(vocabulary, added tokens) of a byte-level tokenizer's definition: the bytes of each id."""
+    letters = byte_letters()
+    tokens = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    return tokens, {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def decode(ids: bytes, bytes_of: dict[int, bytes]) -> str:
+    """The text of the ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, IDS).tolist())).decode(errors="replace")
+
+
 class ByteBpe:
-    """Encodes and decodes with a byte-level tokenizer that has no normaliser or prefix space."""
+    """Encodes with a byte-level tokenizer that has no normaliser or prefix space."""
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
@@ -45,12 +59,9 @@ class ByteBpe:
             raise ValueError("the tokenizer isn't plain byte-level BPE")
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("an added token takes in the text around it")
-        letters = byte_letters()
-        tokens = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
-        added = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        tokens, added = token_bytes(spec)
         self.cuts = self._certain_cuts([t for i, t in tokens.items() if i not in added])
         self.added = re.compile(b"|".join(map(re.escape, sorted(added.values(), key=len, reverse=True))) or rb"(?!)")
-        self.bytes_of = tokens | added
         self.encoder = FragmentEncoder(tokenizer_json)
 
     @staticmethod
@@ -89,10 +100,6 @@ class ByteBpe:
         """Ids as little-endian unsigned 32-bit integers."""
         return self.encoder.encode(self.fragments(text)) if text else b""
 
-    def decode(self, ids: bytes) -> str:
-        """The text of the ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, IDS).tolist())).decode(errors="replace")
-
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ids (little-endian unsigned 32-bit integers in one binary).
@@ -104,7 +111,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(shared.value)
-        for batch in bounded(batches):
+        for batch in bounded(batches, BATCH_BYTES):
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             pieces = [bpe.fragments(x) if x else [] for x in texts]
             bpe.encoder.learn({f for x in pieces for f in x})
@@ -120,9 +127,10 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc_id")
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(shared.value)
-        for batch in bounded(batches):
-            texts = [bpe.decode(x or b"") for x in batch.column(1).to_pylist()]
+        tokens, added = token_bytes(json.loads(shared.value))
+        bytes_of = tokens | added
+        for batch in bounded(batches, BATCH_BYTES):
+            texts = [decode(x or b"", bytes_of) for x in batch.column(1).to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [id_col, "ids", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()

@@ -33,7 +33,7 @@ class FragmentEncoder:
         self.known: dict = {}
 
     def learn(self, fragments: Iterable) -> None:
-        new = list(set(fragments) - self.known.keys())
+        new = [x for x in set(fragments) if x not in self.known]
         if len(self.known) + len(new) > self.memory:
             self.known.clear()
             new = list(set(fragments))
