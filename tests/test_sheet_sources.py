@@ -8,12 +8,14 @@ import tempfile
 
 import pytest
 
+from segwise.plans.jobs import segment_sheet_files
 from segwise.sources.sheets import (
     NoSourceLoadedError,
     RepeatedHeaderError,
     conform_columns,
     load_sources,
     read_sheet,
+    read_sheets,
     scan_sources,
 )
 
@@ -97,3 +99,41 @@ def test_row_numbers_continue_across_files(spark):
     assert sorted((r.source_row, r.email) for r in rows) == [
         (2, "a0@x.test"), (3, "a1@x.test"), (4, "a2@x.test"), (5, "b0@x.test"), (6, "b1@x.test"),
     ]
+
+
+def write_files(folder, **texts):
+    os.makedirs(folder)
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+
+def test_files_of_one_sheet_differ_in_column_order(spark, tmp_path):
+    write_files(
+        f"{tmp_path}/split",
+        a="Email,姓名,訂單時間,實際付款金額,付款狀態,付款方式,備註,備註\na@x.test,Ann,2024-01-01 10:00:00,100,已付款,信用卡,x,y\n",
+        b="付款方式,付款狀態,實際付款金額,訂單時間,手機,姓名,Email,email\n信用卡,已付款,50,2024-02-01 10:00:00,0911111111, Bo ,b@x.test,own\n"
+          "信用卡,已付款,60,2024-03-01 10:00:00,,\"A \"\"n\"\"\n, n\",A@x.test,\n",
+    )
+    write_files(f"{tmp_path}/whole", a="Email,姓名,訂單時間,實際付款金額,付款狀態,付款方式\nc@x.test,Cy,,7,已付款,信用卡\n")
+    write_files(f"{tmp_path}/none", a="")
+    sheets = {" <split> ": f"{tmp_path}/split", "whole": f"{tmp_path}/wh*/*.csv", "none": f"{tmp_path}/none", "gone": f"{tmp_path}/gone"}
+    rows, report = read_sheets(spark, sheets)
+    got = [tuple(r) for r in rows.select("sheet", "row_num", "email", "name", "phone", "amount", "note").orderBy("sheet", "row_num").collect()]
+    assert got == [
+        (" <split> ", 2, "a@x.test", "Ann", "", "100", "y"), (" <split> ", 3, "b@x.test", " Bo ", "0911111111", "50", ""),
+        (" <split> ", 4, "A@x.test", 'A "n"\n, n', "", "60", ""), ("whole", 2, "c@x.test", "Cy", None, "7", None),
+    ]
+    assert {tuple(r) for r in report.collect()} == {(" <split> ", "loaded", 3), ("whole", "loaded", 1), ("none", "empty", 0), ("gone", "unreadable", 0)}
+
+    scores = {r.email: (r.name, r.phone, r.monetary, r.times) for r in segment_sheet_files(spark, sheets).collect()}
+    assert scores == {"a@x.test": ('A "n"\n, n', "", 160.0, 2), "b@x.test": (" Bo ", "0911111111", 50.0, 1), "c@x.test": ("Cy", "", 7.0, 1)}
+    with pytest.raises(NoSourceLoadedError):
+        segment_sheet_files(spark, {"none": f"{tmp_path}/none", "gone": f"{tmp_path}/gone"})
+
+
+def test_parquet_sheets_are_numbered_over_files(spark, tmp_path):
+    for name, rows in (("a", [("a@x", "1"), ("b@x", None)]), ("b", [("c@x", "3")])):
+        spark.createDataFrame(rows, "Email string, `實際付款金額` string").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    rows, _ = read_sheets(spark, {"s": f"{tmp_path}/*/part-*"}, "parquet")
+    assert sorted(map(tuple, rows.collect())) == [("s", 2, "a@x", "1"), ("s", 3, "b@x", ""), ("s", 4, "c@x", "3")]
