@@ -135,7 +135,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     secrets = scan_secrets(docs, id_col, text_col).where("is_secret").groupBy(F.col(id_col).alias("_id"))
     last_first = F.sort_array(F.collect_set(F.struct(F.col("start").cast("int").alias("start"), "found")), asc=False)
-    joined = docs.join(secrets.agg(last_first.alias("_secrets")), docs[id_col].eqNullSafe(F.col("_id")), "left")
+    joined = docs.join(secrets.agg(last_first.alias("_secrets")).hint("merge"), docs[id_col].eqNullSafe(F.col("_id")), "left")
 
     def hide(text: Column, s: Column) -> Column:
         size = F.char_length(s["found"])

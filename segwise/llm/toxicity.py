@@ -146,27 +146,31 @@ def _term_counts(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, f"id {kind}, terms array<int>, counts array<int>")
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
-) -> DataFrame:
-    """One row per document: id, score, neighbours (array of id, toxic, cosine).
-
-    ``labels`` (id, label) marks examples as toxic (1) or not (0). At most
-    ``MAX_EXAMPLES`` of them are used, chosen by a hash of their id. Terms
-    that are telling in the examples are counted in all documents, whose
-    counts also give the inverse document frequencies. A document's score is
-    the share of toxic among its nearest examples, each counting by its
-    cosine, with the share among all examples as one more vote. Documents
-    without any telling term have no neighbours; their score is the share of
-    toxic among the examples that have none either.
-
-    A null text counts as empty. Labels that are null, or whose document is
-    missing, are not used; a label given twice counts once, toxic if any row
-    says so. Without usable examples every score is 0. A document that is an
-    example itself is not its own neighbour.
-    """
+class Votes:
+    """What the nearest examples say of a text, from how often it has each term."""
+
+    def __init__(self, index: Examples, idf: np.ndarray, share: float, without: float) -> None:
+        self.index, self.idf = index, idf
+        self.share, self.without = share, without  # toxic share of all examples, and of those without any term
+        self.found: dict[tuple, list[tuple[int, float]]] = {}
+
+    def score(self, own: object, counts: dict[int, int]) -> tuple[float, list[tuple[int, float]]]:
+        """(score, nearest examples with their cosines) of document ``own``, which isn't its own neighbour."""
+        key = tuple(sorted(counts.items()))
+        if key not in self.found:
+            if len(self.found) > 100_000:
+                self.found.clear()
+            self.found[key] = self.index.nearest(normalised(counts, self.idf), NEIGHBOURS + 1)
+        near = [(p, s) for p, s in self.found[key] if self.index.ids[p] != own][:NEIGHBOURS]
+        if not near:
+            return self.without, near
+        votes = sum(s * self.index.toxic[p] for p, s in near)
+        return float(votes + self.share * PRIOR_VOTES) / (sum(s for _, s in near) + PRIOR_VOTES), near
+
+
+def _fit(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> tuple[dict[str, int], DataFrame, Votes]:
+    """(numbered terms, their counts in all documents, votes) from ``docs`` (id, text) and their labels."""
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
     usable = usable.agg(F.max(F.col(label_col).cast("int")).alias("toxic"))
     usable = usable.orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
@@ -187,24 +191,40 @@ def score_toxicity(
     share = float(toxic.mean()) if len(toxic) else 0.0
     without = (sum(rest) + share * PRIOR_VOTES) / (len(rest) + PRIOR_VOTES)
     index = Examples([known[i].id for i in told], toxic[told], [vectors[i] for i in told], len(vocabulary))
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps((index, idf)))
+    return vocabulary, counted, Votes(index, idf, share, without)
+
+
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> DataFrame:
+    """One row per document: id, score, neighbours (array of id, toxic, cosine).
+
+    ``labels`` (id, label) marks examples as toxic (1) or not (0). At most
+    ``MAX_EXAMPLES`` of them are used, chosen by a hash of their id. Terms
+    that are telling in the examples are counted in all documents, whose
+    counts also give the inverse document frequencies. A document's score is
+    the share of toxic among its nearest examples, each counting by its
+    cosine, with the share among all examples as one more vote. Documents
+    without any telling term have no neighbours; their score is the share of
+    toxic among the examples that have none either.
+
+    A null text counts as empty. Labels that are null, or whose document is
+    missing, are not used; a label given twice counts once, toxic if any row
+    says so. Without usable examples every score is 0. A document that is an
+    example itself is not its own neighbour.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    _, counted, votes = _fit(docs, labels, id_col, label_col)
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(votes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, idf = cloudpickle.loads(shared.value)
-        found: dict = {}
+        votes = cloudpickle.loads(shared.value)
         for batch in bounded(batches):
             scores, evidence = [], []
             for own, terms, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                key = tuple(sorted(zip(terms, counts)))
-                if key not in found:
-                    if len(found) > 100_000:
-                        found.clear()
-                    found[key] = index.nearest(normalised(dict(key), idf), NEIGHBOURS + 1)
-                near = [(p, s) for p, s in found[key] if index.ids[p] != own][:NEIGHBOURS]
-                votes = sum(s * index.toxic[p] for p, s in near)
-                weight = sum(s for _, s in near)
-                scores.append(float(votes + share * PRIOR_VOTES) / (weight + PRIOR_VOTES) if near else without)
-                evidence.append([{"id": index.ids[p], "toxic": int(index.toxic[p]), "cosine": s} for p, s in near])
+                score, near = votes.score(own, dict(zip(terms, counts)))
+                scores.append(score)
+                evidence.append([{"id": votes.index.ids[p], "toxic": int(votes.index.toxic[p]), "cosine": s} for p, s in near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, neighbours)],
                 [id_col, "score", "neighbours"],
@@ -216,3 +236,25 @@ def score_toxicity(
     return counted.mapInArrow(
         run, f"`{id_col}` {id_type}, score double, neighbours array<struct<id:{id_type},toxic:int,cosine:double>>"
     )
+
+
+def without_toxic(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> DataFrame:
+    """``docs`` with all columns, less the rows whose text ``score_toxicity`` scores 0.5 or more.
+
+    Each row is judged by its own text where it stands: no text is shuffled,
+    and rows that repeat an id are kept or dropped on their own.
+    """
+    vocabulary, _, votes = _fit(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labels, id_col, label_col)
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocabulary, votes)))
+    own, text = docs.columns.index(id_col), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, votes = cloudpickle.loads(shared.value)
+        known = KnownTerms(vocabulary)
+        for batch in bounded(batches):
+            rows = zip(batch.column(own).to_pylist(), batch.column(text).to_pylist())
+            yield batch.filter(pa.array([votes.score(i, known.count(x))[0] < 0.5 for i, x in rows], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
