@@ -1,7 +1,8 @@
 """Cleans the stored documents and packs them into training sequences, stage by stage.
 
 Every stage reads all that the one before kept, and all but the last return
-the columns of ``documents``.
+the columns of ``documents``. Rows that repeat an id or have none are documents
+of their own; null texts count as empty, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from segwise.session import run_folder, write_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier not toxic, learned from all labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    toxic = toxicity.score_toxicity(docs, labels).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, labels)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +28,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    numbered = _numbered(docs)
+    copies = near_dedup.near_duplicates(numbered, id_col="_row").where("NOT kept").select("_row")
+    return numbered.join(copies.hint("merge"), "_row", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,18 +40,21 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The parts of all documents in training sequences, with their place and text."""
-    # Ids can be missing or repeated, so each document gets a stored number of its own.
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source")
-    docs = write_table(numbered, run_folder(spark, "numbered_documents"))
+    docs = _numbered(docs.select("doc_id", "text", "source"))
     items = docs.select(
-        F.col("row").alias("id"), F.char_length("text").alias("size"), "source", F.md5("text").alias("cluster")
+        F.col("_row").alias("id"), F.char_length("text").alias("size"), "source", F.md5("text").alias("cluster")
     )
-    places = packing.pack_documents(items, PACK_CHARS).withColumnRenamed("id", "row")
+    places = packing.pack_documents(items, PACK_CHARS).withColumnRenamed("id", "_row")
     part = F.substring("text", (F.col("doc_start") + 1).cast("int"), F.col("size").cast("int"))
-    joined = places.join(docs.select("row", "doc_id", "text"), "row")
+    joined = places.join(docs.select("_row", "doc_id", "text").hint("merge"), "_row")
     return joined.select("pack_id", "pack_start", "doc_id", "doc_start", "size", part.alias("text"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number for each row, since ids can be missing or repeated."""
+    return write_table(docs.withColumn("_row", F.monotonically_increasing_id()), run_folder(docs.sparkSession, "numbered_documents"))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long"))
 
