@@ -11,10 +11,6 @@ aggregations:
    each interval. A running count over the (small) interval contents pins
    the exact value at every rank.
 
-Small columns (up to ``SMALL_COLUMN`` values) skip the intervals: Spark's
-exact ``percentile`` is asked for percentages chosen so that (n - 1) * p is
-exactly the wanted rank, where it returns that order statistic without
-interpolating; one aggregation serves every column.
 If an interval misses a rank it is widened and the rank resolved again, so
 the answer is always exact.
 
@@ -36,8 +32,6 @@ QUARTILES: tuple[float, ...] = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # Relative rank error of the locating sketch.
 DEFAULT_ACCURACY = 10_000
-# Up to this many values a column is resolved in one interval spanning it.
-SMALL_COLUMN = 200_000
 
 
 @dataclass(frozen=True)
@@ -132,64 +126,12 @@ def _resolve(df: DataFrame, plan: dict[tuple, list[tuple[float, float, list[int]
     return {(row.g, row.c, row.r): row.x for row in hits.collect()}
 
 
-def rank_percentage(r: int, n: int) -> float | None:
-    """A percentage p with (n - 1) * p == r exactly in double arithmetic, if one is near r / (n - 1)."""
-    if n == 1:
-        return 0.0
-    p = r / (n - 1)
-    for _ in range(8):
-        prod = (n - 1) * p
-        if prod == r:
-            return p
-        p = math.nextafter(p, math.inf if prod < r else -math.inf)
-    return None
-
-
-def _resolve_small(df: DataFrame, ranks: dict[tuple, tuple[int, list[int]]], group: str | None) -> dict[tuple, float]:
-    """Exact r-th smallest values of small columns, one aggregation per group.
-
-    ``ranks`` maps (group value, column) to (n, wanted ranks). A rank whose
-    percentage cannot be hit exactly uses ``percentile_disc`` at (r + 0.5) / n.
-    """
-    by_group: dict = {}
-    for (g, c), (n, rs) in ranks.items():
-        hits = [(r, rank_percentage(r, n)) for r in rs]
-        by_group.setdefault(g, []).append((c, n, hits))
-    parts = []
-    for i, (g, cols) in enumerate(by_group.items()):
-        rows = df if group is None else df.where(F.col(group) == F.lit(g))
-        exprs, keys = [], []
-        for c, n, hits in cols:
-            exact = [(r, p) for r, p in hits if p is not None]
-            if exact:
-                values = F.percentile(F.col(c).cast("double"), [p for _, p in exact])
-                for k, (r, _) in enumerate(exact):
-                    keys.append((c, r))
-                    exprs.append(values[k])
-            for r, p in hits:
-                if p is None:
-                    keys.append((c, r))
-                    exprs.append(F.expr(f"percentile_disc({(r + 0.5) / n!r}) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))"))
-        agg = rows.agg(F.array(*[F.struct(F.lit(k).alias("k"), e.alias("x")) for k, e in enumerate(exprs)]).alias("a"))
-        parts.append((g, keys, agg.select(F.lit(i).alias("i"), F.explode("a").alias("s")).select("i", "s.k", "s.x")))
-    out = parts[0][2]
-    for _, _, part in parts[1:]:
-        out = out.unionByName(part)
-    found = {}
-    for row in out.collect():
-        g, keys, _ = parts[row.i]
-        c, r = keys[row.k]
-        found[(g, c, r)] = row.x
-    return found
-
-
 def grouped_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     group: str | None,
     probs: Sequence[float] = QUARTILES,
     accuracy: int = DEFAULT_ACCURACY,
-    small_column: int = SMALL_COLUMN,
 ) -> dict[tuple, ColumnQuantiles]:
     """Exact percentiles of each column within each value of ``group``.
 
@@ -222,21 +164,16 @@ def grouped_quantiles(
 
     needed = {key: _ranks(v[0], probs) for key, v in info.items() if v[0] > 0}
     wanted: dict[tuple, list[tuple[float, float, int]]] = {}
-    small: dict[tuple, tuple[int, list[int]]] = {}
     for key, rank_list in needed.items():
         n, vmin, vmax, approx = info[key]
         for p, (lo_r, hi_r, _) in zip(probs, rank_list):
             for r in {lo_r, hi_r}:
                 if r in (0, n - 1) or vmin == vmax:
                     continue
-                if n <= small_column:
-                    if r not in small.setdefault(key, (n, []))[1]:
-                        small[key][1].append(r)
-                else:
-                    lo = approx.get(min(1.0, max(0.0, p - eps)), vmin)
-                    hi = approx.get(min(1.0, max(0.0, p + eps)), vmax)
-                    wanted.setdefault(key, []).append((min(lo, hi), max(lo, hi), r))
-    found: dict[tuple, float] = _resolve_small(df, small, group) if small else {}
+                lo = approx.get(min(1.0, max(0.0, p - eps)), vmin)
+                hi = approx.get(min(1.0, max(0.0, p + eps)), vmax)
+                wanted.setdefault(key, []).append((min(lo, hi), max(lo, hi), r))
+    found: dict[tuple, float] = {}
     while wanted:
         found.update(_resolve(df, {key: _merge(iv) for key, iv in wanted.items()}, group))
         retry: dict[tuple, list[tuple[float, float, int]]] = {}
@@ -276,13 +213,12 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float] = QUARTILES,
     accuracy: int = DEFAULT_ACCURACY,
-    small_column: int = SMALL_COLUMN,
 ) -> dict[str, ColumnQuantiles]:
     """Exact linearly interpolated percentiles of each column's non-null values.
 
     Only a few numbers per column reach the driver.
     """
-    grouped = grouped_quantiles(df, columns, None, probs, accuracy, small_column)
+    grouped = grouped_quantiles(df, columns, None, probs, accuracy)
     return {c: grouped[(None, c)] for c in columns}
 
 

@@ -46,6 +46,7 @@ from segwise.plans.common import (
 from segwise.session import checkpointed, run_folder, save_result, write_table
 from segwise.sources import sinks
 from segwise.sources.sheets import NoSourceLoadedError, read_sheets
+from segwise.sources.stored_table import StoredTable
 from segwise.sources.tables import (
     LOAD_COLUMNS,
     RAW_COLUMNS,
@@ -471,9 +472,19 @@ def merged_online_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edit_ops.merge_sheet_edits(online_rows(spark, tables_dir, "signup_rows"), online_rows(spark, tables_dir, "row_edits"))
 
 
-def merge_sheet_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest image of each online sheet row, stored as the current-rows table."""
-    return save_result(merged_online_rows(spark, tables_dir), "current_rows")
+def merge_sheet_edits(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Newest image of each online sheet row, kept in the current-rows table in folder ``store``.
+
+    A later run with the same folder finds the table and upserts into it;
+    images it has seen change nothing. Without a folder the table is a new one.
+    """
+    table = StoredTable(store or run_folder(spark, "current_rows"), edit_ops.ROW_KEY)
+    if table.read(spark) is None:
+        table.replace(merged_online_rows(spark, tables_dir))
+    else:
+        table.merge(sheet_images(spark, tables_dir), edit_ops.merge_sheet_edits)
+    stored_rows = table.read(spark)
+    return merged_online_rows(spark, tables_dir) if stored_rows is None else stored_rows
 
 
 def raw_after_edits(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
@@ -482,10 +493,16 @@ def raw_after_edits(spark: SparkSession, tables_dir: str, current: DataFrame | N
     return select_load_columns(current, "current rows").unionByName(onsite)
 
 
-def segment_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Customer scores after applying sheet edits; replaces the stored scores."""
+def segment_after_edits(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Customer scores after applying sheet edits.
+
+    With a folder ``store`` they replace the scores that an earlier run left there.
+    """
     orders = order_ops.prepare_orders(raw_after_edits(spark, tables_dir))
-    return stored_segmentation(orders, "segment_after_edits", as_of)
+    scores = stored_segmentation(orders, "segment_after_edits", as_of)
+    if store:
+        StoredTable(store, ("email",)).replace(scores)
+    return scores
 
 
 def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def test_exact_quantiles_match_percentile_on_large_column(spark):
         (F.col("id") % 13).cast("double").alias("tied"),
     )
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    ours = exact_quantiles(df, ["x", "tied"], probs, accuracy=1_000, small_column=1_000)
+    ours = exact_quantiles(df, ["x", "tied"], probs, accuracy=1_000)
     ref = df.agg(
         F.percentile("x", list(probs)).alias("x"), F.percentile("tied", list(probs)).alias("tied")
     ).collect()[0]

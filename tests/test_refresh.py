@@ -89,6 +89,16 @@ def test_refresh_takes_in_what_is_new(spark, sf001, tmp_path):
     assert "r1_boundary" in third.columns and set(third.columns) > {r.source for r in jobs.list_sources(spark, sf001).collect()}
 
 
+def test_later_runs_find_rows_and_scores(spark, sf001, tmp_path):
+    rows, scores = StoredTable(f"{tmp_path}/rows", ("sheet", "row_num")), StoredTable(f"{tmp_path}/scores", ("email",))
+    scores.replace(spark.createDataFrame([("gone@x",)], "email string"))
+    for _ in range(2):
+        merged = jobs.merge_sheet_edits(spark, sf001, rows.path)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.merge_sheet_edits(spark, sf001).collect()))
+    after = jobs.segment_after_edits(spark, sf001, store=scores.path)
+    assert content(spark, scores) == sorted(map(tuple, after.collect()))
+
+
 def test_months_end_on_the_last_day():
     assert add_months(dt.date(2026, 7, 31), -1) == dt.date(2026, 6, 30)
     assert add_months(dt.date(2024, 1, 30), 1) == dt.date(2024, 2, 29)
