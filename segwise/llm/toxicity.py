@@ -4,27 +4,26 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segwise.llm.text import bounded
 from segwise.session import run_folder, write_table
 
-#: Labelled documents that examples are taken from, at most.
-MAX_EXAMPLES = 20_000
-#: Terms of the index, at most: those that most labelled toxic documents have.
-MAX_TERMS = 20_000
-#: Examples in one block of the index.
-BLOCK = 64
-#: Neighbours that vote, and votes that the share of toxic examples counts for.
-NEIGHBOURS, PRIOR_VOTES = 15, 1.0
+#: Labelled documents of each label that serve as examples, at most.
+MAX_EXAMPLES = 1_500
+#: Examples in one block of the index, and the most frequent terms, for which blocks have bounds.
+BLOCK, COMMON = 64, 512
+#: How many neighbours may vote; the examples decide which number tells them apart best.
+NEIGHBOURS = (25, 50, 100)
+#: Neighbours returned as evidence.
+EVIDENCE = 5
 
 _WORD = re.compile(r"\w+")
 
@@ -43,155 +42,216 @@ class KnownTerms(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         known = self.vocabulary
         self[chunk] = value = tuple(known[t] for t in terms_of(chunk) if t in known)
         return value
 
-    def count(self, text: str | None) -> Counter:
-        return Counter(chain.from_iterable(map(self.__getitem__, (text or "").split())))
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's distinct terms and how often it has each; a null text has none."""
+        found = chain.from_iterable(map(self.__getitem__, (text or "").split()))
+        return np.unique(np.fromiter(found, np.int64), return_counts=True)
+
+
+def tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weights of a text's terms, as a vector of length 1."""
+    weights = (1 + np.log(counts)) * idf[terms]
+    return weights / (math.sqrt(weights @ weights) or 1.0)
 
 
 class Examples:
-    """Labelled TF-IDF vectors in blocks, with the greatest weight of each term in each block."""
+    """Labelled TF-IDF vectors, in blocks that know the greatest weight of each common term.
+
+    Rare terms have posting lists. Common ones, which would have the longest
+    lists, are kept as a dense table that is read only for the blocks whose
+    bound can still reach the nearest examples.
+    """
 
-    def __init__(self, ids: list, toxic: np.ndarray, vectors: list[dict[int, float]], terms: int) -> None:
+    def __init__(self, ids: list, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
         # Examples that share their heaviest term stand together, which keeps the bounds of other blocks low.
-        order = sorted(range(len(ids)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
-        self.ids = [ids[i] for i in order]
-        self.toxic = toxic[order] if order else toxic[:0]
+        order = sorted(range(len(ids)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()] if len(vectors[i][0]) else -1, i))
+        self.ids, self.toxic = [ids[i] for i in order], np.asarray(toxic)[order] if order else np.zeros(0)
         self.blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((terms, self.blocks), np.float32)
-        rows = sorted((at // BLOCK * terms + t, at, w) for at, i in enumerate(order) for t, w in vectors[i].items())
-        self.keys = np.array([r[0] for r in rows], np.int64)
-        self.owners = np.array([r[1] for r in rows], np.int64)
-        self.weights = np.array([r[2] for r in rows], np.float64)
-        for key, _, weight in rows:
-            block, term = divmod(key, terms)
-            # Rounded up, so that a bound is never below a score.
-            self.most[term, block] = max(self.most[term, block], np.nextafter(np.float32(weight), np.float32(2)))
-
-    def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[int, float]]:
-        """(place, cosine) of the k most similar examples, exactly; ties go to the first places.
-
-        Blocks are scored by descending bound, until the next bound can't
-        reach the k-th best cosine.
-        """
-        if not vector or not self.blocks:
-            return []
-        terms = np.fromiter(vector, np.int64, len(vector))
-        weights = np.fromiter(vector.values(), np.float64, len(vector))
-        bounds = weights @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0]:
+        term = np.concatenate([np.zeros(0, np.int64), *(vectors[i][0] for i in order)])
+        weight = np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])
+        owner = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+
+        common = np.argsort(-np.bincount(term, minlength=terms), kind="stable")[:COMMON]
+        self.column = np.full(terms, -1)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[term] >= 0
+        self.table = np.zeros((self.blocks, BLOCK, COMMON), np.float32)
+        self.table.reshape(-1, COMMON)[owner[dense], self.column[term[dense]]] = weight[dense]
+        self.most = self.table.max(axis=1)
+
+        by_term = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        self.owners, self.weights = owner[by_term], weight[by_term].astype(np.float32)
+        self.starts = np.searchsorted(term[by_term], np.arange(terms + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(places, cosines) of the k most similar examples that share a term, exactly; ties go to the first places."""
+        column = self.column[terms]
+        query = np.zeros(COMMON, np.float32)
+        query[column[column >= 0]] = weights[column >= 0]
+        low, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        posting = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+        scores = np.bincount(
+            self.owners[posting], np.repeat(weights.astype(np.float32), size) * self.weights[posting], minlength=self.blocks * BLOCK
+        ).reshape(-1, BLOCK)
+
+        bounds = scores.max(axis=1, initial=0) + self.most @ query
+        by_bound = np.argsort(-bounds, kind="stable")
+        places, cosines, step = np.zeros(0, np.int64), np.zeros(0), max(1, self.blocks // 3)
+        for at in range(0, self.blocks, step):
+            if bounds[by_bound[at]] <= 0 or len(cosines) == k and bounds[by_bound[at]] < cosines[-1] - 1e-5:
                 break
-            low = np.searchsorted(self.keys, block * len(self.most) + terms)
-            high = np.searchsorted(self.keys, block * len(self.most) + terms, "right")
-            scores = np.zeros(BLOCK)
-            for i, j, weight in zip(low.tolist(), high.tolist(), weights.tolist()):
-                scores[self.owners[i:j] - block * BLOCK] += weight * self.weights[i:j]
-            best += [(-float(scores[i]), block * BLOCK + i) for i in np.flatnonzero(scores).tolist()]
-            best = sorted(best)[:k]
-        return [(place, -score) for score, place in best]
+            blocks = by_bound[at : at + step]
+            found = np.concatenate([scores[b] + self.table[b] @ query for b in blocks])
+            places = np.concatenate([places, (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()[found > 0]])
+            cosines = np.concatenate([cosines, found[found > 0]])
+            best = np.lexsort((places, -cosines))[:k]
+            places, cosines = places[best], cosines[best]
+        return places, cosines
+
 
+class Votes:
+    """What the nearest examples say of a text, from the terms it has."""
 
-def normalised(counts: dict[int, int], idf: np.ndarray) -> dict[int, float]:
-    weights = {t: (1 + math.log(n)) * idf[t] for t, n in counts.items()}
-    length = math.sqrt(sum(w * w for w in weights.values()))
-    return {t: w / length for t, w in weights.items()} if length else {}
+    def __init__(self, index: Examples, idf: np.ndarray) -> None:
+        self.index, self.idf = index, idf
+        self.place_of = {own: place for place, own in enumerate(index.ids)}
+        self.voters, self.slope, self.offset = NEIGHBOURS[0], 1.0, 0.0
+
+    def calibrate(self, rows: list[tuple[object, np.ndarray, np.ndarray]], toxic: np.ndarray, weights: np.ndarray) -> None:
+        """Learn from the examples' own votes how many should vote, and how often a text with such votes is toxic."""
+        near = [self.near(*row) for row in rows]
+        fits = []
+        for voters in NEIGHBOURS:
+            odds = np.array([self.odds(*x, voters) for x in near])
+            fits.append((*calibrated(odds, toxic, weights), voters))
+        _, self.slope, self.offset, self.voters = min(fits)
+
+    def near(self, own: object, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places, cosines) of the nearest examples of document ``own``, which isn't its own neighbour."""
+        places, cosines = self.index.nearest(terms, tf_idf(terms, counts, self.idf), max(NEIGHBOURS) + 1)
+        others = places != self.place_of.get(own, -1)
+        return places[others], cosines[others]
+
+    def odds(self, places: np.ndarray, cosines: np.ndarray, voters: int) -> float:
+        """Log odds of the votes for toxic, each neighbour counting by its cosine; 0 without neighbours."""
+        cosines = cosines[:voters]
+        total = cosines.sum() or 1.0
+        toxic = cosines @ self.index.toxic[places[:voters]]
+        return math.log((toxic / total + 0.01) / ((cosines.sum() - toxic) / total + 0.01))
+
+    def score(self, own: object, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[int, float]]]:
+        """(calibrated probability of being toxic, the nearest examples as evidence)."""
+        if not self.index.ids:
+            return 0.0, []
+        places, cosines = self.near(own, terms, counts)
+        odds = self.slope * self.odds(places, cosines, self.voters) + self.offset
+        evidence = list(zip(places[:EVIDENCE].tolist(), cosines[:EVIDENCE].tolist()))
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))), evidence
+
+
+def calibrated(odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
+    """(loss, slope, offset) of the logistic curve from log odds of votes to the share of toxic, by Newton's method."""
+    x = np.column_stack([odds, np.ones(len(odds))])
+    fitted = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
+        slope = x.T @ (weights * (toxic - p)) - 0.01 * fitted
+        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
+        fitted = fitted + np.clip(step, -2, 2)
+    log_odds = np.clip(x @ fitted, -30, 30)
+    loss = weights @ np.log1p(np.exp(np.where(toxic == 1, -log_odds, log_odds)))
+    return float(loss), float(fitted[0]), float(fitted[1])
 
 
 def _vocabulary(examples: DataFrame) -> dict[str, int]:
-    """Terms that are far more frequent in toxic examples than in others, numbered."""
+    """All terms of the examples, numbered."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in bounded(batches):
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic].update({t for chunk in set((text or "").split()) for t in terms_of(chunk)})
-        terms = list(seen[0] | seen[1])
-        yield pa.record_batch(
-            [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in seen)],
-            ["term", "clean", "toxic"],
-        )
-
-    counts = examples.select("text", "toxic").mapInArrow(run, "term string, clean long, toxic long")
-    totals = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    share = lambda name, label: (F.col(name) + 0.5) / (totals.get(label, 0) + 1)
-    telling = counts.where((F.col("toxic") >= 5) & (share("toxic", 1) > 7 * share("clean", 0)))
-    rows = telling.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).select("term").collect()
+            chunks = {chunk for text in batch.column(0).to_pylist() for chunk in (text or "").split()}
+            yield pa.record_batch([pa.array(list({t for c in chunks for t in terms_of(c)}), pa.string())], ["term"])
+
+    rows = examples.select("text").mapInArrow(run, "term string").distinct().orderBy("term").collect()
     return {r.term: i for i, r in enumerate(rows)}
 
 
-def _term_counts(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _term_counts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``docs`` (id, text) as (id, terms, counts), with the terms that the vocabulary has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KnownTerms(shared.value)
+        known = KnownTerms(vocabulary.value)
         for batch in bounded(batches):
-            counts = [known.count(x) for x in batch.column(1).to_pylist()]
-            yield pa.record_batch(
-                [
-                    batch.column(0),
-                    pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                    pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())),
-                ],
-                ["id", "terms", "counts"],
-            )
+            found = [known.count(x) for x in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *(len(terms) for terms, _ in found)]).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, np.concatenate(x).astype(np.int32)) for x in zip(*found)]
+            yield pa.record_batch([batch.column(0), *lists], ["id", "terms", "counts"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text").mapInArrow(run, f"id {kind}, terms array<int>, counts array<int>")
 
 
-class Votes:
-    """What the nearest examples say of a text, from how often it has each term."""
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
+    """(id, terms, counts) of each row."""
+    ends = batch.column(1).offsets.to_numpy()
+    terms, counts = (batch.column(i).values.to_numpy() for i in (1, 2))
+    shift = batch.column(2).offsets.to_numpy()[0] - ends[0]
+    for own, low, high in zip(batch.column(0).to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
+        yield own, terms[low:high], counts[low + shift : high + shift]
 
-    def __init__(self, index: Examples, idf: np.ndarray, share: float, without: float) -> None:
-        self.index, self.idf = index, idf
-        self.share, self.without = share, without  # toxic share of all examples, and of those without any term
-        self.found: dict[tuple, list[tuple[int, float]]] = {}
-
-    def score(self, own: object, counts: dict[int, int]) -> tuple[float, list[tuple[int, float]]]:
-        """(score, nearest examples with their cosines) of document ``own``, which isn't its own neighbour."""
-        key = tuple(sorted(counts.items()))
-        if key not in self.found:
-            if len(self.found) > 100_000:
-                self.found.clear()
-            self.found[key] = self.index.nearest(normalised(counts, self.idf), NEIGHBOURS + 1)
-        near = [(p, s) for p, s in self.found[key] if self.index.ids[p] != own][:NEIGHBOURS]
-        if not near:
-            return self.without, near
-        votes = sum(s * self.index.toxic[p] for p, s in near)
-        return float(votes + self.share * PRIOR_VOTES) / (sum(s for _, s in near) + PRIOR_VOTES), near
-
-
-def _fit(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> tuple[dict[str, int], DataFrame, Votes]:
-    """(numbered terms, their counts in all documents, votes) from ``docs`` (id, text) and their labels."""
+
+def _inverse_frequencies(counted: DataFrame, size: int) -> np.ndarray:
+    """Inverse document frequency of each of ``size`` terms; each task adds up its documents first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, np.int64)
+        for batch in batches:
+            seen += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        terms = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(terms), pa.array(seen[terms])], ["term", "n"])
+
+    total, idf = counted.count(), np.zeros(size)
+    sums = counted.select("terms").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    for term, n in sums.collect():
+        idf[term] = math.log(1 + total / n)
+    return idf
+
+
+def _chosen_examples(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> tuple[DataFrame, dict[int, int]]:
+    """((id, toxic, text) of the examples, number of usable labels of each kind)."""
     spark = docs.sparkSession
     usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
     usable = usable.agg(F.max(F.col(label_col).cast("int")).alias("toxic"))
-    usable = usable.orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
     usable = write_table(usable, run_folder(spark, "toxicity_labels"))
-    examples = write_table(docs.join(F.broadcast(usable), "id"), run_folder(spark, "toxicity_examples"))
-    vocabulary = _vocabulary(examples)
+    clean, toxic = (usable.where(F.col("toxic") == x).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES) for x in (0, 1))
+    found = docs.join(F.broadcast(clean.unionByName(toxic)), "id").dropDuplicates(["id"])
+    totals = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    return write_table(found, run_folder(spark, "toxicity_examples")), totals
+
+
+def _fit(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> tuple[Broadcast, DataFrame, Votes]:
+    """(numbered terms, their counts in all documents, votes) from ``docs`` (id, text) and their labels."""
+    spark = docs.sparkSession
+    examples, totals = _chosen_examples(docs, labels, id_col, label_col)
+    terms = _vocabulary(examples)
+    vocabulary = spark.sparkContext.broadcast(terms)
     counted = write_table(_term_counts(docs, vocabulary), run_folder(spark, "toxicity_terms"))
+    idf = _inverse_frequencies(counted, len(terms))
 
-    total = counted.count()
-    idf = np.zeros(len(vocabulary))
-    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        idf[term] = math.log(1 + total / n)
-    known = counted.join(F.broadcast(usable), "id").dropDuplicates(["id"]).orderBy("id").collect()
-    vectors = [normalised(dict(zip(r.terms, r.counts)), idf) for r in known]
-    told = [i for i, v in enumerate(vectors) if v]
-    rest = [r.toxic for r, v in zip(known, vectors) if not v]
-    toxic = np.array([r.toxic for r in known], np.int64)
-    share = float(toxic.mean()) if len(toxic) else 0.0
-    without = (sum(rest) + share * PRIOR_VOTES) / (len(rest) + PRIOR_VOTES)
-    index = Examples([known[i].id for i in told], toxic[told], [vectors[i] for i in told], len(vocabulary))
-    return vocabulary, counted, Votes(index, idf, share, without)
+    toxic = {r.id: r.toxic for r in examples.select("id", "toxic").collect()}
+    known = [(r.id, np.array(r.terms, int), np.array(r.counts, int)) for r in _term_counts(examples, vocabulary).orderBy("id").collect()]
+    labels_of = np.array([toxic[own] for own, _, _ in known], int)
+    votes = Votes(Examples([r[0] for r in known], labels_of, [(t, tf_idf(t, n, idf)) for _, t, n in known], len(terms)), idf)
+    if known:
+        # Each label weighs as much as it has labelled documents, not examples.
+        weights = np.array([totals[x] for x in labels_of]) / np.bincount(labels_of)[labels_of]
+        votes.calibrate(known, labels_of, weights / weights.mean())
+    return vocabulary, counted, votes
 
 
 def score_toxicity(
@@ -199,19 +259,19 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per document: id, score, neighbours (array of id, toxic, cosine).
 
-    ``labels`` (id, label) marks examples as toxic (1) or not (0). At most
-    ``MAX_EXAMPLES`` of them are used, chosen by a hash of their id. Terms
-    that are telling in the examples are counted in all documents, whose
-    counts also give the inverse document frequencies. A document's score is
-    the share of toxic among its nearest examples, each counting by its
-    cosine, with the share among all examples as one more vote. Documents
-    without any telling term have no neighbours; their score is the share of
-    toxic among the examples that have none either.
-
-    A null text counts as empty. Labels that are null, or whose document is
-    missing, are not used; a label given twice counts once, toxic if any row
-    says so. Without usable examples every score is 0. A document that is an
-    example itself is not its own neighbour.
+    ``labels`` (id, label) marks documents as toxic (1) or not (0). At most
+    ``MAX_EXAMPLES`` of each label serve as examples, chosen by a hash of
+    their id. All their terms are counted in all documents, which also gives
+    the inverse document frequencies. The nearest examples of a document vote,
+    each by its cosine. The examples' own votes, each without itself, tell how
+    often a document with such votes is toxic; that share is the score. The
+    nearest ``EVIDENCE`` examples are returned with it.
+
+    A null text counts as empty; it has no neighbours, and its votes are even.
+    Labels that are null, or whose document is missing, are not used; a label
+    given twice counts once, toxic if any row says so. Without usable examples
+    every score is 0. A document that is an example itself is not its own
+    neighbour.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     _, counted, votes = _fit(docs, labels, id_col, label_col)
@@ -221,8 +281,8 @@ def score_toxicity(
         votes = cloudpickle.loads(shared.value)
         for batch in bounded(batches):
             scores, evidence = [], []
-            for own, terms, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                score, near = votes.score(own, dict(zip(terms, counts)))
+            for row in _rows(batch):
+                score, near = votes.score(*row)
                 scores.append(score)
                 evidence.append([{"id": votes.index.ids[p], "toxic": int(votes.index.toxic[p]), "cosine": s} for p, s in near])
             yield pa.RecordBatch.from_arrays(
@@ -247,14 +307,13 @@ def without_toxic(
     and rows that repeat an id are kept or dropped on their own.
     """
     vocabulary, _, votes = _fit(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labels, id_col, label_col)
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps((vocabulary, votes)))
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(votes))
     own, text = docs.columns.index(id_col), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, votes = cloudpickle.loads(shared.value)
-        known = KnownTerms(vocabulary)
+        votes, known = cloudpickle.loads(shared.value), KnownTerms(vocabulary.value)
         for batch in bounded(batches):
             rows = zip(batch.column(own).to_pylist(), batch.column(text).to_pylist())
-            yield batch.filter(pa.array([votes.score(i, known.count(x))[0] < 0.5 for i, x in rows], pa.bool_()))
+            yield batch.filter(pa.array([votes.score(i, *known.count(x))[0] < 0.5 for i, x in rows], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

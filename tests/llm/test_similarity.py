@@ -42,13 +42,27 @@ def test_links_are_found_after_a_hub_without_any(spark, monkeypatch):
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(4)
-    idf = rng.uniform(1, 5, 300)
-    bags = [{int(t): int(n) for t, n in zip(rng.choice(300, 6, replace=False), rng.integers(1, 5, 6))} for _ in range(900)]
-    vectors = [toxicity.normalised(b, idf) for b in bags]
-    index = toxicity.Examples(list(range(800)), np.zeros(800, int), vectors[:800], 300)
-    for query in vectors[800:]:
-        every = sorted((sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors[:800]), reverse=True)[:15]
-        assert np.allclose([s for _, s in index.nearest(query)], [s for s in every if s > 0])
+    idf = rng.uniform(1, 5, 2000)
+    spread = 1 / np.arange(1, 2001)
+    vectors = []
+    for _ in range(900):
+        terms = np.sort(rng.choice(2000, 30, replace=False, p=spread / spread.sum()))
+        vectors.append((terms, toxicity.tf_idf(terms, rng.integers(1, 5, 30), idf)))
+    dense = np.zeros((900, 2000))
+    for row, (terms, weights) in zip(dense, vectors):
+        row[terms] = weights
+    index = toxicity.Examples(list(range(800)), np.zeros(800, int), vectors[:800], 2000)
+    for query, row in zip(vectors[800:], dense[800:]):
+        places, cosines = index.nearest(*query, 15)
+        assert np.allclose(cosines, np.sort(dense[:800] @ row)[::-1][:15], atol=1e-5)
+        assert np.allclose(dense[[index.ids[p] for p in places]] @ row, cosines, atol=1e-5)
+
+
+def test_every_shared_term_gives_neighbours(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "two three"), (3, "four"), (4, None)], "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id int, toxic int")
+    got = {r.doc_id: [n.id for n in r.neighbours] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert got == {1: [], 2: [1], 3: [], 4: []}
 
 
 def test_toxic_words_are_learned(spark):
