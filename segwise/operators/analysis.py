@@ -21,19 +21,18 @@ from segwise.session import checkpointed
 def source_overlap(pairs: DataFrame) -> DataFrame:
     """Customers shared by every pair of sources (source_a < source_b).
 
-    Customers are first grouped by the exact set of sources they bought
-    in; pairs are expanded once per distinct set, weighted by its number
-    of customers. A set's size is bounded by the number of works.
+    Each customer's set of sources, bounded by the number of works, is
+    expanded into its pairs, which are counted before they are shuffled: what
+    moves is a count per pair, not the sets.
     """
     sets = pairs.groupBy("email").agg(F.array_sort(F.collect_set("source")).alias("s"))
-    per_set = sets.where(F.size("s") >= 2).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
     pair_list = F.expr(
         "flatten(transform(sequence(0, size(s) - 2), i -> "
         "transform(slice(s, i + 2, size(s)), b -> named_struct('a', s[i], 'b', b))))"
     )
-    expanded = per_set.select("n", F.explode(pair_list).alias("p"))
+    expanded = sets.where(F.size("s") >= 2).select(F.explode(pair_list).alias("p"))
     return expanded.groupBy(F.col("p.a").alias("source_a"), F.col("p.b").alias("source_b")).agg(
-        F.sum("n").cast("bigint").alias("shared_customers")
+        F.count(F.lit(1)).alias("shared_customers")
     )
 
 

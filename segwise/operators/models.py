@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ("f_recency", "f_tenure", "f_times", "f_frequency", "f_monetary", "f_recent", "f_recent_sources")
@@ -117,25 +117,38 @@ def next_source_recommendation(pairs: DataFrame, overlap: DataFrame, catalog: Da
     """Up to ``n`` works per customer that they have not joined, by co-participation.
 
     A candidate's score sums, over the customer's works, the share of that
-    work's customers who also joined the candidate. Customers with the same
-    works get the same recommendations, so these are found once for each
-    different set of works. The co-participation table is per pair of works,
-    so it is bounded by the catalog squared.
+    work's customers who also joined the candidate. These shares are per pair
+    of works, so the catalog squared bounds them: they travel to the customers
+    as one row, and each customer's candidates are scored and ranked in place.
     """
     sizes = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("customers"))
     both = overlap.select(F.col("source_a").alias("a"), F.col("source_b").alias("b"), "shared_customers").unionByName(
         overlap.select(F.col("source_b").alias("a"), F.col("source_a").alias("b"), "shared_customers")
     )
-    lift = both.join(sizes.withColumnRenamed("source", "a"), "a").select(
-        "a", "b", (F.col("shared_customers") / F.col("customers")).alias("p")
+    lift = both.join(sizes.withColumnRenamed("source", "a"), "a").groupBy("a").agg(
+        F.map_from_entries(F.collect_list(F.struct("b", F.col("shared_customers") / F.col("customers")))).alias("to")
+    )
+    rows = lift.agg(F.array_sort(F.collect_set("a")).alias("works"), F.collect_list(F.struct("a", "to")).alias("rows"))
+    # Each work's shares in the order of ``works``; 0 where no customer joined both.
+    shares = F.transform("rows", lambda r: F.struct(
+        r["a"], F.transform("works", lambda b: F.coalesce(F.element_at(r["to"], b), F.lit(0.0)))
+    ))
+    table = rows.select("works", F.map_from_entries(shares).alias("shares"))
+
+    known = F.filter("joined", lambda a: F.array_contains("works", a))
+    scores = F.aggregate(
+        known, F.transform("works", lambda _: F.lit(0.0)),
+        lambda total, a: F.zip_with(total, F.element_at("shares", a), lambda x, y: x + y),
+    )
+    fresh = F.filter(
+        F.zip_with("works", scores, lambda b, score: F.struct((-score).alias("cost"), b.alias("b"))),
+        lambda c: (c["cost"] < 0) & ~F.array_contains("joined", c["b"]),
     )
     sets = pairs.groupBy("email").agg(F.sort_array(F.collect_set("source")).alias("joined"))
-    cand = sets.select("joined").distinct().select("joined", F.explode("joined").alias("a")).join(lift, "a")
-    fresh = cand.where(~F.array_contains("joined", F.col("b"))).groupBy("joined", "b").agg(F.sum("p").alias("score"))
-    w = Window.partitionBy("joined").orderBy(F.col("score").desc(), F.col("b").asc())
-    best = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    top = sets.join(best, "joined")
-    titles = catalog.select(F.col("source").alias("b"), "work_id", "title")
-    return top.join(titles, "b", "left").select(
-        "email", "rank", F.col("b").alias("source"), "work_id", "title", "score"
+    top = sets.crossJoin(F.broadcast(table)).select(
+        "email", F.posexplode(F.slice(F.array_sort(fresh), 1, n)).alias("place", "best")
     )
+    titles = catalog.select(F.col("source").alias("b"), "work_id", "title")
+    return top.select("email", (F.col("place") + 1).alias("rank"), "best.b", (-F.col("best.cost")).alias("score")).join(
+        F.broadcast(titles), "b", "left"
+    ).select("email", "rank", F.col("b").alias("source"), "work_id", "title", "score")

@@ -454,7 +454,7 @@ def kmeans_customer_clusters(spark: SparkSession, tables_dir: str, as_of: dt.dat
 
 def next_source_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to three works per customer, learned from co-participation."""
-    pairs = checkpointed(report_ops.participation_pairs(orders_for_scoring(spark, tables_dir)))
+    pairs = stored(report_ops.participation_pairs(orders_for_scoring(spark, tables_dir)), "participation_pairs")
     overlap = analysis_ops.source_overlap(pairs)
     catalog = catalog_ops.works_by_source(read_table(spark, tables_dir, "works"))
     return model_ops.next_source_recommendation(pairs, overlap, catalog)

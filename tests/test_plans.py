@@ -41,3 +41,8 @@ def test_no_python_evaluation_in_jobs(spark):
 def test_top_per_group_limits_map_side(spark):
     text = plan_text(jobs.top_customers_per_source(spark, f"{data_root()}/sf0.001"))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_recommendations_shuffle_no_sets_of_works(spark):
+    text = plan_text(jobs.next_source_recommendation(spark, f"{data_root()}/sf0.001"))
+    assert "hashpartitioning(email" in text and "hashpartitioning(joined" not in text
