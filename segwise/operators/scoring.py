@@ -10,7 +10,7 @@ no join and no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -196,6 +196,29 @@ def fit_edges_by(metrics: DataFrame, group: str, rules: SheetRules = DEFAULT_RUL
     return {g: _edges_from(qs, g, rules) for g in {g for g, _ in qs}}
 
 
+EDGES_SCHEMA = ("_re array<double>, _me array<double>, _te array<double>, _ae array<double>, "
+                "_k int, _r_unknown boolean")
+
+
+def edges_row(e: FittedEdges) -> tuple:
+    """Fitted edges as values of ``EDGES_SCHEMA``."""
+    return (*[list(e.edges[m]) for m in "RMTA"], e.r_occupied, e.edges["R"] == (0.0, INF))
+
+
+def scores_by_edges(measure: Callable[[str], Column], edge: Callable[[str], Column]) -> list[Column]:
+    """The five scores, given how to reach a measure and a field of ``EDGES_SCHEMA`` by name."""
+    r = F.when(edge("_r_unknown"), F.lit(1)).otherwise(
+        F.coalesce(edge("_k") + 1 - bucketize(measure("recency"), edge("_re")), F.lit(-1))
+    )
+    return [
+        r.cast("int").alias("r_score"),
+        F.least(measure("frequency"), F.lit(4)).cast("int").alias("f_score"),
+        bucketize(measure("monetary"), edge("_me")).cast("int").alias("m_score"),
+        bucketize(measure("times"), edge("_te")).cast("int").alias("t_score"),
+        bucketize(measure("average"), edge("_ae")).cast("int").alias("a_score"),
+    ]
+
+
 def score_customers_by(metrics: DataFrame, edges_by: dict, group: str) -> DataFrame:
     """Score each group with its own edges.
 
@@ -204,24 +227,9 @@ def score_customers_by(metrics: DataFrame, edges_by: dict, group: str) -> DataFr
     """
     spark = metrics.sparkSession
     gtype = metrics.schema[group].dataType.simpleString()
-    table = spark.createDataFrame(
-        [(g, list(e.edges["R"]), list(e.edges["M"]), list(e.edges["T"]), list(e.edges["A"]), e.r_occupied,
-          e.edges["R"] == (0.0, INF)) for g, e in edges_by.items()],
-        f"{group} {gtype}, _re array<double>, _me array<double>, _te array<double>, _ae array<double>, "
-        "_k int, _r_unknown boolean",
-    )
+    table = spark.createDataFrame([(g, *edges_row(e)) for g, e in edges_by.items()], f"{group} {gtype}, {EDGES_SCHEMA}")
     joined = metrics.join(F.broadcast(table), group)
-    r = F.when(F.col("_r_unknown"), F.lit(1)).otherwise(
-        F.coalesce(F.col("_k") + 1 - bucketize(F.col("recency"), F.col("_re")), F.lit(-1))
-    ).cast("int")
-    scored = joined.select(
-        group, *SCORE_COLUMNS[:8],
-        r.alias("r_score"),
-        f_score().alias("f_score"),
-        bucketize(F.col("monetary"), F.col("_me")).cast("int").alias("m_score"),
-        bucketize(F.col("times"), F.col("_te")).cast("int").alias("t_score"),
-        bucketize(F.col("average"), F.col("_ae")).cast("int").alias("a_score"),
-    )
+    scored = joined.select(group, *SCORE_COLUMNS[:8], *scores_by_edges(F.col, F.col))
     return scored.select(group, *SCORE_COLUMNS[:13], segment_code().alias("segment_code"))
 
 

@@ -21,6 +21,7 @@ from segwise.operators import analysis as analysis_ops
 from segwise.operators import catalog as catalog_ops
 from segwise.operators import edits as edit_ops
 from segwise.operators import export as export_ops
+from segwise.operators import history as history_ops
 from segwise.operators import identities as identity_ops
 from segwise.operators import metrics as metrics_ops
 from segwise.operators import models as model_ops
@@ -43,7 +44,7 @@ from segwise.plans.common import (
     stored_segmentation,
     valid_orders,
 )
-from segwise.session import checkpointed, run_folder, save_result, write_table
+from segwise.session import run_folder, save_result, write_table
 from segwise.sources import sinks
 from segwise.sources.sheets import NoSourceLoadedError, read_sheets
 from segwise.sources.stored_table import StoredTable
@@ -563,9 +564,9 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     Refreshes run from the first that sees any row to ``as_of``, or are the
     last ``refreshes``. A refresh on date D sees what had been synced before
     D: the newest image of each online row synced before D and the on-site
-    rows synced before D. Orders seen by the same refreshes are first summed
-    per customer and source; only these sums are repeated for each refresh.
-    All refreshes are then scored in one pass, with edges fitted per refresh.
+    rows synced before D. A customer's measures are stored once for each span
+    of refreshes that sees the same orders. Edges are fitted per refresh; each
+    customer is then scored at all refreshes in place.
     Consecutive refreshes with the same code merge into one interval;
     ``valid_to`` is the first refresh with another code (null while current).
     """
@@ -577,7 +578,6 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
         refreshes = max(1, (as_of.year - first.year) * 12 + as_of.month - first.month + 1)
     dates = [add_months(as_of, -i) for i in range(refreshes - 1, -1, -1)]
     stamps = F.array(*[F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz") for d in dates])
-    as_of_of = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("snapshot") + 1)
 
     def first_after(ts):
         """Index of the first refresh strictly after ``ts``."""
@@ -591,43 +591,9 @@ def segment_history(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     raw = seen.drop("_next").unionByName(onsite.withColumn("stop", F.lit(refreshes)))
     raw = raw.select("*", first_after(F.col("synced_at")).alias("start"), *[F.lit(None).cast("string").alias(c) for c in ("name", "phone")])
     orders = order_ops.scored_orders(order_ops.prepare_orders(raw.where("start < stop"), keep=("start", "stop")))
-    sums = orders.groupBy("email", "source", "start", "stop").agg(
-        F.count(F.lit(1)).alias("times"), F.sum("amount").alias("amount"), F.max("order_time").alias("latest")
-    )
-    metrics = sums.withColumn("snapshot", F.explode(F.sequence("start", F.col("stop") - 1))).groupBy("snapshot", "email").agg(
-        F.sum("times").alias("times"), F.size(F.collect_set("source")).cast("bigint").alias("frequency"),
-        F.sum("amount").cast("double").alias("monetary"), F.max("latest").alias("latest"),
-    ).select(
-        "snapshot", "email", *[F.lit(None).cast("string").alias(c) for c in ("name", "phone")],
-        F.datediff(as_of_of, F.to_date("latest")).alias("recency"), "frequency", "monetary", "times",
-        (F.col("monetary") / F.col("times")).alias("average"),
-    )
-    metrics = stored(metrics, "customer_metrics")
-    scores = score_customers_by(metrics, fit_edges_by(metrics, "snapshot"), "snapshot")
-    return segment_intervals(checkpointed(scores.select("email", "segment_code", as_of_of.alias("refreshed_on"))), dates)
-
-
-def segment_intervals(history: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Collapse (email, refreshed_on, segment_code) into validity intervals.
-
-    A customer absent from a refresh closes its interval. Windows run per
-    customer over at most one row per refresh.
-    """
-    spark = history.sparkSession
-    idx = spark.createDataFrame([(d, i) for i, d in enumerate(dates)], "refreshed_on date, i int")
-    h = history.join(F.broadcast(idx), "refreshed_on")
-    w = Window.partitionBy("email").orderBy("i")
-    marked = h.withColumn(
-        "starts", (F.lag("segment_code").over(w).isNull()) | (F.lag("segment_code").over(w) != F.col("segment_code"))
-        | (F.lag("i").over(w) != F.col("i") - 1)
-    ).withColumn("run", F.sum(F.col("starts").cast("int")).over(w))
-    runs = marked.groupBy("email", "run", "segment_code").agg(F.min("i").alias("first_i"), F.max("i").alias("last_i"))
-    ends = spark.createDataFrame([(i, d) for i, d in enumerate(dates)] + [(len(dates), None)], "i int, d date")
-    start_d = ends.select(F.col("i").alias("first_i"), F.col("d").alias("valid_from"))
-    end_d = ends.select((F.col("i") - 1).alias("last_i"), F.col("d").alias("valid_to"))
-    return runs.join(F.broadcast(start_d), "first_i").join(F.broadcast(end_d), "last_i").select(
-        "email", "segment_code", "valid_from", "valid_to"
-    )
+    spans = stored(history_ops.measured_spans(orders), "customer_measures")
+    edges = fit_edges_by(history_ops.measures_by_refresh(spans, dates), "snapshot")
+    return history_ops.segment_intervals(spans, edges, dates)
 
 
 # ---------------------------------------------------------------- export

@@ -46,3 +46,8 @@ def test_top_per_group_limits_map_side(spark):
 def test_recommendations_shuffle_no_sets_of_works(spark):
     text = plan_text(jobs.next_source_recommendation(spark, f"{data_root()}/sf0.001"))
     assert "hashpartitioning(email" in text and "hashpartitioning(joined" not in text
+
+
+def test_history_shuffles_no_row_per_customer_and_refresh(spark):
+    text = plan_text(jobs.segment_history(spark, f"{data_root()}/sf0.001", refreshes=2))
+    assert "hashpartitioning" not in text
