@@ -43,14 +43,17 @@ def newest_images(images: DataFrame, first: Sequence[Column] = ()) -> DataFrame:
     return images.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_sheet_edits(current: DataFrame | None, edits: DataFrame) -> DataFrame:
+def merge_sheet_edits(current: DataFrame | None, edits: DataFrame, batch: str | None = None) -> DataFrame:
     """Upsert later images into the current rows, if any; rows only in ``edits`` are added.
 
     An edit whose sync time equals that of the current row leaves it unchanged.
+    ``batch`` names a column that numbers batches of edits from 0; the result
+    is that of merging one batch after the other.
     """
-    if current is None:
-        return newest_images(edits)
-    images = current.withColumn("_edit", F.lit(0)).unionByName(edits.select(*current.columns, F.lit(1).alias("_edit")))
+    number = F.lit(0) if batch is None else F.col(batch)
+    images = edits.withColumn("_edit", number).drop(*[batch] if batch else [])
+    if current is not None:
+        images = current.withColumn("_edit", F.lit(-1)).unionByName(images.select(*current.columns, "_edit"))
     return newest_images(images, first=[F.col("_edit")]).drop("_edit")
 
 

@@ -34,14 +34,14 @@ class StoredTable:
     keys: tuple[str, ...]
     parts: int = 64
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """All rows as last written, or None while there are none."""
-        return _read(spark, list(self._copies(spark)[1].values()))
+    def read(self, spark: SparkSession, chosen: Callable[[int], bool] = lambda part: True) -> DataFrame | None:
+        """All rows of the chosen parts as last written, or None while there are none."""
+        return _read(spark, [copy for part, copy in self._copies(spark)[1].items() if chosen(part)])
 
     def replace(self, rows: DataFrame) -> None:
         """Makes ``rows``, which may be made from the table itself, its whole content."""
         count = self._copies(rows.sparkSession)[0]
-        self._write(rows.withColumn(PART, self._part(count)), count, "all")
+        self._write(self._dealt(rows, count), count, "all")
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Replaces the parts that ``batch`` touches by ``combine(their rows, batch)``.
@@ -55,11 +55,17 @@ class StoredTable:
         touched = [r[0] for r in batch.select(self._part(count)).distinct().collect()]  # no more than there are parts
         if touched:
             old = _read(spark, [copies[part] for part in touched if part in copies])
-            self._write(combine(old, batch).withColumn(PART, self._part(count)), count, "some")
+            self._write(self._dealt(combine(old, batch), count), count, "some")
 
-    def put(self, rows: DataFrame, part: int) -> None:
-        """Makes ``rows`` the content of one part, for tables whose parts are numbered batches."""
-        self._write(rows.withColumn(PART, F.lit(part)), self.parts, "some")
+    def put(self, rows: DataFrame, part: int, alone: bool = False) -> None:
+        """Makes ``rows`` the content of one part, for tables whose parts are numbered batches.
+
+        The rows are written where they are, without a shuffle. ``alone`` drops all other parts.
+        """
+        self._write(rows.withColumn(PART, F.lit(part)), self.parts, "all" if alone else "some")
+
+    def _dealt(self, rows: DataFrame, count: int) -> DataFrame:
+        return rows.withColumn(PART, self._part(count)).hint("rebalance", PART)
 
     def _part(self, count: int):
         return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast("int")
@@ -79,7 +85,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, count: int, kind: str) -> None:
         copy = f"{self.path}/{time.time_ns():020d}-{count}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(copy)
+        rows.write.partitionBy(PART).parquet(copy)
 
 
 def _read(spark: SparkSession, folders: list[str]) -> DataFrame | None:

@@ -5,7 +5,8 @@ its output table and a checkpoint folder; it processes everything available
 (``Trigger.AvailableNow``), merges each micro-batch into the stored table and
 returns that. Run again later, it continues where it stopped. Merging a
 micro-batch twice changes nothing, so a replay after a failure is harmless.
-A merge rewrites the parts of the table that the micro-batch touches.
+A merge rewrites the parts of the table that the micro-batch touches; sheet
+edits are stored beside the rows and rewrite them once a run.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segwise.config import DEFAULT_RULES, SheetRules
-from segwise.operators import edits as edit_ops
 from segwise.operators.orders import prepare_orders, scored_orders
-from segwise.sources.tables import LOAD_COLUMNS, ONLINE_COLUMNS
+from segwise.sources.edited_table import EditedTable
 from segwise.sources.stored_table import StoredTable, upsert
+from segwise.sources.tables import LOAD_COLUMNS, ONLINE_COLUMNS
 
 MEASURES_SCHEMA = ("email string, times bigint, frequency bigint, monetary double, first_order_time timestamp_ntz, "
                    "last_order_time timestamp_ntz, last_synced_at timestamp_ntz")
@@ -127,10 +128,13 @@ def stream_apply_edits(spark: SparkSession, base: DataFrame, landing_dir: str, s
 
     The table starts as ``base``, identical repeats collapsed. An image
     replaces a row only when its sync time is greater, so applying a batch
-    again leaves the same table.
+    again leaves the same table. Readers see each micro-batch as soon as it is
+    stored; the rows themselves are rewritten once, at the end.
     """
-    table = StoredTable(f"{store_dir}/online_rows", edit_ops.ROW_KEY)
+    table = EditedTable(f"{store_dir}/online_rows")
     if table.read(spark) is None:
-        table.replace(edit_ops.newest_images(base.select(*ONLINE_COLUMNS)))
+        table.add(base.select(*ONLINE_COLUMNS), 0)
     edits = landing_stream(spark, landing_dir, files_per_batch).select(*ONLINE_COLUMNS)
-    return _merge_all(edits, edit_ops.merge_sheet_edits, table, checkpoint_dir, edits.schema)
+    for_each_batch(edits, lambda batch, number: table.add(batch, number + 1), checkpoint_dir)
+    stored = table.fold(spark)
+    return spark.createDataFrame([], edits.schema) if stored is None else stored

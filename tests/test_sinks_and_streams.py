@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from segwise.operators.edits import merge_sheet_edits
 from segwise.sources.sinks import TargetMissingError, publish_overwrite, publish_snapshot
 from segwise.streaming import jobs as stream_jobs
+from segwise.sources.edited_table import EditedTable
 from segwise.sources.stored_table import StoredTable, upsert
 
 PAID, CARD, ONSITE = "已付款", "信用卡", "現場付款"
@@ -123,6 +124,37 @@ def test_apply_edits_idempotent(spark):
     }
 
 
+def test_edits_rewrite_the_stored_rows_once(spark, tmp_path):
+    schema = "sheet string, row_num int, pay_status string, synced_at timestamp_ntz"
+
+    def images(status, day, rows):
+        return spark.createDataFrame([("w", i, status, dt.datetime(2024, 1, day)) for i in rows], schema)
+
+    table = EditedTable(f"{tmp_path}/rows")
+    assert table.read(spark) is None and table.fold(spark) is None
+    arrived = [images("a", 1, range(20)), images("b", 2, range(5)), images("z", 2, range(3)), images("c", 3, [1, 30])]
+    for number, batch in enumerate(arrived):
+        table.add(batch, number)
+    expected = {i: "a" for i in range(20)} | {i: "b" for i in range(5)} | {1: "c", 30: "c"}
+    assert {r.row_num: r.pay_status for r in table.read(spark).collect()} == expected
+    assert spark.read.parquet(f"{tmp_path}/rows/*/*").count() == 20 + 5 + 3 + 2
+    for _ in range(2):
+        assert {r.row_num: r.pay_status for r in table.fold(spark).collect()} == expected
+        assert spark.read.parquet(f"{tmp_path}/rows/*/*").count() == 30 + 21
+    table.add(arrived[2], 2)  # a batch that was applied before it is repeated
+    assert {r.row_num: r.pay_status for r in table.fold(spark).collect()} == expected
+
+
+def test_edits_go_on_from_rows_dealt_by_key(spark, tmp_path):
+    schema = "sheet string, row_num int, pay_status string, synced_at timestamp_ntz"
+    old = spark.createDataFrame([("w", i, "a", dt.datetime(2024, 1, 1)) for i in range(9)], schema)
+    StoredTable(f"{tmp_path}/rows", ("sheet", "row_num")).replace(old)
+    table = EditedTable(f"{tmp_path}/rows")
+    table.add(spark.createDataFrame([("w", 2, "b", dt.datetime(2024, 1, 2))], schema), 5)
+    for rows in (table.read(spark), table.fold(spark)):
+        assert {r.row_num: r.pay_status for r in rows.collect()} == {i: "b" if i == 2 else "a" for i in range(9)}
+
+
 def test_publish_replaces_what_readers_of_the_target_see(spark, tmp_path):
     new = spark.createDataFrame([("a@x", 1)], "email string, `n, of 甲` int")
     with pytest.raises(TargetMissingError):
