@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from segwise.config import DEFAULT_AS_OF
-from segwise.operators.edits import ROW_KEY, merge_sheet_edits
+from segwise.operators.edits import ROW_KEY
 from segwise.operators.export import spreadsheet_values
 from segwise.operators.orders import prepare_orders, scored_orders
 from segwise.plans.jobs import export_of
 from segwise.sources.sinks import TargetMissingError, publish_overwrite
+from segwise.sources.edited_table import EditedTable
 from segwise.sources.stored_table import StoredTable
 from segwise.sources.tables import ONLINE_COLUMNS, select_load_columns
 from segwise.streaming.jobs import for_each_batch, landing_stream
@@ -30,12 +31,12 @@ def take_in_new_rows(spark: SparkSession, landing_dir: str, store_dir: str) -> D
     A run that stopped half-way is repeated by the next one: an image that is
     applied twice changes nothing, and a batch of on-site rows replaces itself.
     """
-    online = StoredTable(f"{store_dir}/online_rows", ROW_KEY)
+    online = EditedTable(f"{store_dir}/online_rows")
     onsite = StoredTable(f"{store_dir}/onsite_rows", ROW_KEY)
     images = landing_stream(spark, f"{landing_dir}/online").select(*ONLINE_COLUMNS)
-    for_each_batch(images, lambda batch, _: online.merge(batch, merge_sheet_edits), f"{store_dir}/online_progress")
+    for_each_batch(images, online.add, f"{store_dir}/online_progress")
     for_each_batch(landing_stream(spark, f"{landing_dir}/onsite"), onsite.put, f"{store_dir}/onsite_progress")
-    current = [select_load_columns(t.read(spark), t.path) for t in (online, onsite) if t.read(spark) is not None]
+    current = [select_load_columns(rows, "stored rows") for rows in (online.fold(spark), onsite.read(spark)) if rows is not None]
     return current[0].unionByName(current[1]) if len(current) == 2 else current[0]
 
 
