@@ -40,6 +40,34 @@ def test_links_are_found_after_a_hub_without_any(spark, monkeypatch):
     assert [r.component_id for r in got] == [0, 1, 1]
 
 
+def test_edited_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    """The copies are made up for this test; most are linked with few others, or with none."""
+    rng = random.Random(12)
+    first = [rng.choice(WORDS) for _ in range(120)]
+    copies = [first]
+    for _ in range(240):
+        words = list(rng.choice(copies) if rng.random() < 0.4 else first)
+        for _ in range(rng.randrange(1, 9)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.choice([0, 1, 1, 2])] = [rng.choice(WORDS)] * rng.choice([0, 1, 1])
+        copies.append(words[: rng.choice([200, 200, 200, 105, 90])])
+    sets = [set(zip(*(words[k:] for k in range(3)))) for words in copies]
+    component = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    signatures, confirmed, tested = near_dedup._signatures, near_dedup._confirmed, []
+    one_bucket = F.array(F.lit(1).cast("long"))
+    monkeypatch.setattr(near_dedup, "_signatures", lambda *a: signatures(*a).withColumn("bands", one_bucket))
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: tested.append(pairs.count()) or confirmed(pairs, *a))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(copies)], "doc_id int, text string")
+    got = near_dedup.near_duplicates(docs, size=3, percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == component
+    assert len(set(component)) > 100 and sum(tested) < 5000
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(4)
     idf = rng.uniform(1, 5, 2000)
